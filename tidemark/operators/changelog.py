@@ -35,17 +35,9 @@ def valid_changes(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     return decode_messages(log, fields).filter(F.col("is_valid"))
 
 
-def changelog(log: DataFrame, fields: Sequence[str], dedupe: bool = True,
-              keep: Sequence[str] = ()) -> DataFrame:
-    """One row per event of the valid messages of ``log``.
-
-    Columns: the image ``fields``, ``_kind``, ``_partition``, ``_offset``,
-    ``_sub``, ``_add``, ``_log_time``, ``_commit_time`` and any ``keep``
-    columns of the message. With ``dedupe`` the copies of a message yield one
-    set of events (one shuffle on the position); without it, downstream
-    operators must be insensitive to copies (maxima, distinct sets).
-    """
-    msgs = valid_changes(log, fields)
+def changelog_from_decoded(msgs: DataFrame, fields: Sequence[str],
+                           keep: Sequence[str] = ()) -> DataFrame:
+    """Events of already decoded valid messages (see :func:`changelog`)."""
     ev = msgs.select(
         F.col("partition").alias("_partition"),
         F.col("offset").alias("_offset"),
@@ -54,12 +46,25 @@ def changelog(log: DataFrame, fields: Sequence[str], dedupe: bool = True,
         *[F.col(k) for k in keep],
         F.inline(event_images()),
     )
-    out = ev.select(
+    return ev.select(
         *[F.col("image")[f].alias(f) for f in fields],
         "_kind", "_partition", "_offset", "_sub",
         is_add(F.col("_kind")).alias("_add"),
         "_log_time", "_commit_time", *keep,
     )
+
+
+def changelog(log: DataFrame, fields: Sequence[str], dedupe: bool = True,
+              keep: Sequence[str] = ()) -> DataFrame:
+    """One row per event of the valid messages of ``log``.
+
+    Columns: the image ``fields``, ``_kind``, ``_partition``, ``_offset``,
+    ``_sub``, ``_add``, ``_log_time``, ``_commit_time`` and any ``keep``
+    columns of the message. With ``dedupe`` the copies of a message yield one
+    set of events (one shuffle on the position); without it, downstream
+    operators must be insensitive to copies (maxima, distinct sets).
+    """
+    out = changelog_from_decoded(valid_changes(log, fields), fields, keep)
     if dedupe:
         out = out.dropDuplicates(list(POSITION))
     return out
