@@ -93,3 +93,30 @@ def merge_totals(stored: DataFrame, delta: DataFrame, keys: Sequence[str],
 def touched_groups(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct group keys that a batch of events touches (both images)."""
     return events.select(*keys).distinct()
+
+
+def retract(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows withdrawn (``_add`` false) and added (``_add`` true) from ``before`` to ``after``.
+
+    Both sides are keyed on ``key``, so one full outer join on the key lines
+    them up; rows are compared on all columns with NULL equal to NULL. An
+    unchanged row gives nothing, a changed row a withdrawal and an add.
+    """
+    cols = before.columns
+    b = before.select(*[F.col(c).alias(f"_b_{c}") for c in cols])
+    a = after.select(*[F.col(c).alias(f"_a_{c}") for c in cols])
+    cond = None
+    for k in key:
+        c = F.col(f"_b_{k}") == F.col(f"_a_{k}")
+        cond = c if cond is None else cond & c
+    j = b.join(a, cond, "full_outer")
+    has_b = F.col(f"_b_{key[0]}").isNotNull()
+    has_a = F.col(f"_a_{key[0]}").isNotNull()
+    same = None
+    for c in cols:
+        e = F.col(f"_b_{c}").eqNullSafe(F.col(f"_a_{c}"))
+        same = e if same is None else same & e
+    changed = j.filter(~(has_b & has_a & same))
+    old = changed.filter(has_b).select(*[F.col(f"_b_{c}").alias(c) for c in cols], F.lit(False).alias("_add"))
+    new = changed.filter(has_a).select(*[F.col(f"_a_{c}").alias(c) for c in cols], F.lit(True).alias("_add"))
+    return old.unionByName(new)

@@ -3,7 +3,7 @@
 Layout below a table folder ``root``::
 
     root/data/batch=<id>/bucket=<b>/part-*.parquet   rows of bucket b as of batch id
-    root/manifest/version=<n>/part-*.json            which batch folder holds each bucket
+    root/manifest/part-*.json                        per version: which batch folder holds each bucket
 
 Every stored row carries ``_pos`` (the log position of the change that wrote
 it) and ``_live`` (false for a deleted key). Keeping the positions of deleted
@@ -19,8 +19,8 @@ A commit for batch ``id``:
 3. merges the touched buckets' stored rows with the changes, one shuffle by
    key over those buckets only, and writes them under ``data/batch=<id>``;
 4. publishes a new manifest version. Untouched buckets keep their folders;
-   a bucket that loses its last row is recorded as empty and reads as zero
-   rows with the table's schema.
+   a bucket that loses its last live row keeps its deleted keys' positions
+   and reads as zero rows with the table's schema.
 
 One writer per table is assumed. On table formats with ``MERGE INTO``
 (Delta, Iceberg) the same upsert is one statement; this layout needs only
@@ -152,12 +152,13 @@ class KeyedTable:
         return self._read_buckets(None).filter(F.col("_live")).select(*self.columns, "bucket")
 
     # -- writes --------------------------------------------------------------
-    def commit(self, changes: DataFrame, batch_id: int) -> bool:
+    def commit(self, changes: DataFrame, batch_id: int, force: bool = False) -> bool:
         """Apply one batch of changes; returns False when the batch was already applied.
 
         ``changes`` has the table columns plus ``_add`` and the position
         columns ``_partition, _offset, _sub``; several changes per key are
-        allowed (the greatest position wins).
+        allowed (the greatest position wins). With ``force`` the batch's
+        changes replace stored rows whatever their positions.
         """
         if batch_id <= self.last_batch():
             return False
@@ -168,11 +169,12 @@ class KeyedTable:
                                   pos.alias("_pos"), F.col("_add").alias("_live"))
         incoming = incoming.withColumn("_bucket", bucket_of([F.col(k) for k in self.key], self.buckets))
         touched = sorted(int(r[0]) for r in incoming.select("_bucket").distinct().collect())
-        stored = self.read_stored(touched).withColumn(
-            "_bucket", bucket_of([F.col(k) for k in self.key], self.buckets))
-        both = stored.unionByName(incoming)
+        stored = (self.read_stored(touched)
+                  .withColumn("_bucket", bucket_of([F.col(k) for k in self.key], self.buckets))
+                  .withColumn("_prio", F.lit(0)))
+        both = stored.unionByName(incoming.withColumn("_prio", F.lit(1 if force else 0)))
         others = [c for c in self.columns if c not in self.key]
-        best = F.max(F.struct(F.col("_pos"), F.col("_live"), F.col("_bucket"),
+        best = F.max(F.struct(F.col("_prio"), F.col("_pos"), F.col("_live"), F.col("_bucket"),
                               *[F.col(c) for c in others])).alias("_w")
         merged = (both.groupBy(*self.key).agg(best)
                   .select(*[F.col(k) for k in self.key],
