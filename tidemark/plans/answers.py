@@ -448,3 +448,16 @@ SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY raw_pos) AS INTEGER)
        part AS option_id, user_id
 FROM parts WHERE part <> ''"""
 
+
+
+def approx_score_quantiles(spark: SparkSession, table_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of numeric scores per question.
+
+    ``percentile_approx`` keeps a bounded sketch per group and merges sketches
+    across tasks, so a popular question costs one sketch per task.
+    """
+    s = _scored(spark, table_dir).filter(F.col("score").isNotNull())
+    g = s.groupBy("question_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("score", [0.5, 0.9], accuracy).alias("_q"))
+    return g.select("question_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))

@@ -210,3 +210,27 @@ def landed_form_events(spark: SparkSession, table_dir: str) -> DataFrame:
 def streamed_form_events(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read the form event topic as a stream of typed events (first arrival per id)."""
     return landed_form_events(spark, table_dir).drop("day")
+
+
+FLAGSHIP_SELECT = ("SELECT a.id, a.user_id, a.type, q.title FROM answers a "
+                   "LEFT JOIN questions q ON a.question_id = q.id")
+
+
+def maintained_select(spark: SparkSession, table_dir: str, select_sql: str = FLAGSHIP_SELECT,
+                      columns: str = "id,user_id,type,title") -> DataFrame:
+    """Keep the result of a caller's SELECT current in an existing keyed table.
+
+    The SELECT runs over snapshot views (``answers``: current answers,
+    ``questions``); the result is diffed against the stored table and only
+    the withdrawn and added rows are committed.
+    """
+    from tidemark.streaming.select_job import SelectToKeyedTable
+    target = KeyedTable(spark, f"{new_run_dir(spark, 'select')}/table", string_schema(parse_list(columns)))
+    target.create()
+    views = {"answers": current_answers(spark, table_dir), "questions": questions(spark, table_dir)}
+    SelectToKeyedTable(spark, select_sql, target, columns).apply(views, batch_id=0)
+    return target.read()
+
+
+def parse_list(columns: str) -> list[str]:
+    return [c.strip() for c in columns.split(",")]
