@@ -79,14 +79,25 @@ def rejection_reason(env: Column, value: Column) -> Column:
             .when(null_key, F.lit(NULL_KEY)))
 
 
+def with_parsed(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    Filters on columns derived from a projected expression are pushed below
+    the projection with the expression substituted in, so a JSON parse
+    referenced by several conditions would run once per reference. Produced
+    by a one-element ``explode``, the column is a generator output that no
+    filter can be pushed beneath.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def decode_messages(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``op, commit_time, before, after, reason, is_valid`` to a log.
 
     Narrow per-row work only (no shuffle). ``reason`` is NULL for tombstones
     and valid changes; ``is_valid`` is true only for valid changes.
     """
-    env = parse_envelope(F.col("value"), fields)
-    out = log.withColumn("_env", env)
+    out = with_parsed(log, parse_envelope(F.col("value"), fields), "_env")
     reason = rejection_reason(F.col("_env"), F.col("value"))
     return (out
             .withColumn("reason", reason)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.envelope import ANSWER_FIELDS, decode_messages
+from tidemark.functions.envelope import ANSWER_FIELDS, decode_messages, with_parsed
 from tidemark.operators.windows import (count_in_lookback, interval_pairs, previous_and_first,
                                         running_count)
 from tidemark.plans.common import answer_log, current_answers, form_event_log
@@ -40,7 +40,7 @@ def decode_form_messages(log: DataFrame) -> DataFrame:
     """Per message: typed event fields, ``is_event`` (JSON object with event_id)."""
     parsed = F.from_json("value", FORM_EVENT_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    d = log.withColumn("_j", parsed)
+    d = with_parsed(log, parsed, "_j")
     is_object = F.col("value").isNotNull() & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
     eid = F.col("_j.event_id").try_cast("bigint")
     dev = F.from_json(F.col("_j.device"), DEVICE_SCHEMA)
