@@ -47,7 +47,8 @@ def stream_log(spark: SparkSession, path: str,
     if path.endswith(".parquet") and not _is_dir(path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    # Log files may land in sub-folders (one per delivery); read them all.
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def _is_dir(path: str) -> bool:
