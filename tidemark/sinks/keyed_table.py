@@ -67,6 +67,9 @@ class KeyedTable:
         self.key = list(key)
         self.buckets = buckets
         self.columns = [f.name for f in schema.fields]
+        # (version, last batch id, bucket -> folder) of the newest manifest
+        # version; the single writer keeps it current after each publish.
+        self._state: tuple[int, int, dict[int, str]] | None = None
 
     # -- layout --------------------------------------------------------------
     @property
@@ -78,6 +81,8 @@ class KeyedTable:
         return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/manifest")
 
     def exists(self) -> bool:
+        if self._state is not None and self._state[0] >= 0:
+            return True
         try:
             return self._manifest().limit(1).count() > 0
         except Exception:
@@ -98,28 +103,39 @@ class KeyedTable:
         self._publish(version, batch_id=-1, folders={})
         return self
 
+    def _load_state(self) -> tuple[int, int, dict[int, str]]:
+        if self._state is None:
+            try:
+                m = self._manifest()
+                top = m.agg(F.max("version")).first()
+            except Exception:
+                top = None  # no manifest yet
+            if top is None or top[0] is None:
+                self._state = (-1, -1, {})
+            else:
+                v = int(top[0])
+                rows = m.filter(F.col("version") == v).select("batch_id", "bucket", "folder").collect()
+                batch = max(int(r.batch_id) for r in rows)  # rows of one version: buckets + 1
+                folders = {int(r.bucket): r.folder for r in rows if r.bucket is not None and r.folder}
+                self._state = (v, batch, folders)
+        return self._state
+
     def version(self) -> int:
-        row = self._manifest().agg(F.max("version")).first()
-        return -1 if row is None or row[0] is None else int(row[0])
+        return self._load_state()[0]
 
     def last_batch(self) -> int:
         """The last batch id committed (-1 for a new table)."""
-        m = self._manifest()
-        row = m.filter(F.col("version") == self.version()).agg(F.max("batch_id")).first()
-        return -1 if row is None or row[0] is None else int(row[0])
+        return self._load_state()[1]
 
     def _folders(self) -> dict[int, str]:
-        m = self._manifest()
-        rows = (m.filter((F.col("version") == self.version()) & F.col("bucket").isNotNull()
-                         & F.col("folder").isNotNull())
-                .select("bucket", "folder").collect())  # one row per bucket
-        return {int(r.bucket): r.folder for r in rows}
+        return dict(self._load_state()[2])
 
     def _publish(self, version: int, batch_id: int, folders: dict[int, str | None]) -> None:
         rows = [(batch_id, None, None, json.dumps(self.columns), version)]
         rows += [(batch_id, b, f, None, version) for b, f in sorted(folders.items()) if f]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.root}/manifest"))
+        self._state = (version, batch_id, {b: f for b, f in folders.items() if f})
 
     # -- reads ---------------------------------------------------------------
     def _read_buckets(self, buckets: Sequence[int] | None) -> DataFrame:
