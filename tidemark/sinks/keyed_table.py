@@ -184,6 +184,8 @@ class KeyedTable:
         incoming = changes.select(*[F.col(c) for c in self.columns],
                                   pos.alias("_pos"), F.col("_add").alias("_live"))
         incoming = incoming.withColumn("_bucket", bucket_of([F.col(k) for k in self.key], self.buckets))
+        # Used twice (touched buckets, then the merge): compute the changes once.
+        incoming = incoming.persist()
         touched = sorted(int(r[0]) for r in incoming.select("_bucket").distinct().collect())
         stored = (self.read_stored(touched)
                   .withColumn("_bucket", bucket_of([F.col(k) for k in self.key], self.buckets))
@@ -208,6 +210,7 @@ class KeyedTable:
         for b in touched:
             folders[b] = folder
         self._publish(self.version() + 1, batch_id, folders)
+        incoming.unpersist()
         return True
 
     def overwrite(self, rows: DataFrame, batch_id: int = 0) -> None:

@@ -66,13 +66,14 @@ class _SnapshotJob:
         last = last_change(changelog_from_decoded(d, self.fields), self.fields, self.key)
         pos = F.struct(*[F.col(c) for c in POS])
         last = last.withColumn("_newpos", pos).withColumn(
-            "_bucket", bucket_of([F.col(self.key)], self.snapshot.buckets))
+            "_bucket", bucket_of([F.col(self.key)], self.snapshot.buckets)).persist()
         touched = sorted(int(r[0]) for r in last.select("_bucket").distinct().collect())
         stored = self.snapshot.read_stored(touched).select(
             F.col(self.key).alias("_sk"), F.col("_pos").alias("_oldpos"), F.col("_live").alias("_oldlive"),
             *[F.col(f).alias(f"_o_{f}") for f in self.fields if f != self.key])
         j = last.join(stored, last[self.key] == stored["_sk"], "left")
         wins = j.filter(F.col("_oldpos").isNull() | (F.col("_newpos") > F.col("_oldpos"))).persist()
+        self._last = last
         old = wins.filter(F.col("_oldlive")).select(
             *[F.col(self.key) if f == self.key else F.col(f"_o_{f}").alias(f) for f in self.fields])
         new = wins.filter(F.col("_add")).select(*self.fields)
@@ -84,6 +85,7 @@ class _SnapshotJob:
         rows = wins.select(*self.fields, "_add", *POS)
         self.snapshot.commit(rows, batch_id)
         wins.unpersist()
+        self._last.unpersist()
 
     def run(self) -> KeyedTable:
         self.snapshot.create(if_exists="ignore")
