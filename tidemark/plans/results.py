@@ -19,6 +19,7 @@ from tidemark.plans.common import (AS_OF_DEFAULT, LOG_END_DEFAULT, answer_events
 from tidemark.plans.sql_views import ANSWER_VIEWS, current_cte, decoded_cte, with_views
 from tidemark.session import new_run_dir
 from tidemark.sinks.keyed_table import KeyedTable
+from tidemark.sinks.publish import publish
 from tidemark.sinks.writes import clone_schema_table, insert_select, write_by_position
 from tidemark.sources.tables import table_path
 from tidemark.streaming.cdc_job import EnrichmentJob, answer_detail_job, string_schema
@@ -171,7 +172,7 @@ def published_changes(spark: SparkSession, table_dir: str) -> DataFrame:
         F.to_json(F.struct("id")).alias("key"),
         F.to_json(F.struct(*ENRICHED_COLUMNS, "_add"), {"ignoreNullFields": "false"}).alias("value"))
     out = f"{new_run_dir(spark, 'publish')}/messages"
-    msgs.write.mode("error").parquet(out)
+    publish(msgs, out)
     return spark.read.schema("key string, value string").parquet(out)
 
 
