@@ -7,13 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every tidemark job relies on. Times are UTC throughout; AQE
-# re-plans joins and coalesces shuffle partitions at runtime, and splits
-# skewed join partitions (one user can hold a large share of all rows).
+# re-plans joins and coalesces shuffle partitions at runtime toward the
+# advisory size, and splits skewed join partitions (one user can hold a large
+# share of all rows). Scan splits and shuffle partitions aim at ~128 MB each,
+# which fits executor memory with room for sort and aggregation buffers.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
