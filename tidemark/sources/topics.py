@@ -35,12 +35,15 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_log(spark: SparkSession, path: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Follow a log as a stream, from its first file on.
+    """Follow a log as a stream, from its first file (or offset) on.
 
-    ``path`` is a folder of log files or a single log file; a single file is
-    read through its folder with a file-name filter, because a streaming file
-    source watches folders.
+    ``path`` is a folder of log files, a single log file (read through its
+    folder with a file-name filter, because a streaming file source watches
+    folders), or ``kafka://host:port[,host:port]/topic`` for a live topic read
+    from the earliest offset (needs Spark's Kafka connector).
     """
+    if path.startswith("kafka://"):
+        return stream_topic(spark, path, max_files_per_trigger)
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -54,3 +57,17 @@ def stream_log(spark: SparkSession, path: str,
 def _is_dir(path: str) -> bool:
     local = path[len("file:"):] if path.startswith("file:") else path
     return "://" not in local and os.path.isdir(local)
+
+
+def stream_topic(spark: SparkSession, url: str, max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A Kafka topic as a log stream with the same columns as the landed files."""
+    from pyspark.sql import functions as F
+    servers, topic = url[len("kafka://"):].rsplit("/", 1)
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", "earliest"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    raw = reader.load()
+    return raw.select(F.col("topic"), F.col("partition"), F.col("offset"),
+                      F.col("timestamp").alias("log_time"),
+                      F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
