@@ -99,3 +99,46 @@ def interval_pairs(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str,
     j = j.filter((F.col(right_time) >= F.col(left_time))
                  & (F.col(right_time) <= F.col(left_time) + F.expr(f"INTERVAL {within_seconds} SECONDS")))
     return j.drop("_b", "_rb")
+
+
+def sessionize(df: DataFrame, key: str, time_col: str, gap_seconds: int, count_distinct: str,
+               chunk_seconds: int = 86_400) -> DataFrame:
+    """Sessions per key: rows whose next row comes less than ``gap`` later.
+
+    Output per session: ``key``, ``session_start`` (first time),
+    ``session_end`` (last time + gap), ``events`` and ``distinct`` (distinct
+    non-NULL values of ``count_distinct``).
+
+    Sessions are first built inside (key, chunk). Only the first and last
+    session of a chunk can continue into a neighbouring chunk, so the merge
+    across chunks looks at two rows per chunk; a key with a large share of
+    all rows is never gathered into one task.
+    """
+    gap_us = gap_seconds * 1_000_000
+    c = (df.select(F.col(key).alias("_k"), F.col(time_col).alias("_t"), F.col(count_distinct).alias("_v"))
+         .withColumn("_us", F.unix_micros("_t")).withColumn("_c", time_chunk(F.col("_t"), chunk_seconds)))
+    w = Window.partitionBy("_k", "_c").orderBy("_us")
+    local = (c.withColumn("_new", F.coalesce((F.col("_us") - F.lag("_us").over(w)) >= gap_us, F.lit(True)))
+             .withColumn("_ls", F.sum(F.col("_new").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    parts = local.groupBy("_k", "_c", "_ls").agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.count(F.lit(1)).alias("_n"),
+        F.collect_set("_v").alias("_vals"))
+    # Merge across chunks: only a chunk's first and last local session can join a neighbour.
+    edge = Window.partitionBy("_k", "_c")
+    parts = (parts.withColumn("_maxls", F.max("_ls").over(edge))
+             .withColumn("_edge", (F.col("_ls") == 1) | (F.col("_ls") == F.col("_maxls"))))
+    edges = parts.filter("_edge").select("_k", "_c", "_ls", "_first", "_last")
+    we = Window.partitionBy("_k").orderBy("_first", "_c", "_ls")
+    chained = (edges.withColumn("_start_new", F.coalesce(
+                   (F.col("_first") - F.lag("_last").over(we)) >= gap_us, F.lit(True)))
+               .withColumn("_g", F.sum(F.col("_start_new").cast("long")).over(
+                   we.rowsBetween(Window.unboundedPreceding, 0)))
+               .select("_k", "_c", "_ls", F.concat(F.lit("g"), F.col("_g").cast("string")).alias("_sid")))
+    labelled = (parts.join(chained, ["_k", "_c", "_ls"], "left")
+                .withColumn("_sid", F.coalesce("_sid", F.concat_ws(
+                    ":", F.lit("l"), F.col("_c").cast("string"), F.col("_ls").cast("string")))))
+    out = labelled.groupBy("_k", "_sid").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("events"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_vals")))).cast("long").alias("distinct"))
+    return out.select(F.col("_k").alias(key), F.timestamp_micros("_first").alias("session_start"),
+                      F.timestamp_micros(F.col("_last") + gap_us).alias("session_end"), "events", "distinct")

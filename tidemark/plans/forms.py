@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.envelope import ANSWER_FIELDS, decode_messages, with_parsed
 from tidemark.operators.windows import (count_in_lookback, interval_pairs, previous_and_first,
-                                        running_count)
+                                        running_count, sessionize)
 from tidemark.plans.common import answer_log, current_answers, form_event_log
 from tidemark.plans.logs import first_deliveries
 from tidemark.plans.sql_views import ANSWER_VIEWS, with_views
@@ -151,14 +151,13 @@ FROM w GROUP BY 1, 2, 3"""
 def user_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each user's sessions: events separated by at least 30 minutes of inactivity.
 
-    Spark merges sessions within each task before the shuffle, so a very
-    active user ships merged sessions rather than raw events.
+    Sessions are built per (user, day) and stitched across day boundaries
+    (see :func:`tidemark.operators.windows.sessionize`), so a very active
+    user is spread over many tasks.
     """
     fe = form_events(spark, table_dir).filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    g = fe.groupBy("user_id", F.session_window("event_time", "30 minutes").alias("s")).agg(
-        F.count(F.lit(1)).alias("events"), F.size(F.collect_set("questionnaire_id")).cast("long").alias("questionnaires"))
-    return g.select("user_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                    "events", "questionnaires")
+    s = sessionize(fe, "user_id", "event_time", 1800, "questionnaire_id")
+    return s.withColumnRenamed("distinct", "questionnaires")
 
 
 USER_SESSIONS_SQL = with_views(_FE_VIEW) + """
