@@ -213,6 +213,28 @@ class KeyedTable:
         incoming.unpersist()
         return True
 
+    def compact(self, drop_deleted: bool = True) -> None:
+        """Rewrite every bucket into one folder, optionally without deleted keys.
+
+        Each commit leaves the touched buckets in a new folder, and deleted
+        keys stay as rows so that late, out-of-order changes can be ordered
+        against them. Compaction gathers all buckets into ``compact=<version>``
+        and, with ``drop_deleted``, forgets deleted keys: afterwards a change
+        older than a key's delete would recreate that key, so compact only
+        past the point where such late changes can still arrive. The last
+        batch id is kept, so replay protection is unchanged.
+        """
+        version = self.version() + 1
+        folder = f"compact={version}"
+        rows = self._read_buckets(None)
+        if drop_deleted:
+            rows = rows.filter(F.col("_live"))
+        (rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{self.root}/data/{folder}"))
+        present = {int(r[0]) for r in
+                   self.spark.read.parquet(f"{self.root}/data/{folder}").select("bucket").distinct().collect()}
+        self._publish(version, self.last_batch(), {b: folder for b in present})
+
     def overwrite(self, rows: DataFrame, batch_id: int = 0) -> None:
         """Replace the whole table with ``rows`` (table columns, unique keys)."""
         changes = (rows.select(*self.columns)
