@@ -63,3 +63,13 @@ def test_interval_pairs_match_all_pairs(spark):
     want = sorted((a[0], b[0]) for a in rows if a[0] % 3 == 0 for b in rows if b[0] % 3 != 0
                   and a[1] == b[1] and a[2] <= b[2] <= a[2] + dt.timedelta(hours=2))
     assert got == want
+
+
+def test_stream_interval_join_matches_reference(spark, scratch):
+    from tests.compare import diff, duck, duck_rows, spark_rows
+    from tests.conftest import data_dir
+    from tidemark.plans.forms import STARTS_TO_ANSWERS_SQL
+    from tidemark.streaming.interval import starts_to_answers_stream
+    d = data_dir("sf0.01")
+    got = starts_to_answers_stream(spark, f"{d}/form_events.parquet", f"{d}/answer_log.parquet", scratch)
+    assert diff(spark_rows(got), duck_rows(duck(d), STARTS_TO_ANSWERS_SQL)) == ""

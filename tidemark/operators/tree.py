@@ -64,6 +64,10 @@ def resolve_parents(nodes: DataFrame, id_col: str = "id", parent_col: str = "par
             break
         done_before = done_now
 
+    # Cut the lineage of the last round so the result does not hold cached blocks.
+    final = state.checkpoint()
+    state.unpersist()
+    state = final
     cyc = ~F.col("done")
     return state.select(
         "id",
