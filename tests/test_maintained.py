@@ -30,3 +30,25 @@ def test_totals_and_ranges_over_many_batches(spark, scratch):
     r = maintained.score_range_job(spark, log, f"{scratch}/range", max_files_per_trigger=1)
     r.run()
     assert diff(spark_rows(r.read()), duck_rows(con, maintained.MAINTAINED_SCORE_RANGE_SQL)) == ""
+
+
+def test_group_and_sum_shapes_over_many_batches(spark, scratch):
+    from tidemark.functions.envelope import ANSWER_FIELDS
+    from tidemark.plans import answers
+    from tidemark.streaming.maintained import RecomputedGroupsJob
+    d = data_dir("odd")
+    log = _staged(spark, d, f"{scratch}/log", 4)
+    con = duck(d)
+    top = RecomputedGroupsJob(spark, log, f"{scratch}/top", ANSWER_FIELDS, ["questionnaire_id"], answers.top_users,
+                              maintained.TOP_USERS_SCHEMA, result_key=["questionnaire_id", "rank"],
+                              max_files_per_trigger=1)
+    top.run()
+    assert diff(spark_rows(top.read()), duck_rows(con, maintained.MAINTAINED_TOP_USERS_SQL)) == ""
+    sets = maintained.grouping_sets_job(spark, log, f"{scratch}/sets", max_files_per_trigger=1)
+    sets.run()
+    got = sets.read().select("questionnaire_id", "type", "level", F.col("rows").alias("answers"))
+    assert diff(spark_rows(got), duck_rows(con, maintained.MAINTAINED_ANSWER_COUNTS_WITH_SUBTOTALS_SQL)) == ""
+    pairs = maintained.distinct_pairs_job(spark, log, f"{scratch}/pairs", max_files_per_trigger=1)
+    pairs.run()
+    got = pairs.read().select("user_id", "questionnaire_id")
+    assert diff(spark_rows(got), duck_rows(con, maintained.MAINTAINED_USER_QUESTIONNAIRE_PAIRS_SQL)) == ""

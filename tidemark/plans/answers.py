@@ -83,14 +83,18 @@ FROM (SELECT *, {_SCORE} AS score FROM current_answers) WHERE score IS NOT NULL
 GROUP BY question_id"""
 
 
-def distinct_reach_per_questionnaire(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Exact distinct users and questions answered per questionnaire."""
-    ca = current_answers(spark, table_dir)
-    return ca.groupBy("questionnaire_id").agg(
+def distinct_reach(rows: DataFrame) -> DataFrame:
+    """Distinct users and questions per questionnaire of answer rows."""
+    return rows.groupBy("questionnaire_id").agg(
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("question_id").alias("questions"))
 
 
+def distinct_reach_per_questionnaire(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Exact distinct users and questions answered per questionnaire."""
+    return distinct_reach(current_answers(spark, table_dir))
+
+
 DISTINCT_REACH_PER_QUESTIONNAIRE_SQL = _CA + """
 SELECT questionnaire_id, count(DISTINCT user_id) AS users, count(DISTINCT question_id) AS questions
 FROM current_answers GROUP BY questionnaire_id"""
@@ -133,15 +137,20 @@ SELECT questionnaire_id, t AS type, level, answers FROM (
   SELECT NULL, NULL, 3, count(*) FROM current_answers)"""
 
 
-def score_spread_per_question(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Population and sample variance and standard deviation of scores per question."""
-    s = _scored(spark, table_dir).filter(F.col("score").isNotNull())
+def score_spread(rows: DataFrame) -> DataFrame:
+    """Variance and standard deviation of numeric scores per question of answer rows."""
+    s = rows.withColumn("score", numeric_score(F.col("type"), F.col("value"))).filter(F.col("score").isNotNull())
     return s.groupBy("question_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.var_pop("score").alias("var_pop"), F.var_samp("score").alias("var_samp"),
         F.stddev_pop("score").alias("stddev_pop"), F.stddev_samp("score").alias("stddev_samp"))
 
 
+def score_spread_per_question(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Population and sample variance and standard deviation of scores per question."""
+    return score_spread(current_answers(spark, table_dir))
+
+
 SCORE_SPREAD_PER_QUESTION_SQL = _CA + f"""
 SELECT question_id, count(*) AS n, var_pop(score) AS var_pop,
        CASE WHEN count(*) > 1 THEN var_samp(score) END AS var_samp,
@@ -158,8 +167,12 @@ def questionnaires_per_user(spark: SparkSession, table_dir: str) -> DataFrame:
     share of all answers ships at most one set of distinct questionnaires
     per task, bounded by the number of questionnaires.
     """
-    ca = current_answers(spark, table_dir)
-    g = ca.groupBy("user_id").agg(F.sort_array(F.collect_set("questionnaire_id")).alias("questionnaires"))
+    return questionnaire_lists(current_answers(spark, table_dir))
+
+
+def questionnaire_lists(rows: DataFrame) -> DataFrame:
+    """Per user, the sorted distinct questionnaires of answer rows and their number."""
+    g = rows.groupBy("user_id").agg(F.sort_array(F.collect_set("questionnaire_id")).alias("questionnaires"))
     return g.withColumn("n", F.size("questionnaires"))
 
 
@@ -232,8 +245,12 @@ def top_users_per_questionnaire(spark: SparkSession, table_dir: str, n: int = 3)
     user); ``row_number() <= n`` lets Spark cut each window partition to ``n``
     rows before and after the shuffle.
     """
-    ca = current_answers(spark, table_dir)
-    counts = ca.groupBy("questionnaire_id", "user_id").agg(F.count(F.lit(1)).alias("answers"))
+    return top_users(current_answers(spark, table_dir), n)
+
+
+def top_users(rows: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` users with most answer rows per questionnaire, ranked."""
+    counts = rows.groupBy("questionnaire_id", "user_id").agg(F.count(F.lit(1)).alias("answers"))
     w = Window.partitionBy("questionnaire_id").orderBy(
         F.desc("answers"), F.asc_nulls_last("user_id"))
     return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)

@@ -73,8 +73,12 @@ def median_score_per_question(spark: SparkSession, table_dir: str) -> DataFrame:
     the aggregate then sees one row per distinct score of a question, which
     is bounded by the number of distinct score values, not by answers.
     """
-    ca = current_answers(spark, table_dir)
-    s = ca.select("question_id", numeric_score(F.col("type"), F.col("value")).alias("score")).filter(
+    return median_scores(current_answers(spark, table_dir))
+
+
+def median_scores(rows: DataFrame) -> DataFrame:
+    """Exact median of numeric scores per question of answer rows (histogram first)."""
+    s = rows.select("question_id", numeric_score(F.col("type"), F.col("value")).alias("score")).filter(
         F.col("score").isNotNull())
     hist = s.groupBy("question_id", "score").agg(F.count(F.lit(1)).alias("cnt"))
     return hist.groupBy("question_id").applyInPandas(weighted_median, MEDIAN_SCHEMA)

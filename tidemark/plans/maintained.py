@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.envelope import ANSWER_FIELDS
-from tidemark.functions.text import numeric_score
+from tidemark.functions.text import norm_type, numeric_score
+from tidemark.plans import answers, custom
 from tidemark.plans.answers import SCORE_RANGE_PER_QUESTION_SQL, SCORE_TOTALS_PER_QUESTIONNAIRE_SQL
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import table_path
@@ -64,3 +65,126 @@ def maintained_score_range(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 MAINTAINED_SCORE_RANGE_SQL = SCORE_RANGE_PER_QUESTION_SQL
+
+
+# -- more GROUP-maintained aggregates -------------------------------------------
+
+def _group_job(spark: SparkSession, table_dir: str, name: str, keys, aggregate, schema,
+               result_key=None) -> DataFrame:
+    job = RecomputedGroupsJob(spark, table_path(table_dir, "answer_log"), new_run_dir(spark, name),
+                              ANSWER_FIELDS, keys, aggregate, schema, result_key=result_key)
+    job.run()
+    return job.read()
+
+
+DISTINCT_REACH_SCHEMA = T.StructType([
+    T.StructField("questionnaire_id", T.StringType()), T.StructField("users", T.LongType()),
+    T.StructField("questions", T.LongType())])
+
+
+def maintained_distinct_reach(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct users and questions per questionnaire, recomputed for touched questionnaires."""
+    return _group_job(spark, table_dir, "distinct_reach", ["questionnaire_id"], answers.distinct_reach,
+                      DISTINCT_REACH_SCHEMA)
+
+
+MAINTAINED_DISTINCT_REACH_SQL = answers.DISTINCT_REACH_PER_QUESTIONNAIRE_SQL
+
+SPREAD_SCHEMA = T.StructType([T.StructField("question_id", T.StringType()), T.StructField("n", T.LongType())]
+                             + [T.StructField(c, T.DoubleType())
+                                for c in ("var_pop", "var_samp", "stddev_pop", "stddev_samp")])
+
+
+def maintained_score_spread(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Score variance and standard deviation per question, recomputed for touched questions."""
+    return _group_job(spark, table_dir, "score_spread", ["question_id"], answers.score_spread, SPREAD_SCHEMA)
+
+
+MAINTAINED_SCORE_SPREAD_SQL = answers.SCORE_SPREAD_PER_QUESTION_SQL
+
+LISTS_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
+                             T.StructField("questionnaires", T.ArrayType(T.StringType())),
+                             T.StructField("n", T.IntegerType())])
+
+
+def maintained_questionnaire_lists(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each user's sorted questionnaires, recomputed for touched users."""
+    return _group_job(spark, table_dir, "questionnaire_lists", ["user_id"], answers.questionnaire_lists,
+                      LISTS_SCHEMA)
+
+
+MAINTAINED_QUESTIONNAIRE_LISTS_SQL = answers.QUESTIONNAIRES_PER_USER_SQL
+
+TOP_USERS_SCHEMA = T.StructType([T.StructField("questionnaire_id", T.StringType()),
+                                 T.StructField("rank", T.IntegerType()), T.StructField("user_id", T.StringType()),
+                                 T.StructField("answers", T.LongType())])
+
+
+def maintained_top_users(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Top three users per questionnaire, refilled when a member's answers go."""
+    return _group_job(spark, table_dir, "top_users", ["questionnaire_id"], answers.top_users, TOP_USERS_SCHEMA,
+                      result_key=["questionnaire_id", "rank"])
+
+
+MAINTAINED_TOP_USERS_SQL = answers.TOP_USERS_PER_QUESTIONNAIRE_SQL
+
+
+def maintained_median_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The caller's exact median per question, recomputed for touched questions."""
+    return _group_job(spark, table_dir, "median_scores", ["question_id"], custom.median_scores,
+                      custom.MEDIAN_SCHEMA)
+
+
+MAINTAINED_MEDIAN_SCORES_SQL = custom.MEDIAN_SCORE_PER_QUESTION_SQL
+
+
+# -- more SUM-maintained results --------------------------------------------------
+
+def distinct_pairs_job(spark: SparkSession, log_path: str, root: str, **kw) -> SignedTotalsJob:
+    """SUM pattern: a (user, questionnaire) pair lives while its row count is positive."""
+    return SignedTotalsJob(spark, log_path, root, ANSWER_FIELDS, ["user_id", "questionnaire_id"], {}, **kw)
+
+
+def maintained_user_questionnaire_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct (user, questionnaire) pairs of current answers, kept by signed counts."""
+    job = distinct_pairs_job(spark, table_path(table_dir, "answer_log"), new_run_dir(spark, "pairs"))
+    job.run()
+    return job.read().select("user_id", "questionnaire_id")
+
+
+MAINTAINED_USER_QUESTIONNAIRE_PAIRS_SQL = answers.USER_QUESTIONNAIRE_PAIRS_SQL
+
+
+def _grouping_sets(rows: DataFrame) -> DataFrame:
+    """Each signed answer row counted at the three levels (questionnaire, type), (questionnaire), ()."""
+    t = norm_type(F.col("type"))
+    levels = F.array(
+        F.struct(F.col("questionnaire_id").alias("q"), t.alias("t"), F.lit(0).alias("level")),
+        F.struct(F.col("questionnaire_id").alias("q"), F.lit(None).cast("string").alias("t"), F.lit(1).alias("level")),
+        F.struct(F.lit(None).cast("string").alias("q"), F.lit(None).cast("string").alias("t"), F.lit(3).alias("level")))
+    x = rows.select("*", F.inline(levels))
+    return x.drop("questionnaire_id", "type").withColumnRenamed("q", "questionnaire_id").withColumnRenamed("t", "type")
+
+
+def grouping_sets_job(spark: SparkSession, log_path: str, root: str, **kw) -> SignedTotalsJob:
+    """SUM pattern over three grouping sets; the grand total is kept even at zero."""
+    return SignedTotalsJob(spark, log_path, root, ANSWER_FIELDS, ["questionnaire_id", "type", "level"], {},
+                           expand=_grouping_sets, keep_empty=lambda: F.col("level") == 3,
+                           key_types={"level": T.IntegerType()}, **kw)
+
+
+def maintained_answer_counts_with_subtotals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Answer counts by (questionnaire, type), questionnaire subtotals and grand total."""
+    job = grouping_sets_job(spark, table_path(table_dir, "answer_log"), new_run_dir(spark, "grouping_sets"))
+    job.run()
+    out = job.read().select("questionnaire_id", "type", F.col("level").cast("int").alias("level"),
+                            F.col("rows").alias("answers"))
+    total = out.filter(F.col("level") == 3).agg(F.count(F.lit(1)).alias("_n"))
+    # A log without any valid change has no stored grand total yet: report it as 0.
+    empty = total.filter(F.col("_n") == 0).select(
+        F.lit(None).cast("string").alias("questionnaire_id"), F.lit(None).cast("string").alias("type"),
+        F.lit(3).alias("level"), F.lit(0).cast("long").alias("answers"))
+    return out.unionByName(empty)
+
+
+MAINTAINED_ANSWER_COUNTS_WITH_SUBTOTALS_SQL = answers.ANSWER_COUNTS_WITH_SUBTOTALS_SQL

@@ -106,11 +106,20 @@ class SignedTotalsJob(_SnapshotJob):
     """
 
     def __init__(self, spark: SparkSession, log_path: str, root: str, fields: Sequence[str],
-                 group_keys: Sequence[str], measures: dict[str, Callable[[], Column]], **kw):
+                 group_keys: Sequence[str], measures: dict[str, Callable[[], Column]],
+                 expand: Callable[[DataFrame], DataFrame] | None = None,
+                 keep_empty: Callable[[], Column] | None = None,
+                 key_types: dict[str, T.DataType] | None = None, **kw):
+        """``expand`` maps signed source rows to rows with the group keys (it may
+        emit several rows per source row, e.g. one per grouping set);
+        ``keep_empty`` marks groups kept even when their row count reaches 0;
+        ``key_types`` gives group key types other than string."""
         super().__init__(spark, log_path, root, fields, **kw)
         self.group_keys = list(group_keys)
         self.measures = dict(measures)
-        cols = [T.StructField(k, T.StringType()) for k in self.group_keys]
+        self.expand = expand
+        self.keep_empty = keep_empty
+        cols = [T.StructField(k, (key_types or {}).get(k, T.StringType())) for k in self.group_keys]
         cols.append(T.StructField("_rows", T.LongType()))
         for m in self.measures:
             cols += [T.StructField(f"{m}_sum", T.DoubleType()), T.StructField(f"{m}_n", T.LongType())]
@@ -118,8 +127,10 @@ class SignedTotalsJob(_SnapshotJob):
                                  key=self.group_keys, buckets=self.snapshot.buckets)
 
     def _signed(self, rows: DataFrame, add: bool) -> DataFrame:
-        return rows.select(*self.group_keys, F.lit(add).alias("_add"),
-                           *[fn().alias(m) for m, fn in self.measures.items()])
+        measured = rows.select("*", F.lit(add).alias("_add"), *[fn().alias(m) for m, fn in self.measures.items()])
+        if self.expand is not None:
+            measured = self.expand(measured)
+        return measured.select(*self.group_keys, "_add", *self.measures)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.result.last_batch():
@@ -147,8 +158,11 @@ class SignedTotalsJob(_SnapshotJob):
                 plus(f"{m}_sum", f"_d_{m}_sum", 0.0).alias(f"{m}_sum"),
                 plus(f"{m}_n", f"_d_{m}_n", 0).alias(f"{m}_n"))],
             delta["_d_rows"].isNotNull().alias("_touched"))
+        live = F.col("_rows") > 0
+        if self.keep_empty is not None:
+            live = live | self.keep_empty()
         changes = (merged.filter("_touched").drop("_touched")
-                   .withColumn("_add", F.col("_rows") > 0)
+                   .withColumn("_add", live)
                    .withColumn("_partition", F.lit(batch_id).cast("int"))
                    .withColumn("_offset", F.lit(0).cast("long")).withColumn("_sub", F.lit(0)))
         self.result.commit(changes, batch_id, force=True)
@@ -173,12 +187,15 @@ class RecomputedGroupsJob(_SnapshotJob):
 
     def __init__(self, spark: SparkSession, log_path: str, root: str, fields: Sequence[str],
                  group_keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame],
-                 result_schema: T.StructType, **kw):
+                 result_schema: T.StructType, result_key: Sequence[str] | None = None, **kw):
+        """``result_key`` is the key of the result rows when a group yields
+        several rows (e.g. group key plus rank); it defaults to the group key."""
         super().__init__(spark, log_path, root, fields, **kw)
         self.group_keys = list(group_keys)
+        self.result_key = list(result_key or group_keys)
         self.aggregate = aggregate
         self.result = KeyedTable(spark, f"{self.root}/result", result_schema,
-                                 key=self.group_keys, buckets=self.snapshot.buckets)
+                                 key=self.result_key, buckets=self.snapshot.buckets)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         old, new = self.changes(batch)
@@ -190,13 +207,13 @@ class RecomputedGroupsJob(_SnapshotJob):
             kept = current.join(changed_ids, current[self.key] == changed_ids["_cid"], "left_anti")
             after = kept.unionByName(new)
             rows = after.join(groups, [after[k].eqNullSafe(groups[k]) for k in self.group_keys], "left_semi")
-            fresh = self.aggregate(rows)
-            gone = groups.join(fresh, _null_safe_on(groups, fresh, self.group_keys), "left_anti")
-            cols = [c for c in self.result.columns if c not in self.group_keys]
+            fresh = self.aggregate(rows).select(*self.result.columns)
+            # Stored result rows of the touched groups that the recomputation no longer yields.
+            stored = self.result.read()
+            stored = stored.join(groups, [stored[k].eqNullSafe(groups[k]) for k in self.group_keys], "left_semi")
+            gone = stored.join(fresh, _null_safe_on(stored, fresh, self.result_key), "left_anti")
             changes = (fresh.withColumn("_add", F.lit(True))
-                       .unionByName(gone.select(*self.group_keys,
-                                                *[F.lit(None).cast(self.result.schema[c].dataType).alias(c)
-                                                  for c in cols], F.lit(False).alias("_add")))
+                       .unionByName(gone.withColumn("_add", F.lit(False)))
                        .withColumn("_partition", F.lit(batch_id).cast("int"))
                        .withColumn("_offset", F.lit(0).cast("long")).withColumn("_sub", F.lit(0)))
             self.result.commit(changes, batch_id, force=True)
