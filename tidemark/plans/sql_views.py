@@ -69,13 +69,15 @@ def decoded_cte(prefix: str, table: str, fields) -> str:
 )"""
 
 
-def current_cte(prefix: str, fields, name: str, extra: str = "") -> str:
+def current_cte(prefix: str, fields, name: str, extra: str = "", adds_only: bool = True) -> str:
+    """CTE ``name``: each id's event of greatest position (only adds unless ``adds_only`` is off)."""
     cols = ", ".join(fields)
+    keep = " AND _add" if adds_only else ""
     return f"""
 {name} AS (
   SELECT {cols}{extra} FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY _partition DESC, _offset DESC, _sub DESC) AS _rn
-    FROM {prefix}_events) WHERE _rn = 1 AND _add
+    FROM {prefix}_events) WHERE _rn = 1{keep}
 )"""
 
 
@@ -88,8 +90,7 @@ ANSWER_VIEWS = (decoded_cte("answer", "answer_log", ANSWER_FIELDS) + ","
 
 # question_msgs, question_events and current_questions (questions with the log applied).
 QUESTION_VIEWS = (decoded_cte("question", "question_log", QUESTION_FIELDS) + ","
-                  + current_cte("question", QUESTION_FIELDS, "question_last",
-                                ", _add") .replace("WHERE _rn = 1 AND _add", "WHERE _rn = 1")
+                  + current_cte("question", QUESTION_FIELDS, "question_last", ", _add", adds_only=False)
                   + f""",
 current_questions AS (
   SELECT {QUESTION_FIELDS_SQL} FROM question_last WHERE _add
