@@ -89,7 +89,7 @@ def test_approx_quantiles_within_rank_error(spark):
 def test_approx_daily_users_within_error(spark):
     d = data_dir("sf0.01")
     from tests.compare import duck as _duck
-    sql = with_views(forms._FE_VIEW) + """
+    sql = with_views(forms.FORM_EVENTS_VIEW) + """
         SELECT questionnaire_id, CAST(event_time AS DATE) AS day, count(DISTINCT user_id) FROM fe
         WHERE user_id IS NOT NULL AND questionnaire_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2"""
     exact = {(q, day): n for q, day, n in duck_rows(_duck(d), sql)}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import (is_blank, norm_type, numeric_score, parse_db_time,
                                      split_choices, ws_collapse, ws_trim)
 from tidemark.plans.common import current_answers, questions
-from tidemark.plans.sql_views import ANSWER_VIEWS, score_sql, with_views, ws_trim_sql
+from tidemark.plans.sql_views import WS, ANSWER_VIEWS, score_sql, with_views, ws_trim_sql
 
 _CA = with_views(ANSWER_VIEWS)
 _SCORE = score_sql("type", "value")
@@ -389,6 +389,13 @@ def text_answer_measures(spark: SparkSession, table_dir: str) -> DataFrame:
         F.md5(F.col("value").cast("binary")).alias("md5"))
 
 
+TEXT_ANSWER_MEASURES_SQL = _CA + f"""
+, c AS (SELECT id, value, lower(trim(regexp_replace(value, '{WS}+', ' ', 'g'), ' ')) AS clean
+        FROM current_answers WHERE {_NTYPE} = 'text' AND value IS NOT NULL)
+SELECT id, clean, CAST(length(clean) AS INTEGER) AS chars, split_part(clean, ' ', 1) AS first_word,
+       md5(value) AS md5 FROM c"""
+
+
 def answer_times(spark: SparkSession, table_dir: str) -> DataFrame:
     """Parsed creation and update times, day, hour, week start and time to update."""
     ca = current_answers(spark, table_dir)
@@ -449,6 +456,14 @@ def multi_choice_collections(spark: SparkSession, table_dir: str) -> DataFrame:
                       positions.alias("positions"))
 
 
+MULTI_CHOICE_COLLECTIONS_SQL = _CA + f"""
+, p AS (SELECT id, list_filter(list_transform(string_split(value, ','), lambda x: {ws_trim_sql('x')}), lambda x: x <> '') AS options
+        FROM current_answers WHERE {_NTYPE} = 'multi' AND value IS NOT NULL)
+SELECT id, options, CAST(len(options) AS INTEGER) AS n, options[1] AS first,
+       map_from_entries(list_transform(list_distinct(options), lambda x: {{'k': x, 'v': CAST(list_position(options, x) AS INTEGER)}})) AS positions
+FROM p"""
+
+
 def chosen_options(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per chosen option of each current multi-choice answer."""
     ca = current_answers(spark, table_dir).filter(norm_type(F.col("type")) == "multi")

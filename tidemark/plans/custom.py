@@ -23,7 +23,7 @@ from pyspark.sql.functions import pandas_udf, udtf
 
 from tidemark.functions.text import norm_type, numeric_score
 from tidemark.plans.common import current_answers
-from tidemark.plans.sql_views import ANSWER_VIEWS, score_sql, with_views
+from tidemark.plans.sql_views import ANSWER_VIEWS, score_sql, with_views, ws_trim_sql
 
 # Ship this module's functions to Python workers by value, so executors need
 # no installed copy of the package to run them.
@@ -46,6 +46,11 @@ def masked_text_answers(spark: SparkSession, table_dir: str) -> DataFrame:
     return ca.select("id", mask_digits(F.col("value")).alias("masked"))
 
 
+MASKED_TEXT_ANSWERS_SQL = with_views(ANSWER_VIEWS) + f"""
+SELECT id, regexp_replace(value, '\\p{{Nd}}', '#', 'g') AS masked
+FROM current_answers WHERE lower({ws_trim_sql('type')}) = 'text'"""
+
+
 # -- aggregate -------------------------------------------------------------------
 
 MEDIAN_SCHEMA = T.StructType([T.StructField("question_id", T.StringType()), T.StructField("n", T.LongType()),
@@ -107,6 +112,12 @@ class WordTokens:
             yield i, m.group(0).lower()
 
 
+TEXT_ANSWER_TOKENS_SQL = with_views(ANSWER_VIEWS) + f"""
+, t AS (SELECT id, regexp_extract_all(value, '[\\p{{L}}\\p{{Nd}}]+') AS toks
+        FROM current_answers WHERE lower({ws_trim_sql('type')}) = 'text' AND value IS NOT NULL)
+SELECT id, CAST(generate_subscripts(toks, 1) AS INTEGER) AS pos, lower(unnest(toks)) AS token FROM t"""
+
+
 def text_answer_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per word token of each current text answer (lateral join on the UDTF)."""
     ca = current_answers(spark, table_dir).filter(norm_type(F.col("type")) == "text").select("id", "value")

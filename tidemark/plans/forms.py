@@ -77,7 +77,7 @@ def _lower_event(df: DataFrame) -> DataFrame:
     return df.withColumn("event", F.lower("event"))
 
 
-_FE_VIEW = """
+FORM_EVENTS_VIEW = """
 fe_raw AS (SELECT DISTINCT partition, "offset", log_time, key, value FROM form_events),
 fe_j AS (SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS j FROM fe_raw),
 fe_p AS (SELECT *, TRY_CAST(j->>'$.event_id' AS BIGINT) AS event_id FROM fe_j),
@@ -93,7 +93,7 @@ fe AS (SELECT event_id, j->>'$.user_id' AS user_id, j->>'$.questionnaire_id' AS
               partition, "offset", log_time, value
        FROM fe_first)"""
 
-FORM_EVENTS_SQL = with_views(_FE_VIEW) + "SELECT " + ", ".join(
+FORM_EVENTS_SQL = with_views(FORM_EVENTS_VIEW) + "SELECT " + ", ".join(
     '"offset"' if c == "offset" else c for c in FORM_EVENT_COLUMNS) + " FROM fe"
 
 
@@ -103,7 +103,7 @@ def first_deliveries_by_event(spark: SparkSession, table_dir: str) -> DataFrame:
     return d.select("event_id", "partition", "offset", "log_time", "value")
 
 
-FIRST_DELIVERIES_BY_EVENT_SQL = with_views(_FE_VIEW) + 'SELECT event_id, partition, "offset", log_time, value FROM fe'
+FIRST_DELIVERIES_BY_EVENT_SQL = with_views(FORM_EVENTS_VIEW) + 'SELECT event_id, partition, "offset", log_time, value FROM fe'
 
 
 def hourly_event_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def hourly_event_counts(spark: SparkSession, table_dir: str) -> DataFrame:
                     "event", "events", "users")
 
 
-HOURLY_EVENT_COUNTS_SQL = with_views(_FE_VIEW) + """
+HOURLY_EVENT_COUNTS_SQL = with_views(FORM_EVENTS_VIEW) + """
 SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
        lower(event) AS event, count(*) AS events, count(DISTINCT user_id) AS users
 FROM fe WHERE event_time IS NOT NULL GROUP BY 1, 2, 3"""
@@ -160,7 +160,7 @@ def user_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
     return s.withColumnRenamed("distinct", "questionnaires")
 
 
-USER_SESSIONS_SQL = with_views(_FE_VIEW) + """
+USER_SESSIONS_SQL = with_views(FORM_EVENTS_VIEW) + """
 , e AS (SELECT user_id, event_time, questionnaire_id FROM fe WHERE user_id IS NOT NULL AND event_time IS NOT NULL)
 , g AS (SELECT *, CASE WHEN lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) IS NULL
                          OR event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) >= INTERVAL 30 MINUTE
@@ -194,7 +194,7 @@ def questionnaire_funnel(spark: SparkSession, table_dir: str) -> DataFrame:
     return u
 
 
-QUESTIONNAIRE_FUNNEL_SQL = with_views(_FE_VIEW, ANSWER_VIEWS) + """
+QUESTIONNAIRE_FUNNEL_SQL = with_views(FORM_EVENTS_VIEW, ANSWER_VIEWS) + """
 , e AS (SELECT questionnaire_id,
           count(DISTINCT CASE WHEN lower(event) = 'open' THEN user_id END) AS opened,
           count(DISTINCT CASE WHEN lower(event) = 'start' THEN user_id END) AS started,
@@ -234,7 +234,7 @@ def answer_and_event_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
         F.max("in_answers").alias("in_answers"), F.max("in_events").alias("in_events"))
 
 
-ANSWER_AND_EVENT_PAIRS_SQL = with_views(_FE_VIEW, ANSWER_VIEWS) + """
+ANSWER_AND_EVENT_PAIRS_SQL = with_views(FORM_EVENTS_VIEW, ANSWER_VIEWS) + """
 SELECT user_id, questionnaire_id, bool_or(a) AS in_answers, bool_or(e) AS in_events FROM (
   SELECT user_id, questionnaire_id, TRUE AS a, FALSE AS e FROM current_answers
   UNION ALL SELECT user_id, questionnaire_id, FALSE, TRUE FROM fe) GROUP BY 1, 2"""
@@ -246,7 +246,7 @@ def submitted_and_answered(spark: SparkSession, table_dir: str) -> DataFrame:
     return subs.intersect(_pairs(current_answers(spark, table_dir)))
 
 
-SUBMITTED_AND_ANSWERED_SQL = with_views(_FE_VIEW, ANSWER_VIEWS) + """
+SUBMITTED_AND_ANSWERED_SQL = with_views(FORM_EVENTS_VIEW, ANSWER_VIEWS) + """
 SELECT user_id, questionnaire_id FROM fe WHERE lower(event) = 'submit'
 INTERSECT SELECT user_id, questionnaire_id FROM current_answers"""
 
@@ -257,7 +257,7 @@ def abandoned_forms(spark: SparkSession, table_dir: str) -> DataFrame:
     return opens.subtract(_pairs(current_answers(spark, table_dir)))
 
 
-ABANDONED_FORMS_SQL = with_views(_FE_VIEW, ANSWER_VIEWS) + """
+ABANDONED_FORMS_SQL = with_views(FORM_EVENTS_VIEW, ANSWER_VIEWS) + """
 SELECT user_id, questionnaire_id FROM fe WHERE lower(event) = 'open'
 EXCEPT SELECT user_id, questionnaire_id FROM current_answers"""
 
@@ -277,7 +277,7 @@ def starts_to_answers(spark: SparkSession, table_dir: str) -> DataFrame:
     return j.select("event_id", "answer_id", "user_id", "questionnaire_id", "start_time", "answered_time")
 
 
-STARTS_TO_ANSWERS_SQL = with_views(_FE_VIEW, ANSWER_VIEWS) + """
+STARTS_TO_ANSWERS_SQL = with_views(FORM_EVENTS_VIEW, ANSWER_VIEWS) + """
 , firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY partition, key, value ORDER BY "offset") AS rn
              FROM answer_valid WHERE op = 'c') WHERE rn = 1 AND commit_time IS NOT NULL)
 , c AS (SELECT j->>'$.after.id' AS answer_id, j->>'$.after.user_id' AS u,
@@ -297,7 +297,7 @@ def event_running_counts(spark: SparkSession, table_dir: str) -> DataFrame:
         "event_id", "user_id", "event_time", "running_events", "events_last_hour")
 
 
-EVENT_RUNNING_COUNTS_SQL = with_views(_FE_VIEW) + """
+EVENT_RUNNING_COUNTS_SQL = with_views(FORM_EVENTS_VIEW) + """
 SELECT event_id, user_id, event_time,
   count(*) OVER (PARTITION BY user_id ORDER BY event_time, event_id ROWS UNBOUNDED PRECEDING) AS running_events,
   count(*) OVER (PARTITION BY user_id ORDER BY event_time
@@ -316,7 +316,7 @@ def previous_event_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
                     "first_event")
 
 
-PREVIOUS_EVENT_GAPS_SQL = with_views(_FE_VIEW) + """
+PREVIOUS_EVENT_GAPS_SQL = with_views(FORM_EVENTS_VIEW) + """
 SELECT event_id, lower(event) AS event, lower(lag(event) OVER w) AS prev_event, lag(event_time) OVER w AS prev_time,
        CAST(floor((epoch_us(event_time) - epoch_us(lag(event_time) OVER w)) / 1000000) AS BIGINT) AS gap_seconds,
        lower(first_value(event) OVER w) AS first_event

@@ -16,6 +16,7 @@ from tidemark.functions.envelope import ANSWER_FIELDS
 from tidemark.operators.maintain import last_change, retract
 from tidemark.plans.common import (AS_OF_DEFAULT, LOG_END_DEFAULT, answer_events,
                                    current_answers, questions)
+from tidemark.plans.forms import FORM_EVENTS_VIEW
 from tidemark.plans.sql_views import ANSWER_VIEWS, current_cte, decoded_cte, with_views
 from tidemark.session import new_run_dir
 from tidemark.sinks.keyed_table import KeyedTable
@@ -208,6 +209,11 @@ def landed_form_events(spark: SparkSession, table_dir: str) -> DataFrame:
     return FormEventLanding(spark, table_path(table_dir, "form_events"), new_run_dir(spark, "landing")).run()
 
 
+LANDED_FORM_EVENTS_SQL = (with_views(FORM_EVENTS_VIEW) + "SELECT event_id, user_id, questionnaire_id, schedule_id, "
+                          'event, event_time, os, app, page, duration_ms, partition, "offset", log_time, '
+                          "CAST(log_time AS DATE) AS day FROM fe")
+
+
 def streamed_form_events(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read the form event topic as a stream of typed events (first arrival per id)."""
     return landed_form_events(spark, table_dir).drop("day")
