@@ -52,3 +52,14 @@ def test_group_and_sum_shapes_over_many_batches(spark, scratch):
     pairs.run()
     got = pairs.read().select("user_id", "questionnaire_id")
     assert diff(spark_rows(got), duck_rows(con, maintained.MAINTAINED_USER_QUESTIONNAIRE_PAIRS_SQL)) == ""
+
+
+def test_as_logged_enrichment_over_many_batches(spark, scratch):
+    from tidemark.plans.results import ANSWER_DETAIL_AS_LOGGED_SQL
+    from tidemark.streaming.cdc_job import answer_detail_as_logged_job
+    d = data_dir("odd")
+    log = _staged(spark, d, f"{scratch}/log", 4)
+    job = answer_detail_as_logged_job(spark, log, table_path(d, "questions"), table_path(d, "question_log"),
+                                      f"{scratch}/job", max_files_per_trigger=1)
+    got = job.run().read()
+    assert diff(spark_rows(got), duck_rows(duck(d), ANSWER_DETAIL_AS_LOGGED_SQL)) == ""

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from tidemark.operators.changelog import POSITION
 
 
-def last_change(events: DataFrame, fields: Sequence[str], key: str = "id") -> DataFrame:
-    """Per key, its event of greatest position: ``key, _add`` and the image.
+def last_change(events: DataFrame, fields: Sequence[str], key: str = "id",
+                extra: Sequence[str] = ()) -> DataFrame:
+    """Per key, its event of greatest position: ``key, _add``, the image and ``extra`` columns.
 
     One shuffle on ``key`` with map-side partial aggregation.
     """
-    carried = [f for f in fields if f != key]
+    carried = [f for f in fields if f != key] + list(extra)
     best = F.max(F.struct(*[F.col(c) for c in POSITION], F.col("_add"),
                           *[F.col(c) for c in carried])).alias("_last")
     return (events.groupBy(key).agg(best)

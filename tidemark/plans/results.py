@@ -16,6 +16,7 @@ from tidemark.functions.envelope import ANSWER_FIELDS
 from tidemark.operators.maintain import last_change, retract
 from tidemark.plans.common import (AS_OF_DEFAULT, LOG_END_DEFAULT, answer_events,
                                    current_answers, questions)
+from tidemark.plans.dimensions import ANSWERS_WITH_QUESTION_AS_LOGGED_SQL
 from tidemark.plans.forms import FORM_EVENTS_VIEW
 from tidemark.plans.sql_views import ANSWER_VIEWS, current_cte, decoded_cte, with_views
 from tidemark.session import new_run_dir
@@ -23,7 +24,8 @@ from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.publish import publish
 from tidemark.sinks.writes import clone_schema_table, insert_select, write_by_position
 from tidemark.sources.tables import table_path
-from tidemark.streaming.cdc_job import EnrichmentJob, answer_detail_job, string_schema
+from tidemark.streaming.cdc_job import (EnrichmentJob, answer_detail_as_logged_job, answer_detail_job,
+                                        string_schema)
 from tidemark.streaming.landing import FormEventLanding
 
 ENRICHED_COLUMNS = ("id", "user_id", "type", "title")
@@ -55,6 +57,18 @@ SELECT a.id, a.user_id, a.type, q.title, o.require FROM current_answers a
 LEFT JOIN questions q ON a.question_id = q.id LEFT JOIN options o ON a.option_id = o.id"""
 
 
+def answer_detail_as_logged(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Stream the answer log into a keyed table, looking each change up in the
+    question dimension as it stood when the change was logged."""
+    job = answer_detail_as_logged_job(
+        spark, table_path(table_dir, "answer_log"), table_path(table_dir, "questions"),
+        table_path(table_dir, "question_log"), new_run_dir(spark, "answer_detail_as_logged"))
+    return job.run().read()
+
+
+ANSWER_DETAIL_AS_LOGGED_SQL = ANSWERS_WITH_QUESTION_AS_LOGGED_SQL
+
+
 def enriched_answers(spark: SparkSession, table_dir: str, as_of: str | None = None) -> DataFrame:
     """Batch form of the enrichment: current answers (as of a log time) with titles."""
     ca = current_answers(spark, table_dir, as_of=as_of).select("id", "user_id", "type", "question_id")
