@@ -43,10 +43,25 @@ def answer_detail(spark: SparkSession, table_dir: str) -> DataFrame:
     return _job(spark, table_dir, "answer_detail").run().read()
 
 
+QUARANTINED_MESSAGES_SQL = with_views(decoded_cte("answer", "answer_log", ANSWER_FIELDS)) + """
+SELECT partition, "offset", key, value, reason FROM answer_msgs
+WHERE value IS NOT NULL AND reason IS NOT NULL"""
+
 ANSWER_DETAIL_SQL = with_views(ANSWER_VIEWS) + """
 SELECT a.id, a.user_id, a.type, q.title FROM current_answers a LEFT JOIN questions q ON a.question_id = q.id"""
 
 
+def quarantined_messages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Run the answer_detail job and return the messages it quarantined, with reasons.
+
+    Rejected messages go to the quarantine table while the valid changes are
+    applied to the result table in the same batches.
+    """
+    job = _job(spark, table_dir, "answer_detail_quarantine")
+    job.run()
+    return job.read_quarantine()
+
+
 def answer_detail_with_option(spark: SparkSession, table_dir: str) -> DataFrame:
     """The flagship job with a second lookup: the chosen option's label."""
     return _job(spark, table_dir, "answer_detail_option", with_options=True).run().read()
