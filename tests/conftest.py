@@ -26,7 +26,7 @@ def spark():
     from tidemark.session import build_session
     s = build_session("local[4]", app_name="tidemark-tests", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.sparkContext.getCheckpointDir():
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-test-ckpt-"))
     yield s
     s.stop()

@@ -51,6 +51,12 @@ def apply_runtime_defaults(spark: SparkSession) -> None:
             spark.conf.set(k, v)
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Run in UTC: dates, hours and parsed times of the questionnaire data are UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

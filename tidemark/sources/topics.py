@@ -9,6 +9,10 @@ prune columns and push ``log_time`` filters into the scan. Streaming reads
 follow a folder of log files from the earliest file on, as a topic consumer
 started at the earliest offset would (the Kafka form is
 ``readStream.format("kafka").option("startingOffsets", "earliest")``).
+
+Times in the logs and their messages are UTC; reading a log sets the session
+time zone to UTC so that dates, hours and parsed times derived from them are
+UTC as well.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.session import ensure_utc
+
 LOG_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
@@ -30,6 +36,7 @@ LOG_SCHEMA = T.StructType([
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a log (file or folder of Parquet files), schema declared."""
+    ensure_utc(spark)
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
@@ -42,6 +49,7 @@ def stream_log(spark: SparkSession, path: str,
     folders), or ``kafka://host:port[,host:port]/topic`` for a live topic read
     from the earliest offset (needs Spark's Kafka connector).
     """
+    ensure_utc(spark)
     if path.startswith("kafka://"):
         return stream_topic(spark, path, max_files_per_trigger)
     reader = spark.readStream.schema(LOG_SCHEMA)
