@@ -63,3 +63,14 @@ def test_as_logged_enrichment_over_many_batches(spark, scratch):
                                       f"{scratch}/job", max_files_per_trigger=1)
     got = job.run().read()
     assert diff(spark_rows(got), duck_rows(duck(d), ANSWER_DETAIL_AS_LOGGED_SQL)) == ""
+
+
+def test_first_deliveries_over_many_batches(spark, scratch):
+    from tidemark.plans.streams import STREAMED_FIRST_DELIVERIES_SQL
+    from tidemark.streaming.dedup import FirstDeliveryJob
+    d = data_dir("odd")
+    log = f"{scratch}/log"
+    (read_log(spark, table_path(d, "form_events")).repartition(4, F.rand(11)).write.parquet(log))
+    job = FirstDeliveryJob(spark, log, f"{scratch}/job", max_files_per_trigger=1)
+    got = job.run().read()
+    assert diff(spark_rows(got), duck_rows(duck(d), STREAMED_FIRST_DELIVERIES_SQL)) == ""

@@ -60,7 +60,15 @@ class KeyedTable:
     """A keyed, hash-bucketed table at ``root`` (see the module docstring)."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 key: Sequence[str] = ("id",), buckets: int = 16):
+                 key: Sequence[str] = ("id",), buckets: int = 16,
+                 pos_type: T.StructType = POS_TYPE, keep: str = "last"):
+        """``pos_type`` is the struct that orders changes to one key; with
+        ``keep="last"`` the greatest position wins (upserts), with
+        ``keep="first"`` the least (first arrival of a key)."""
+        if keep not in ("last", "first"):
+            raise ValueError("keep must be 'last' or 'first'")
+        self.pos_type = pos_type
+        self.keep = keep
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -75,7 +83,7 @@ class KeyedTable:
     @property
     def stored_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [
-            T.StructField("_pos", POS_TYPE), T.StructField("_live", T.BooleanType())])
+            T.StructField("_pos", self.pos_type), T.StructField("_live", T.BooleanType())])
 
     def _manifest(self) -> DataFrame:
         return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/manifest")
@@ -178,9 +186,12 @@ class KeyedTable:
         """
         if batch_id <= self.last_batch():
             return False
-        pos = F.struct(F.col("_partition").cast("int").alias("_partition"),
-                       F.col("_offset").cast("long").alias("_offset"),
-                       F.col("_sub").cast("int").alias("_sub"))
+        if "_pos" in changes.columns:
+            pos = F.col("_pos").cast(self.pos_type)
+        else:
+            pos = F.struct(F.col("_partition").cast("int").alias("_partition"),
+                           F.col("_offset").cast("long").alias("_offset"),
+                           F.col("_sub").cast("int").alias("_sub"))
         incoming = changes.select(*[F.col(c) for c in self.columns],
                                   pos.alias("_pos"), F.col("_add").alias("_live"))
         incoming = incoming.withColumn("_bucket", bucket_of([F.col(k) for k in self.key], self.buckets))
@@ -192,7 +203,12 @@ class KeyedTable:
                   .withColumn("_prio", F.lit(0)))
         both = stored.unionByName(incoming.withColumn("_prio", F.lit(1 if force else 0)))
         others = [c for c in self.columns if c not in self.key]
-        best = F.max(F.struct(F.col("_prio"), F.col("_pos"), F.col("_live"), F.col("_bucket"),
+        # A forced change outranks stored rows; then the position decides.
+        if self.keep == "last":
+            pick, rank = F.max, F.col("_prio")
+        else:
+            pick, rank = F.min, -F.col("_prio")
+        best = pick(F.struct(rank.alias("_prio"), F.col("_pos"), F.col("_live"), F.col("_bucket"),
                               *[F.col(c) for c in others])).alias("_w")
         merged = (both.groupBy(*self.key).agg(best)
                   .select(*[F.col(k) for k in self.key],
