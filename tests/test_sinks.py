@@ -61,6 +61,16 @@ def test_select_to_keyed_table_commits_only_changes(spark, scratch):
     assert sorted(tuple(r) for r in t.read().collect()) == [("1", "a"), ("2", "B"), ("3", "c")]
 
 
+def test_select_with_duplicate_keys_is_rejected_before_writing(spark, scratch):
+    import pytest
+    t = KeyedTable(spark, f"{scratch}/t", string_schema(["id", "v"])).create()
+    job = SelectToKeyedTable(spark, "SELECT id, v FROM src", t, "id,v")
+    src = spark.createDataFrame([("1", "a"), ("1", "b")], "id string, v string")
+    with pytest.raises(ValueError):
+        job.apply({"src": src}, 0)
+    assert t.read().count() == 0 and t.last_batch() == -1
+
+
 def test_retraction_applied_to_start_gives_end(spark):
     d = data_dir("odd")
     from tidemark.plans.results import enriched_answers

@@ -40,6 +40,9 @@ class SelectToKeyedTable:
 
     def apply(self, views: dict[str, DataFrame], batch_id: int) -> bool:
         new = self.result(views)
+        dup = new.groupBy(*self.target.key).count().filter(F.col("count") > 1).limit(1).collect()
+        if dup:
+            raise ValueError(f"the query yields the key {tuple(dup[0])[:-1]} more than once")
         old = self.target.read().select(*self.columns)
         changes = retract(old, new, self.target.key)
         # A changed row yields a withdrawal and an add; the add must win.
