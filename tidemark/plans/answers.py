@@ -204,11 +204,15 @@ def answers_per_question(spark: SparkSession, table_dir: str) -> DataFrame:
 
     Aggregate first, then join: the join sees one row per question id.
     """
-    ca = current_answers(spark, table_dir)
-    agg = ca.groupBy("question_id").agg(
+    return question_volumes(current_answers(spark, table_dir), questions(spark, table_dir))
+
+
+def question_volumes(rows: DataFrame, question_rows: DataFrame) -> DataFrame:
+    """Answers, distinct users and last update per question of answer rows, with the title."""
+    agg = rows.groupBy("question_id").agg(
         F.count(F.lit(1)).alias("answers"), F.count_distinct("user_id").alias("users"),
         F.max("updated_at").alias("last_updated"))
-    q = questions(spark, table_dir).select(F.col("id").alias("question_id"), "title")
+    q = question_rows.select(F.col("id").alias("question_id"), "title")
     return (agg.join(q, on="question_id", how="left")
             .select("question_id", "title", "answers", "users", "last_updated"))
 

@@ -188,3 +188,37 @@ def maintained_answer_counts_with_subtotals(spark: SparkSession, table_dir: str)
 
 
 MAINTAINED_ANSWER_COUNTS_WITH_SUBTOTALS_SQL = answers.ANSWER_COUNTS_WITH_SUBTOTALS_SQL
+
+
+
+VOLUME_SCHEMA = T.StructType([
+    T.StructField("question_id", T.StringType()), T.StructField("title", T.StringType()),
+    T.StructField("answers", T.LongType()), T.StructField("users", T.LongType()),
+    T.StructField("last_updated", T.StringType())])
+
+
+def maintained_question_volumes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Live answer volume per question with its title, recomputed for touched questions."""
+    from tidemark.plans.common import questions
+    qs = questions(spark, table_dir)
+    return _group_job(spark, table_dir, "question_volumes", ["question_id"],
+                      lambda rows: answers.question_volumes(rows, qs), VOLUME_SCHEMA)
+
+
+MAINTAINED_QUESTION_VOLUMES_SQL = answers.ANSWERS_PER_QUESTION_SQL
+
+
+def maintained_top_questionnaires(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` questionnaires with most current answers: counts kept by signed
+    deltas, then the top ``k`` of the small per-questionnaire totals."""
+    from pyspark.sql import Window
+    job = SignedTotalsJob(spark, table_path(table_dir, "answer_log"), new_run_dir(spark, "top_questionnaires"),
+                          ANSWER_FIELDS, ["questionnaire_id"], {})
+    job.run()
+    counts = job.read().select("questionnaire_id", F.col("rows").alias("answers"))
+    order = [F.desc("answers"), F.asc_nulls_last("questionnaire_id")]
+    top = counts.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "questionnaire_id", "answers")
+
+
+MAINTAINED_TOP_QUESTIONNAIRES_SQL = answers.TOP_QUESTIONNAIRES_SQL
