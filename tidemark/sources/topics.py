@@ -41,13 +41,18 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_log(spark: SparkSession, path: str,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None,
+               single_file: bool | None = None) -> DataFrame:
     """Follow a log as a stream, from its first file (or offset) on.
 
     ``path`` is a folder of log files, a single log file (read through its
     folder with a file-name filter, because a streaming file source watches
     folders), or ``kafka://host:port[,host:port]/topic`` for a live topic read
     from the earliest offset (needs Spark's Kafka connector).
+
+    ``single_file`` says whether ``path`` is one file; by default a local path
+    is checked, and a remote path ending in ``.parquet`` is taken as a file
+    (pass ``False`` for a folder written by Spark under such a name).
     """
     ensure_utc(spark)
     if path.startswith("kafka://"):
@@ -55,7 +60,9 @@ def stream_log(spark: SparkSession, path: str,
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not _is_dir(path):
+    if single_file is None:
+        single_file = path.endswith(".parquet") and not _is_dir(path)
+    if single_file:
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     # Log files may land in sub-folders (one per delivery); read them all.
