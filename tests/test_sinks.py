@@ -92,3 +92,16 @@ def test_publish_writes_null_fields(spark, scratch):
     publish(msgs, f"{scratch}/out")
     r = spark.read.parquet(f"{scratch}/out").first()
     assert json.loads(r["key"]) == {"id": "1"} and json.loads(r["value"]) == {"id": "1", "title": None, "_add": True}
+
+
+def test_processing_time_is_one_value_per_batch_within_the_run(spark):
+    import datetime as dt
+    from tidemark.plans.results import enriched_answers, stamped_answers
+    d = data_dir("odd")
+    start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = stamped_answers(spark, d).collect()
+    end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamps = {r["proctime"] for r in rows}
+    assert len(stamps) == 1 and start <= next(iter(stamps)) <= end
+    want = sorted((r["id"], r["user_id"], r["type"]) for r in enriched_answers(spark, d).collect())
+    assert sorted((r["id"], r["user_id"], r["type"]) for r in rows) == want
