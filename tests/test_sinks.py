@@ -105,3 +105,14 @@ def test_processing_time_is_one_value_per_batch_within_the_run(spark):
     assert len(stamps) == 1 and start <= next(iter(stamps)) <= end
     want = sorted((r["id"], r["user_id"], r["type"]) for r in enriched_answers(spark, d).collect())
     assert sorted((r["id"], r["user_id"], r["type"]) for r in rows) == want
+
+
+def test_published_messages_parse_to_the_retraction_rows(spark):
+    from tidemark.plans.results import published_changes
+    d = data_dir("odd")
+    msgs = published_changes(spark, d).collect()
+    got = sorted((json.loads(m["key"])["id"],) + tuple(json.loads(m["value"])[c] for c in
+                 ("id", "user_id", "type", "title", "_add")) for m in msgs)
+    want = sorted((r["id"],) + tuple(r) for r in answer_detail_changes(spark, d).collect())
+    assert got == want and all(set(json.loads(m["value"])) == {"id", "user_id", "type", "title", "_add"}
+                               for m in msgs)
