@@ -270,3 +270,10 @@ def maintained_select(spark: SparkSession, table_dir: str, select_sql: str = FLA
 
 def parse_list(columns: str) -> list[str]:
     return [c.strip() for c in columns.split(",")]
+
+# The rebuilt, column-mapped, inserted and SELECT-maintained tables all hold the
+# enriched current answers.
+REBUILT_ANSWER_DETAIL_SQL = ANSWER_DETAIL_SQL
+MAPPED_ANSWER_DETAIL_SQL = ANSWER_DETAIL_SQL
+INSERTED_ANSWER_DETAIL_SQL = ANSWER_DETAIL_SQL
+MAINTAINED_SELECT_SQL = ANSWER_DETAIL_SQL
