@@ -52,8 +52,8 @@ def apply_runtime_defaults(spark: SparkSession) -> None:
     """Apply the SQL settings that can change on a running session. The time
     zone is always UTC; the others give way to values the session already has."""
     for k, v in SESSION_DEFAULTS.items():
-        if k.startswith("spark.sql.") and (k == "spark.sql.session.timeZone" or not spark.conf.get(k, "")):
-            spark.conf.set(k, v)
+        if k.startswith("spark.sql."):
+            spark.conf.set(k, v if k == "spark.sql.session.timeZone" else spark.conf.get(k, v))
 
 
 def ensure_utc(spark: SparkSession) -> None:
