@@ -18,7 +18,7 @@ def text(n: int, seed: int) -> str:
 
 
 # Null, empty and blank texts, odd white space, marks, other scripts, special tokens, repeats, a long text.
-ODD = [None, "", "   ", "\n\t \x0b", " lead", "trail ", "two  spaces\n\nand lines ", "don't 's 12,3 !!!", "Éa ßé İ Σας ΣΑΣ",
+ODD = [None, "", "   ", "\n\t \x0b", " lead", "trail ", "naïve, Straße. ÀÉÎ Ünï, ÿµª², İstanbul, Ǆ", "two  spaces\n\nand lines ", "don't 's 12,3 !!!", "Éa ßé İ Σας ΣΑΣ",
        "漢字 かな 한국어 🙂🙂 e\u0301 \u0308x", "<|endoftext|>", "a <|endoftext|> b<|startoftext|>c", "aaaa aaaaaaa haha" * 3,
        "same same " * 60, "no\u00a0break\u3000space\x00 nul", text(9000, 1)]
 

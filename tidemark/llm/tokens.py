@@ -61,6 +61,7 @@ class PreTokens:
         self.lowers = bool(own) and {s["type"] for s in normal.get("normalizers", [normal])
                                      if s} == {"NFC", "Replace", "Lowercase"}
         self.letters = {b: c for b, c in byte_letters().items() if chr(b) != c}
+        self.marks = {m: self.tokenizer.model.tokenize(m)[0].id for m in (",", ".")}
         self.space = self.letters[ord(" ")] if self.words.findall(" a") == [" a"] else ""
 
     def split(self, pieces: list[str]) -> list[list[str]]:
@@ -76,14 +77,11 @@ class PreTokens:
 
     def _words(self, text: str) -> list[str]:
         if text.isascii():
-            # Most pieces are a space and letters, often with a mark behind them.
-            word, space = (text[1:], self.space) if text[:1] == " " else (text, "")
-            if word.isalpha():
-                return [space + word]
-            if word[-1:] in (".", ",") and word[:-1].isalpha():
-                return [space + word[:-1], word[-1]]
             return [w.translate(self.letters) for w in self.words.findall(text)]
-        return [w.encode().decode("latin-1").translate(self.letters) for w in self.words.findall(text)]
+        return [self.in_letters(w) for w in self.words.findall(text)]
+
+    def in_letters(self, word: str) -> str:
+        return word.encode().decode("latin-1").translate(self.letters)
 
     def _normalized(self, pieces: list[str]) -> list[str]:
         normalizer = self.tokenizer.normalizer
@@ -110,18 +108,29 @@ class WordIds(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.keep:
             self.clear()
-        special, tokenize = self.pre.special, self.pre.tokenizer.model.tokenize
-        ids: list[int] = []
-        for word in self.pre.split([self.lead + piece])[0]:
-            ids += [special[word]] if word in special else [t.id for t in tokenize(word)]
-        found = self[piece] = pack("<%dI" % len(ids), *ids)
+        pre, tokenize = self.pre, self.pre.tokenizer.model.tokenize
+        if piece[-1:] in (",", ".") and piece[:-1].isalpha():
+            # A mark behind a word is a pre-token of its own.
+            found = self[piece[:-1]] + pack("<I", pre.marks[piece[-1]])
+        else:
+            if piece.isalpha() and max(piece) < "\u0100":
+                # Latin-1 letters need no normal form and are one pre-token.
+                word = piece.lower() if pre.lowers else piece
+                words = [(pre.space if self.lead else "") + (word if word.isascii() else pre.in_letters(word))]
+            else:
+                words = pre.split([self.lead + piece])[0]
+            ids: list[int] = []
+            for word in words:
+                ids += [pre.special[word]] if word in pre.special else [t.id for t in tokenize(word)]
+            found = pack("<%dI" % len(ids), *ids)
+        self[piece] = found
         return found
 
 
 class WordEncoder:
     """A tokenizer with a memory of the words it has encoded."""
 
-    def __init__(self, path: str, keep: int = 700_000):
+    def __init__(self, path: str, keep: int = 1_000_000):
         pre = PreTokens(path)
         self.first, self.others = WordIds(pre, "", keep // 8), WordIds(pre, " ", keep)
 
