@@ -16,7 +16,7 @@ from tidemark.operators.changelog import changelog, current_rows
 from tidemark.operators.maintain import last_change
 from tidemark.operators.tree import resolve_parents
 from tidemark.sinks.keyed_table import KeyedTable
-from tidemark.sinks.writes import insert_select, write_by_position
+from tidemark.sinks.writes import clone_schema_table, insert_select, write_by_position
 from tidemark.sources.tables import QUESTION_SCHEMA
 from tidemark.sources.topics import LOG_SCHEMA
 from tidemark.streaming.cdc_job import answer_detail_job, string_schema
@@ -103,16 +103,28 @@ def test_keyed_table_cut_independence_replay_and_empty_buckets(spark, scratch):
     assert two.read_stored().filter("NOT _live").count() == 0
 
 
+def test_odd_but_valid_envelopes(spark):
+    """Made-up messages: a part of another type spoils that part only; text behind the object spoils all."""
+    rows = [(0, 0, '{"op":"c","after":{"id":7},"source":"db1"}'), (0, 1, '{"op":"c","after":"x","source":{"ts_ms":1000}}'),
+            (0, 2, '{"op":"c","after":{"id":"1"}} rest'), (0, 3, '["op"]'), (0, 4, '{"op":"d","before":{"id":"1"},"source":{"ts_ms":2000}} ')]
+    got = {r["offset"]: r for r in decode_messages(log_df(spark, rows), ANSWER_FIELDS).collect()}
+    assert [got[i]["reason"] for i in range(5)] == [None, "missing_image", "malformed_json", "malformed_json", None]
+    assert got[0]["after"]["id"] == "7" and got[1]["after"] is None and got[1]["commit_time"].second == 1
+
+
 def test_write_by_position_checks_and_moves_values(spark, scratch):
-    target = KeyedTable(spark, f"{scratch}/t", string_schema(["id", "user_id", "type", "title"])).create()
+    target = clone_schema_table(spark, string_schema(["id", "user_id", "type", "title"]), [], f"{scratch}/t")
     rows = spark.createDataFrame([("1", "u", "text", "T")], "id string, user_id string, type string, title string")
     with pytest.raises(ValueError):
         write_by_position(rows, target, "id,user_id,type")
     with pytest.raises(ValueError):
         write_by_position(rows, target, "id,user_id,type,nope")
-    assert target.read().count() == 0
+    assert spark.read.parquet(target.path).count() == 0
     write_by_position(rows.select("title", "type", "user_id", "id"), target, "title,type,user_id,id")
-    assert [tuple(r) for r in target.read().collect()] == [("1", "u", "text", "T")]
+    # Columns listed in another order keep all rows, equal values in the first column too.
+    write_by_position(rows.unionAll(rows), target, "title,type,user_id,id")
+    got = sorted(tuple(r) for r in spark.read.parquet(target.path).collect())
+    assert got == [("1", "u", "text", "T")] + [("T", "text", "u", "1")] * 2
 
 
 def test_insert_select_needs_existing_table(spark):

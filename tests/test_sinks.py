@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_changelog_units import _questions, _write_batch
@@ -29,7 +30,7 @@ def test_job_quarantines_and_rebuild_drops_stale_rows(spark, scratch):
     _write_batch(spark, logdir, "b0", rows)
     job = answer_detail_job(spark, logdir, qpath, f"{scratch}/job")
     job.run()
-    q = spark.read.parquet(f"{scratch}/job/quarantine")
+    q = job.read_quarantine()
     assert sorted((r["offset"], r["reason"]) for r in q.collect()) == [(1, "malformed_json"), (2, "unknown_op")]
     # A stale row that the log does not produce disappears on rebuild.
     stale = spark.createDataFrame([("zz", "u", "t", "old"), ("1", "u", "t", "Pace")],
@@ -116,3 +117,59 @@ def test_published_messages_parse_to_the_retraction_rows(spark):
     want = sorted((r["id"],) + tuple(r) for r in answer_detail_changes(spark, d).collect())
     assert got == want and all(set(json.loads(m["value"])) == {"id", "user_id", "type", "title", "_add"}
                                for m in msgs)
+
+
+def test_log_folder_named_like_a_file_is_read_whole(spark, scratch):
+    rows = [(0, i, json.dumps({"op": "c", "after": {"id": str(i), "question_id": "q1"}})) for i in range(5)]
+    _questions(spark, f"{scratch}/questions", [("q1", "Pace")])
+    for name, prefix in (("answer_log.parquet", ""), ("other.parquet", "file://")):
+        log = f"{scratch}/{name}"
+        os.makedirs(log)
+        _write_batch(spark, log, "b0", rows[:3])
+        _write_batch(spark, log, "b1", rows[3:])
+        job = answer_detail_job(spark, prefix + log, f"{scratch}/questions", f"{scratch}/job-{name}")
+        assert job.run().read().count() == 5
+    with pytest.raises(FileNotFoundError):
+        answer_detail_job(spark, f"{scratch}/absent.parquet", f"{scratch}/questions", f"{scratch}/none").run()
+
+
+def test_new_job_objects_go_on_after_a_rebuild_and_after_a_new_checkpoint(spark, scratch):
+    log, questions = f"{scratch}/log", f"{scratch}/questions"
+    os.makedirs(log)
+    _questions(spark, questions, [("q1", "Pace")])
+
+    def add(i):
+        _write_batch(spark, log, f"b{i}", [(0, i, json.dumps({"op": "c", "after": {"id": str(i), "question_id": "q1"}}))])
+
+    def job(**kw):
+        return answer_detail_job(spark, log, questions, f"{scratch}/job", max_files_per_trigger=1, **kw)
+
+    for i in range(3):
+        add(i)
+    job().run()
+    job().rebuild()
+    add(3)
+    assert job().run().read().count() == 4
+    add(4)
+    # A checkpoint elsewhere numbers its batches anew.
+    assert job(checkpoint=f"{scratch}/elsewhere").run().read().count() == 5
+
+
+def test_failed_manifest_read_is_not_an_empty_table(spark, scratch, monkeypatch):
+    t = KeyedTable(spark, f"{scratch}/t", string_schema(["id", "v"])).create()
+    t.overwrite(spark.range(100).selectExpr("string(id) AS id", "'a' AS v"))
+    again = KeyedTable(spark, f"{scratch}/t", string_schema(["id", "v"]))
+    with monkeypatch.context() as m:
+        m.setattr(KeyedTable, "_manifest", lambda self: (_ for _ in ()).throw(OSError("store is away")))
+        with pytest.raises(OSError):
+            again.create(if_exists="ignore")
+    assert again.create(if_exists="ignore").read().count() == 100
+
+
+def test_null_group_survives_a_maintained_select(spark, scratch):
+    t = KeyedTable(spark, f"{scratch}/t", string_schema(["k", "n"]), key=["k"]).create()
+    job = SelectToKeyedTable(spark, "SELECT k, string(count(*)) FROM src GROUP BY k -- per key", t, "k,n")
+    job.apply({"src": spark.createDataFrame([(None,), (None,), ("a",)], "k string")}, 0)
+    assert sorted(map(tuple, t.read().collect()), key=str) == [("a", "1"), (None, "2")]
+    job.apply({"src": spark.createDataFrame([(None,), ("b",)], "k string")}, 1)
+    assert sorted(map(tuple, t.read().collect()), key=str) == [("b", "1"), (None, "1")]

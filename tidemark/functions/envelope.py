@@ -61,6 +61,25 @@ def parse_envelope(value: Column, fields: Sequence[str]) -> Column:
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
+def repaired(env: Column, value: Column, fields: Sequence[str]) -> Column:
+    """The parsed envelope; where a part has an unexpected type, only that part is NULL.
+
+    A value is one JSON object and nothing behind it. Messages that parse as
+    declared are kept as they are, so only odd ones are read a second time.
+    """
+    whole = F.rtrim(value).endswith("}")
+    loose = F.from_json(value, f"before string, after string, op string, source string, {CORRUPT} string",
+                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+
+    def image(text: Column) -> Column:
+        return F.when(text.startswith("{"), F.from_json(text, image_schema(fields)))
+
+    parts = F.struct(image(loose["before"]).alias("before"), image(loose["after"]).alias("after"), loose["op"].alias("op"),
+                     F.struct(F.get_json_object(loose["source"], "$.ts_ms").alias("ts_ms")).alias("source"),
+                     F.when(~whole, value).otherwise(loose[CORRUPT]).alias(CORRUPT))
+    return F.when(env[CORRUPT].isNull() & whole, env).otherwise(parts)
+
+
 def rejection_reason(env: Column, value: Column) -> Column:
     """Why a non-tombstone message cannot be applied, or NULL if it is valid."""
     op = env["op"]
@@ -97,7 +116,8 @@ def decode_messages(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     Narrow per-row work only (no shuffle). ``reason`` is NULL for tombstones
     and valid changes; ``is_valid`` is true only for valid changes.
     """
-    out = with_parsed(log, parse_envelope(F.col("value"), fields), "_env")
+    out = with_parsed(log, parse_envelope(F.col("value"), fields), "_parsed")
+    out = with_parsed(out, repaired(F.col("_parsed"), F.col("value"), fields), "_env")
     reason = rejection_reason(F.col("_env"), F.col("value"))
     return (out
             .withColumn("reason", reason)
@@ -107,7 +127,7 @@ def decode_messages(log: DataFrame, fields: Sequence[str]) -> DataFrame:
             .withColumn("before", F.col("_env.before"))
             .withColumn("after", F.col("_env.after"))
             .withColumn("is_valid", F.col("value").isNotNull() & F.col("reason").isNull())
-            .drop("_env"))
+            .drop("_env", "_parsed"))
 
 
 def event_images() -> Column:

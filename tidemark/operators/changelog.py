@@ -21,15 +21,6 @@ from tidemark.functions.envelope import decode_messages, event_images, is_add
 POSITION = ("_partition", "_offset", "_sub")
 
 
-def distinct_messages(log: DataFrame) -> DataFrame:
-    """One row per message ``(partition, offset)``; exact copies collapse.
-
-    A shuffle on the message id. Project the log down before calling this,
-    so that only needed columns cross the network.
-    """
-    return log.dropDuplicates(["partition", "offset"])
-
-
 def valid_changes(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Decoded valid change messages (copies not yet removed)."""
     return decode_messages(log, fields).filter(F.col("is_valid"))

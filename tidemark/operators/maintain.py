@@ -5,9 +5,8 @@ changelog are maintained with explicit patterns:
 
 * ROW   - a row-wise transform of each image, then upsert/delete by key
           (:func:`apply_changes`).
-* SUM   - signed totals (+1 add, -1 withdrawal) added to stored totals
-          (:func:`signed_totals`, :func:`merge_totals`).
-* GROUP - recompute only the groups a batch touches (:func:`touched_groups`).
+* SUM   - signed totals (+1 add, -1 withdrawal) added to stored totals.
+* GROUP - recompute only the groups a batch touches.
 * FULL  - rerun the query on the snapshot and diff it (``retract``).
 """
 
@@ -56,63 +55,23 @@ def sign(add: Column) -> Column:
     return F.when(add, F.lit(1)).otherwise(F.lit(-1))
 
 
-def signed_totals(events: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
-    """Per group, the signed count of rows and signed sums of measures.
-
-    ``_rows`` is the net row count; for each measure ``m`` there is
-    ``m_sum`` (signed sum) and ``m_n`` (signed count of non-NULL values), so a
-    group whose measure values are all NULL keeps a NULL sum.
-    """
-    s = sign(F.col("_add"))
-    aggs = [F.sum(s).alias("_rows")]
-    for name, expr in measures.items():
-        aggs.append(F.sum(F.when(expr.isNotNull(), s * expr)).alias(f"{name}_sum"))
-        aggs.append(F.sum(F.when(expr.isNotNull(), s).otherwise(0)).alias(f"{name}_n"))
-    return events.groupBy(*keys).agg(*aggs)
-
-
-def merge_totals(stored: DataFrame, delta: DataFrame, keys: Sequence[str],
-                 measures: Sequence[str]) -> DataFrame:
-    """Add a batch's signed totals to stored totals; drop groups that reach 0 rows.
-
-    Group keys may be NULL, so the merge is a null-safe full outer join.
-    """
-    cols = ["_rows"] + [f"{m}_{p}" for m in measures for p in ("sum", "n")]
-    s, d = stored.alias("s"), delta.alias("d")
-    cond = None
-    for k in keys:
-        c = F.col(f"s.{k}").eqNullSafe(F.col(f"d.{k}"))
-        cond = c if cond is None else cond & c
-    joined = s.join(d, cond, "full_outer")
-    out = joined.select(
-        *[F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k) for k in keys],
-        *[(F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).alias(c)
-          for c in cols])
-    return out.filter(F.col("_rows") > 0)
-
-
-def touched_groups(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct group keys that a batch of events touches (both images)."""
-    return events.select(*keys).distinct()
-
-
 def retract(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows withdrawn (``_add`` false) and added (``_add`` true) from ``before`` to ``after``.
 
     Both sides are keyed on ``key``, so one full outer join on the key lines
-    them up; rows are compared on all columns with NULL equal to NULL. An
+    them up; keys and rows are compared with NULL equal to NULL. An
     unchanged row gives nothing, a changed row a withdrawal and an add.
     """
     cols = before.columns
-    b = before.select(*[F.col(c).alias(f"_b_{c}") for c in cols])
-    a = after.select(*[F.col(c).alias(f"_a_{c}") for c in cols])
+    b = before.select(*[F.col(c).alias(f"_b_{c}") for c in cols], F.lit(True).alias("_before"))
+    a = after.select(*[F.col(c).alias(f"_a_{c}") for c in cols], F.lit(True).alias("_after"))
     cond = None
     for k in key:
-        c = F.col(f"_b_{k}") == F.col(f"_a_{k}")
+        c = F.col(f"_b_{k}").eqNullSafe(F.col(f"_a_{k}"))
         cond = c if cond is None else cond & c
     j = b.join(a, cond, "full_outer")
-    has_b = F.col(f"_b_{key[0]}").isNotNull()
-    has_a = F.col(f"_a_{key[0]}").isNotNull()
+    has_b = F.col("_before").isNotNull()
+    has_a = F.col("_after").isNotNull()
     same = None
     for c in cols:
         e = F.col(f"_b_{c}").eqNullSafe(F.col(f"_a_{c}"))

@@ -31,9 +31,9 @@ FORM_EVENT_COLUMNS = ("event_id", "user_id", "questionnaire_id", "schedule_id",
 
 
 def event_time(text: Column) -> Column:
-    """ISO-8601 text, or a number of epoch milliseconds, as a UTC timestamp."""
+    """ISO-8601 text with a date, or a number of epoch milliseconds, as a UTC timestamp; else NULL."""
     return (F.when(text.rlike(r"^-?[0-9]+$"), F.timestamp_millis(text.try_cast("bigint")))
-            .otherwise(F.try_to_timestamp(text)))
+            .when(text.rlike(r"^\s*[0-9]{4}-[0-9]"), F.try_to_timestamp(text)))
 
 
 def decode_form_messages(log: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ and returns the resulting table read back with Spark.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,16 +120,15 @@ def stamped_answers(spark: SparkSession, table_dir: str) -> DataFrame:
 def mapped_answer_detail(spark: SparkSession, table_dir: str,
                          columns: str = "id,user_id,type,title") -> DataFrame:
     """Write the enriched answers into a target table by a comma-separated column list."""
-    target = KeyedTable(spark, f"{new_run_dir(spark, 'mapped')}/table", string_schema(ENRICHED_COLUMNS))
-    target.create()
+    target = clone_schema_table(spark, string_schema(ENRICHED_COLUMNS), [], f"{new_run_dir(spark, 'mapped')}/table")
     write_by_position(enriched_answers(spark, table_dir), target, columns)
-    return target.read()
+    return spark.read.schema(target.schema).parquet(target.path)
 
 
-def inserted_answer_detail(spark: SparkSession, table_dir: str, name: str = "answer_detail") -> DataFrame:
-    """INSERT INTO an existing, empty answer_detail table from the enrichment query."""
+def inserted_answer_detail(spark: SparkSession, table_dir: str) -> DataFrame:
+    """INSERT INTO an existing, empty table from the enrichment query; the table is new for each run."""
+    name = f"answer_detail_{uuid.uuid4().hex}"
     location = f"{new_run_dir(spark, 'insert_select')}/{name}"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} (id STRING, user_id STRING, type STRING, title STRING) "
               f"USING parquet LOCATION '{location}'")
     insert_select(spark, name, enriched_answers(spark, table_dir))

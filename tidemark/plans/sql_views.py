@@ -40,14 +40,14 @@ def decoded_cte(prefix: str, table: str, fields) -> str:
   FROM {prefix}_raw
 ), {prefix}_p AS (
   SELECT *, j->>'$.op' AS op,
-         coalesce(json_type(j, '$.before'), 'NULL') AS tb,
-         coalesce(json_type(j, '$.after'), 'NULL') AS ta,
+         CASE json_type(j, '$.before') WHEN 'OBJECT' THEN 'OBJECT' ELSE 'NULL' END AS tb,
+         CASE json_type(j, '$.after') WHEN 'OBJECT' THEN 'OBJECT' ELSE 'NULL' END AS ta,
          make_timestamp(TRY_CAST(j->>'$.source.ts_ms' AS BIGINT) * 1000) AS commit_time
   FROM {prefix}_j
 ), {prefix}_msgs AS (
   SELECT *, CASE
       WHEN value IS NULL THEN NULL
-      WHEN j IS NULL OR tb NOT IN ('NULL', 'OBJECT') OR ta NOT IN ('NULL', 'OBJECT') THEN 'malformed_json'
+      WHEN j IS NULL THEN 'malformed_json'
       WHEN op IS NULL OR op NOT IN ('r', 'c', 'u', 'd') THEN 'unknown_op'
       WHEN (op IN ('r', 'c') AND ta = 'NULL') OR (op = 'u' AND (tb = 'NULL' OR ta = 'NULL'))
            OR (op = 'd' AND tb = 'NULL') THEN 'missing_image'

@@ -2,8 +2,8 @@
 
 Layout below a table folder ``root``::
 
-    root/data/batch=<id>/bucket=<b>/part-*.parquet   rows of bucket b as of batch id
-    root/manifest/part-*.json                        per version: which batch folder holds each bucket
+    root/data/v<n>-<run>/bucket=<b>/part-*.parquet   rows of bucket b as of version n
+    root/manifest/part-*.json                        per version: which folder holds each bucket
 
 Every stored row carries ``_pos`` (the log position of the change that wrote
 it) and ``_live`` (false for a deleted key). Keeping the positions of deleted
@@ -12,12 +12,14 @@ change only wins over the stored row when its position is greater.
 
 A commit for batch ``id``:
 
-1. skips the batch when the newest manifest already records ``id`` (a replay
-   after a crash between the write and the stream's progress record);
+1. skips the batch when the newest manifest already records ``id`` from the
+   same stream (a replay after a crash between the write and the stream's
+   progress record); a stream with a new checkpoint counts its batches anew;
 2. reduces the batch to its last change per key and finds the touched buckets
    (at most ``buckets`` numbers reach the driver);
 3. merges the touched buckets' stored rows with the changes, one shuffle by
-   key over those buckets only, and writes them under ``data/batch=<id>``;
+   key over those buckets only, and writes them to a new folder, a large
+   bucket in several files;
 4. publishes a new manifest version. Untouched buckets keep their folders;
    a bucket that loses its last live row keeps its deleted keys' positions
    and reads as zero rows with the table's schema.
@@ -30,12 +32,16 @@ Parquet.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources.files import path_kind
+
 POS_TYPE = T.StructType([
     T.StructField("_partition", T.IntegerType()),
     T.StructField("_offset", T.LongType()),
@@ -48,6 +54,8 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("folder", T.StringType()),
     T.StructField("columns", T.StringType()),
     T.StructField("version", T.LongType()),
+    T.StructField("stream", T.StringType()),
+    T.StructField("generation", T.LongType()),
 ])
 
 
@@ -56,6 +64,15 @@ def bucket_of(key_cols: Sequence[Column], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*key_cols), F.lit(buckets)).cast("int")
 
 
+class TableState(NamedTuple):
+    """The newest manifest version. ``generation`` counts how often the table was replaced."""
+    version: int = -1
+    batch_id: int = -1
+    stream: str = ""
+    generation: int = 0
+    folders: dict[int, str] = {}
+
+
 class KeyedTable:
     """A keyed, hash-bucketed table at ``root`` (see the module docstring)."""
 
@@ -75,9 +92,8 @@ class KeyedTable:
         self.key = list(key)
         self.buckets = buckets
         self.columns = [f.name for f in schema.fields]
-        # (version, last batch id, bucket -> folder) of the newest manifest
-        # version; the single writer keeps it current after each publish.
-        self._state: tuple[int, int, dict[int, str]] | None = None
+        # The single writer keeps this current after each publish.
+        self._state: TableState | None = None
 
     # -- layout --------------------------------------------------------------
     @property
@@ -89,12 +105,7 @@ class KeyedTable:
         return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/manifest")
 
     def exists(self) -> bool:
-        if self._state is not None and self._state[0] >= 0:
-            return True
-        try:
-            return self._manifest().limit(1).count() > 0
-        except Exception:
-            return False
+        return self._load_state().version >= 0
 
     def create(self, if_exists: str = "error") -> KeyedTable:
         """Create the empty table (version 0). ``if_exists``: error, ignore or replace.
@@ -102,48 +113,60 @@ class KeyedTable:
         ``replace`` starts a new table generation: older data folders are no
         longer referenced by the manifest and read as absent.
         """
+        state = self._load_state()
         if self.exists():
             if if_exists == "ignore":
                 return self
             if if_exists == "error":
                 raise FileExistsError(f"keyed table already exists at {self.root}")
-        version = self.version() + 1 if self.exists() else 0
-        self._publish(version, batch_id=-1, folders={})
+        self._publish(TableState(state.version + 1, generation=state.generation + self.exists()))
         return self
 
-    def _load_state(self) -> tuple[int, int, dict[int, str]]:
+    def _load_state(self) -> TableState:
+        """The newest version; only a missing manifest means that there is no table."""
         if self._state is None:
-            try:
-                m = self._manifest()
-                top = m.agg(F.max("version")).first()
-            except Exception:
-                top = None  # no manifest yet
-            if top is None or top[0] is None:
-                self._state = (-1, -1, {})
-            else:
-                v = int(top[0])
-                rows = m.filter(F.col("version") == v).select("batch_id", "bucket", "folder").collect()
-                batch = max(int(r.batch_id) for r in rows)  # rows of one version: buckets + 1
-                folders = {int(r.bucket): r.folder for r in rows if r.bucket is not None and r.folder}
-                self._state = (v, batch, folders)
+            if path_kind(self.spark, f"{self.root}/manifest") is None:
+                return TableState()
+            m = self._manifest()
+            top = m.agg(F.max("version")).first()[0]
+            if top is None:
+                return TableState()
+            rows = m.filter(F.col("version") == top).collect()  # rows of one version: buckets + 1
+            self._state = TableState(int(top), max(int(r.batch_id) for r in rows), rows[0].stream or "",
+                                     int(rows[0].generation or 0),
+                                     {int(r.bucket): r.folder for r in rows if r.bucket is not None and r.folder})
         return self._state
 
     def version(self) -> int:
-        return self._load_state()[0]
+        return self._load_state().version
+
+    def generation(self) -> int:
+        """How often the table was replaced; a stream that fills it needs a checkpoint per generation."""
+        return self._load_state().generation
 
     def last_batch(self) -> int:
         """The last batch id committed (-1 for a new table)."""
-        return self._load_state()[1]
+        return self._load_state().batch_id
+
+    def _stream(self) -> str:
+        """The streaming query that is writing, known by its checkpoint; empty outside of one."""
+        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+    def holds(self, batch_id: int) -> bool:
+        """Whether this stream's batch ``batch_id`` was committed already."""
+        state = self._load_state()
+        return state.stream == self._stream() and batch_id <= state.batch_id
 
     def _folders(self) -> dict[int, str]:
-        return dict(self._load_state()[2])
+        return dict(self._load_state().folders)
 
-    def _publish(self, version: int, batch_id: int, folders: dict[int, str | None]) -> None:
-        rows = [(batch_id, None, None, json.dumps(self.columns), version)]
-        rows += [(batch_id, b, f, None, version) for b, f in sorted(folders.items()) if f]
+    def _publish(self, state: TableState) -> None:
+        shared = (state.version, state.stream, state.generation)
+        rows = [(state.batch_id, None, None, json.dumps(self.columns), *shared)]
+        rows += [(state.batch_id, b, f, None, *shared) for b, f in sorted(state.folders.items())]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").json(f"{self.root}/manifest"))
-        self._state = (version, batch_id, {b: f for b, f in folders.items() if f})
+        self._state = state
 
     # -- reads ---------------------------------------------------------------
     def _read_buckets(self, buckets: Sequence[int] | None) -> DataFrame:
@@ -176,16 +199,18 @@ class KeyedTable:
         return self._read_buckets(None).filter(F.col("_live")).select(*self.columns, "bucket")
 
     # -- writes --------------------------------------------------------------
-    def commit(self, changes: DataFrame, batch_id: int, force: bool = False) -> bool:
+    def commit(self, changes: DataFrame, batch_id: int, force: bool = False, replace: bool = False) -> bool:
         """Apply one batch of changes; returns False when the batch was already applied.
 
         ``changes`` has the table columns plus ``_add`` and the position
         columns ``_partition, _offset, _sub``; several changes per key are
         allowed (the greatest position wins). With ``force`` the batch's
-        changes replace stored rows whatever their positions.
+        changes replace stored rows whatever their positions; with ``replace``
+        they become the whole table, as a new generation.
         """
-        if batch_id <= self.last_batch():
+        if self.holds(batch_id) and not replace:
             return False
+        state = self._load_state()
         if "_pos" in changes.columns:
             pos = F.col("_pos").cast(self.pos_type)
         else:
@@ -198,7 +223,7 @@ class KeyedTable:
         # Used twice (touched buckets, then the merge): compute the changes once.
         incoming = incoming.persist()
         touched = sorted(int(r[0]) for r in incoming.select("_bucket").distinct().collect())
-        stored = (self.read_stored(touched)
+        stored = (self.read_stored([] if replace else touched)
                   .withColumn("_bucket", bucket_of([F.col(k) for k in self.key], self.buckets))
                   .withColumn("_prio", F.lit(0)))
         both = stored.unionByName(incoming.withColumn("_prio", F.lit(1 if force else 0)))
@@ -215,47 +240,46 @@ class KeyedTable:
                           *[F.col("_w")[c].alias(c) for c in others],
                           F.col("_w._pos").alias("_pos"), F.col("_w._live").alias("_live"),
                           F.col("_w._bucket").alias("bucket")))
-        folder = f"batch={batch_id}"
+        folder = self._new_folder()
         if touched:
-            (merged.select(*self.columns, "_pos", "_live", "bucket")
-             .repartition("bucket")
-             .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/data/{folder}"))
+            (merged.select(*self.columns, "_pos", "_live", "bucket").hint("rebalance", "bucket")
+             .write.partitionBy("bucket").parquet(f"{self.root}/data/{folder}"))
         # Deleted keys stay as rows with _live false, so every touched bucket
         # has files in the new folder even when none of its keys is live.
-        folders: dict[int, str | None] = dict(self._folders())
-        for b in touched:
-            folders[b] = folder
-        self._publish(self.version() + 1, batch_id, folders)
+        folders = ({} if replace else self._folders()) | dict.fromkeys(touched, folder)
+        self._publish(TableState(state.version + 1, batch_id, self._stream(), state.generation + replace, folders))
         incoming.unpersist()
         return True
 
+    def _new_folder(self) -> str:
+        """A folder no other write has used, so that a failed write harms no version."""
+        return f"v{self.version() + 1}-{uuid.uuid4().hex[:8]}"
+
     def compact(self, drop_deleted: bool = True) -> None:
         """Rewrite every bucket into one folder, optionally without deleted keys.
 
         Each commit leaves the touched buckets in a new folder, and deleted
         keys stay as rows so that late, out-of-order changes can be ordered
-        against them. Compaction gathers all buckets into ``compact=<version>``
+        against them. Compaction gathers all buckets into one new folder
         and, with ``drop_deleted``, forgets deleted keys: afterwards a change
         older than a key's delete would recreate that key, so compact only
         past the point where such late changes can still arrive. The last
         batch id is kept, so replay protection is unchanged.
         """
-        version = self.version() + 1
-        folder = f"compact={version}"
+        state, folder = self._load_state(), self._new_folder()
         rows = self._read_buckets(None)
         if drop_deleted:
             rows = rows.filter(F.col("_live"))
-        (rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+        (rows.hint("rebalance", "bucket").write.partitionBy("bucket")
          .parquet(f"{self.root}/data/{folder}"))
         present = {int(r[0]) for r in
                    self.spark.read.parquet(f"{self.root}/data/{folder}").select("bucket").distinct().collect()}
-        self._publish(version, self.last_batch(), {b: folder for b in present})
+        self._publish(state._replace(version=state.version + 1, folders=dict.fromkeys(present, folder)))
 
     def overwrite(self, rows: DataFrame, batch_id: int = 0) -> None:
-        """Replace the whole table with ``rows`` (table columns, unique keys)."""
+        """Replace the whole table with ``rows`` (table columns, unique keys) in one new version."""
         changes = (rows.select(*self.columns)
                    .withColumn("_add", F.lit(True))
                    .withColumn("_partition", F.lit(-1)).withColumn("_offset", F.lit(-1).cast("long"))
                    .withColumn("_sub", F.lit(0)))
-        self.create(if_exists="replace")
-        self.commit(changes, batch_id)
+        self.commit(changes, batch_id, replace=True)

@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.sinks.keyed_table import KeyedTable
-
 
 def parse_column_list(columns: str) -> list[str]:
     """A comma-separated column list, names trimmed; empty names are an error."""
@@ -21,8 +19,8 @@ def parse_column_list(columns: str) -> list[str]:
     return names
 
 
-def write_by_position(rows: DataFrame, target: KeyedTable, columns: str, batch_id: int | None = None) -> None:
-    """Store field i of ``rows`` under listed column i of ``target`` (by position).
+def write_by_position(rows: DataFrame, target: ClonedTable, columns: str) -> None:
+    """Append field i of ``rows`` under listed column i of ``target`` (by position); every row is kept.
 
     The list is checked against the query and the target before anything is
     written: it must name as many columns as the query has fields, only
@@ -31,17 +29,15 @@ def write_by_position(rows: DataFrame, target: KeyedTable, columns: str, batch_i
     names = parse_column_list(columns)
     if len(names) != len(rows.columns):
         raise ValueError(f"column list has {len(names)} names, the query has {len(rows.columns)} fields")
-    unknown = [n for n in names if n not in target.columns]
+    types = {f.name: f.dataType for f in target.fields}
+    unknown = [n for n in names if n not in types]
     if unknown:
         raise ValueError(f"target table has no column(s) {unknown}")
     if len(set(names)) != len(names):
         raise ValueError(f"column list repeats a name: {columns!r}")
-    mapped = rows.toDF(*names)
-    mapped = mapped.select(*[F.col(c) if c in names else F.lit(None).cast("string").alias(c)
-                             for c in target.columns])
-    changes = (mapped.withColumn("_add", F.lit(True)).withColumn("_partition", F.lit(-1))
-               .withColumn("_offset", F.lit(-1).cast("long")).withColumn("_sub", F.lit(0)))
-    target.commit(changes, batch_id if batch_id is not None else target.last_batch() + 1)
+    mapped = rows.toDF(*names).select(*[(F.col(c) if c in names else F.lit(None)).cast(t).alias(c)
+                                        for c, t in types.items()])
+    mapped.write.mode("append").parquet(target.path)
 
 
 def insert_select(spark: SparkSession, table: str, rows: DataFrame) -> None:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidemark.session import ensure_utc
+from tidemark.sources.files import path_kind
 
 LOG_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -41,8 +42,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_log(spark: SparkSession, path: str,
-               max_files_per_trigger: int | None = None,
-               single_file: bool | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow a log as a stream, from its first file (or offset) on.
 
     ``path`` is a folder of log files, a single log file (read through its
@@ -50,9 +50,8 @@ def stream_log(spark: SparkSession, path: str,
     folders), or ``kafka://host:port[,host:port]/topic`` for a live topic read
     from the earliest offset (needs Spark's Kafka connector).
 
-    ``single_file`` says whether ``path`` is one file; by default a local path
-    is checked, and a remote path ending in ``.parquet`` is taken as a file
-    (pass ``False`` for a folder written by Spark under such a name).
+    The store says whether ``path`` is a file or a folder, whatever its name;
+    a missing path is an error.
     """
     ensure_utc(spark)
     if path.startswith("kafka://"):
@@ -60,20 +59,16 @@ def stream_log(spark: SparkSession, path: str,
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if single_file is None:
-        single_file = path.endswith(".parquet") and not _is_dir(path)
-    if single_file:
+    kind = path_kind(spark, path)
+    if kind is None:
+        raise FileNotFoundError(f"no log at {path}")
+    if kind == "file":
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     # Log files may land in sub-folders (one per delivery); read them all.
     return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
-def _is_dir(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in local and os.path.isdir(local)
-
-
 def stream_topic(spark: SparkSession, url: str, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A Kafka topic as a log stream with the same columns as the landed files."""
     from pyspark.sql import functions as F

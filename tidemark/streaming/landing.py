@@ -2,10 +2,10 @@
 
 Per micro-batch (``foreachBatch``): decode the plain JSON events, send
 messages that are not JSON objects with an ``event_id`` to a quarantine
-folder keyed by batch id, keep the first arrival of each event id in the
-batch, drop ids already landed (so redeliveries and a replayed batch add
-nothing), and append the rest partitioned by the UTC day of ``log_time``.
-The check against landed ids reads only the ``event_id`` column.
+folder, keep the first arrival of each event id in the batch, and append it
+partitioned by the UTC day of ``log_time``. Redeliveries in later batches and
+replayed batches add rows; reading keeps the earliest arrival of each event,
+whichever batch brought it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.plans.forms import FORM_EVENT_COLUMNS, decode_form_messages, first_arrivals
+from tidemark.sources.files import path_kind
 from tidemark.sources.topics import stream_log
 
 
@@ -29,32 +30,15 @@ class FormEventLanding:
         self.table_path = f"{self.root}/table"
         self.max_files = max_files_per_trigger
         self.checkpoint = f"{self.root}/_checkpoint"
-        self.landed_batches = 0
-
-    def _landed_ids(self) -> DataFrame | None:
-        if self.landed_batches == 0 and not self._has_table():
-            return None
-        return self.spark.read.parquet(self.table_path).select("event_id")
-
-    def _has_table(self) -> bool:
-        try:
-            self.spark.read.parquet(self.table_path).limit(1).count()
-            return True
-        except Exception:
-            return False
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         d = decode_form_messages(batch).persist()
         try:
             (d.filter(~F.col("is_event")).select("partition", "offset", "value")
              .dropDuplicates(["partition", "offset"])
-             .write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}"))
+             .write.mode("append").parquet(f"{self.root}/quarantine"))
             ev = first_arrivals(d).select(*FORM_EVENT_COLUMNS).withColumn("day", F.to_date("log_time"))
-            landed = self._landed_ids()
-            if landed is not None:
-                ev = ev.join(landed, "event_id", "left_anti")
             ev.write.mode("append").partitionBy("day").parquet(self.table_path)
-            self.landed_batches += 1
         finally:
             d.unpersist()
 
@@ -75,6 +59,7 @@ class FormEventLanding:
             T.StructField("page", T.IntegerType()), T.StructField("duration_ms", T.LongType()),
             T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
             T.StructField("log_time", T.TimestampType()), T.StructField("day", T.DateType())])
-        if not self._has_table():
+        if path_kind(self.spark, self.table_path) is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.table_path)
+        landed = self.spark.read.schema(schema).parquet(self.table_path)
+        return first_arrivals(landed.withColumn("is_event", F.lit(True))).select(*schema.fieldNames())

@@ -133,7 +133,7 @@ class SignedTotalsJob(_SnapshotJob):
         return measured.select(*self.group_keys, "_add", *self.measures)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.result.last_batch():
+        if self.result.holds(batch_id):
             self.changes(batch)
             self.commit_snapshot(batch_id)
             return
@@ -199,7 +199,7 @@ class RecomputedGroupsJob(_SnapshotJob):
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         old, new = self.changes(batch)
-        if batch_id > self.result.last_batch():
+        if not self.result.holds(batch_id):
             groups = old.select(*self.group_keys).unionByName(new.select(*self.group_keys)).distinct()
             # The snapshot after this batch, for the touched groups only.
             changed_ids = self._wins.select(F.col(self.key).alias("_cid"))

@@ -33,7 +33,7 @@ class SelectToKeyedTable:
     def result(self, views: dict[str, DataFrame]) -> DataFrame:
         for name, df in views.items():
             df.createOrReplaceTempView(name)
-        out = self.spark.sql(f"SELECT * FROM ({self.sql}) AS q")
+        out = self.spark.sql(f"SELECT * FROM ({self.sql}\n) AS q")
         if len(out.columns) != len(self.columns):
             raise ValueError(f"query has {len(out.columns)} fields, column list has {len(self.columns)}")
         return out.toDF(*self.columns)
