@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import contamination, lines, packing, simhash, tokens, toxicity
 from tidemark.llm.queries import table
-from tidemark.session import new_run_dir
+from tidemark.session import apply_runtime_defaults, new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Leave out documents that a classifier learned from all labels calls toxic."""
-    labels = table(spark, table_dir, "labels").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"), "text", "toxic")
+    apply_runtime_defaults(spark)
+    model = toxicity.fit_toxicity(docs, table(spark, table_dir, "labels"), "doc_id", "text", "toxic")
     return toxicity.score_toxicity(docs, "text", model).filter("predicted = 0").select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Leave out lines that over 30 % of a source's documents repeat; ``n_chars`` follows the text."""
+    apply_runtime_defaults(spark)
     return (lines.drop_site_lines(docs, "text", "source")
             .withColumn("n_chars", F.when(F.col("lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
             .select(docs.columns))
@@ -36,6 +37,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir:
     Documents without an id can't be told apart; they stay if no document of
     their group has one, as a single row.
     """
+    apply_runtime_defaults(spark)
     groups = simhash.near_duplicates(docs, "doc_id", "text", shingle=4, distance=4)
     kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
     return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))).drop("kept_id")
@@ -44,12 +46,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item, verbatim or edited."""
+    apply_runtime_defaults(spark)
     leaks = contamination.find_leaks(docs, "doc_id", "text", table(spark, table_dir, "benchmark"), "item_id", "text")
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Cut and pack the documents' token ids into sequences of 1024."""
+    apply_runtime_defaults(spark)
     return packing.pack_texts(docs, "doc_id", "text", tokens.tokenizer_path("byte_bpe_50k.json"), end_id=0, length=1024)
 
 

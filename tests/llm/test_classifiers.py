@@ -18,12 +18,12 @@ def test_toxicity_on_held_out_texts(spark):
         rows.append((i, " ".join(ws), toxic, "x"))
     rows += [(1000, None, 1, "x"), (1001, "", 0, "x"), (1002, "word", None, "x")]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, score string")
-    model = toxicity.fit_toxicity(table.filter("doc_id % 3 <> 1"), "text", "toxic")
+    model = toxicity.fit_toxicity(table.drop("toxic"), table.filter("doc_id % 3 <> 1"), "doc_id", "text", "toxic")
     got = toxicity.score_toxicity(table, "text", model).filter("doc_id % 3 = 1 and doc_id < 1000").collect()
     assert sum(r["predicted"] == r["toxic"] for r in got) >= 0.97 * len(got)
     odd = toxicity.score_toxicity(documents(spark, ODD, "score"), "text", model).collect()
     assert len(odd) == len(ODD) and all(0 <= r["score"] <= 1 and r["predicted"] == 0 for r in odd)
-    assert toxicity.fit_toxicity(table.filter("toxic = 0"), "text", "toxic") is None
+    assert toxicity.fit_toxicity(table, table.filter("toxic = 0"), "doc_id", "text", "toxic") is None
     assert toxicity.score_toxicity(table, "text", None).filter("score <> 0").count() == 0
 
 

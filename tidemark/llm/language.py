@@ -112,9 +112,10 @@ def fit_language(labelled: DataFrame, text: str, lang: str, per_language: int =
     rarity = np.full(BUCKETS, np.log(1 + total))
     rarity[list(seen)] = np.log((1 + total) / (1 + np.array(list(seen.values())))) + 0.1
 
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("texts"))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(1_000_000 * per_language) / F.col("texts")
-    sample = rows.join(sizes, "lang").filter(drawn).select("lang", "text")
+    # One entry per language.
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, 1_000_000 * per_language / n)])
+    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")]).select("lang", "text")
     model = LanguageModel([], rarity, np.zeros((BUCKETS, 0)))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,8 +36,7 @@ def toxicity_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the labels of two folds in three."""
     documents = table(spark, table_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
-    labels = table(spark, table_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(documents.filter(~held_out).join(labels, "doc_id"), "text", "toxic")
+    model = toxicity.fit_toxicity(documents, table(spark, table_dir, "labels").filter(~held_out), "doc_id", "text", "toxic")
     return (toxicity.score_toxicity(documents, "text", model)
             .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
 

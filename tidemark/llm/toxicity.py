@@ -75,21 +75,24 @@ def train(held: list[np.ndarray], toxic: np.ndarray, prior: float, size: int, st
     return w[:size], float(w[size])
 
 
-def fit_toxicity(labelled: DataFrame, text: str, toxic: str, most_texts: int = 20_000, most_grams: int = 4096) -> ToxicityModel | None:
-    """Learn from rows whose ``toxic`` is 1; the same rows, labels unseen, are the unlabelled text.
-
-    The class prior is the share of ones. At most about ``most_texts`` of the
-    labelled rows are used, drawn by a hash of the text, each text once. The
-    grams kept are those in clearly more toxic than other texts, ``most_grams``
-    at most. Null texts and labels are left out. Without toxic examples there is
-    nothing to learn: the result is None.
+def fit_toxicity(texts: DataFrame, labels: DataFrame, doc_id: str, text: str, toxic: str, most_texts: int = 20_000,
+                 most_grams: int = 4096) -> ToxicityModel | None:
+    """Learn from texts whose ``toxic`` label is 1; all labelled texts, labels unseen, are the unlabelled text.
+
+    ``labels`` has ``doc_id`` and ``toxic``. The class prior is the share of
+    ones. At most about ``most_texts`` labelled texts are used, drawn by a hash
+    of their id before anything is joined, each text once. The grams kept are
+    those in clearly more toxic than other texts, ``most_grams`` at most. Null
+    texts, ids and labels are left out. Without toxic examples there is nothing
+    to learn: the result is None.
     """
-    rows = labelled.select(F.col(text).alias("text"), (F.col(toxic) == 1).alias("toxic")).dropna()
-    count, ones = rows.agg(F.count("*"), F.sum(F.col("toxic").cast("long"))).first()
+    labels = labels.select(F.col(doc_id).alias("id"), (F.col(toxic) == 1).alias("toxic")).dropna()
+    count, ones = labels.agg(F.count("*"), F.sum(F.col("toxic").cast("long"))).first()
     if not ones or ones == count:
         return None
-    share = min(1.0, most_texts / count)
-    sample = (rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(min(1.0, most_texts / count) * 1_000_000)
+    rows = texts.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).dropna()
+    sample = (rows.filter(drawn).join(labels.filter(drawn), "id")
               .groupBy(F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
               .repartition(16, "key").select("text", "toxic").persist())
 
