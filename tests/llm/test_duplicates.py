@@ -108,7 +108,7 @@ def test_repeated_windows_equal_brute_force(spark, most):
     for i in range(12):  # a passage in many texts, at changing places
         texts.append(" ".join(words(20 + i, 50 + i) + shared + words(30, 80 + i)))
     texts += [" ".join(words(90, 7)), " ".join(words(90, 7)), " ".join(words(34, 9)), " ".join(words(34, 9))]
-    got = sorted(repeats.drop_repeats(documents(spark, texts), "doc_id", "text", 35, most)
+    got = sorted(repeats.drop_repeats(documents(spark, texts), "text", 35, most)
                  .select("doc_id", "n_words", "n_removed", "text").collect())
     split = [(t or "").encode().split() for t in texts]
     held = Counter(tuple(ws[i:i + 35]) for ws in split for i in range(len(ws) - 34))
@@ -117,14 +117,15 @@ def test_repeated_windows_equal_brute_force(spark, most):
         want = b" ".join(w for k, w in enumerate(ws) if k not in gone)
         assert (n, removed) == (len(ws), len(gone))
         assert hashlib.sha256(kept.encode()).digest() == hashlib.sha256(want).digest()
-    assert repeats.drop_repeats(documents(spark, []), "doc_id", "text").count() == 0
+    assert repeats.drop_repeats(documents(spark, []), "text").count() == 0
 
 
-def test_site_lines(spark):
+@pytest.mark.parametrize("most_broadcast", [0, 1000])
+def test_site_lines(spark, most_broadcast):
     rows = [(i, "a.example", f"menu\n{text(9, i)}\n\n menu \nfoot {i % 2}") for i in range(8)]
     rows += [(20 + i, "small.example", "menu\nown") for i in range(3)] + [(30, None, "menu"), (31, "a.example", None), (32, "a.example", "")]
     table = spark.createDataFrame([(*r, 5) for r in rows], "page_id long, host string, text string, site_lines int")
-    got = {r["page_id"]: r for r in lines.drop_site_lines(table, "text", "host", ratio=0.5).collect()}
+    got = {r["page_id"]: r for r in lines.drop_site_lines(table, "text", "host", 0.5, most_broadcast=most_broadcast).collect()}
     assert got[3]["text"] == f"{text(9, 3)}\n\nfoot 1" and got[3]["lines_dropped"] == 2 and got[3]["lines"] == 5
     assert got[20]["text"] == "menu\nown" and got[30]["text"] == "menu" and got[31]["text"] is None and got[32]["text"] == ""
     assert len(got) == len(rows) and lines.drop_site_lines(table.limit(0), "text", "host").count() == 0

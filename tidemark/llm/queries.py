@@ -86,5 +86,5 @@ def document_token_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document less the words in passages of 35 words that occur elsewhere."""
     documents = table(spark, table_dir, "documents").select("doc_id", "text")
-    return (repeats.drop_repeats(documents, "doc_id", "text", window=35)
+    return (repeats.drop_repeats(documents, "text", window=35)
             .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))

@@ -22,7 +22,7 @@ from tidemark.llm.columns import free_name
 from tidemark.llm.components import by_group
 
 # Words of a minimiser: long enough to be rare, short against a window.
-SEED_WORDS = 8
+SEED_WORDS = 6
 
 
 def shared_runs(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -43,7 +43,7 @@ def shared_runs(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray
     return least[start], start, np.diff(np.r_[start, len(view)]), np.add.reduceat(moved, start)
 
 
-def drop_repeats(texts: DataFrame, doc_id: str, text: str, window: int = 35, most: int = 4096) -> DataFrame:
+def drop_repeats(texts: DataFrame, text: str, window: int = 35, most: int = 4096) -> DataFrame:
     """Remove each word that lies in a window found more than once.
 
     Words are runs without ASCII white space, compared as they are. A window of
@@ -53,10 +53,11 @@ def drop_repeats(texts: DataFrame, doc_id: str, text: str, window: int = 35, mos
     has no words and becomes empty. Repeated rows repeat each other's windows,
     so both lose them; texts shorter than a window never change.
 
-    Buckets of over ``most`` runs are dealt over tasks, which then compare
-    digests of the windows each holds once.
+    Texts are known by a 128-bit hash. Of equal texts, which lose all their
+    windows, one travels to the buckets. Buckets of over ``most`` runs are dealt
+    over tasks, which then compare digests of the windows each holds once.
     """
-    row = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
+    row = F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
     plain = texts.select(row.alias("row"), F.col(text).alias("text")).filter(F.length("text") >= 2 * window - 1)
     row_type = plain.schema["row"].dataType.simpleString()
 
@@ -71,19 +72,25 @@ def drop_repeats(texts: DataFrame, doc_id: str, text: str, window: int = 35, mos
     held = plain.mapInArrow(runs, f"row {row_type}, minimiser long, first long, windows long, places long")
     shared = held.groupBy("minimiser").agg(F.sum("places").alias("held")).filter("held > 1")
     wanted = (held.join(shared, "minimiser").groupBy("row")
-              .agg(F.collect_list(F.struct("minimiser", "first", "windows", "held")).alias("runs")))
+              .agg(F.collect_set(F.struct("minimiser", "first", "windows", "held")).alias("runs")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple] = set()
         for batch in batches:
             for i in range(0, len(batch), 200):
                 some, rows, out = batch.slice(i, 200), [], []
-                for j, (t, wants) in enumerate(zip(some.column(1).to_pylist(), some.column(2).to_pylist())):
+                for j, (key, t, wants) in enumerate(zip(*(c.to_pylist() for c in some.columns))):
+                    if (key["a"], key["b"]) in seen:
+                        continue
+                    seen.add((key["a"], key["b"]))
                     words = t.encode().split()
                     for r in wants:
                         rows.append(j)
                         packed = b" ".join(words[r["first"]:r["first"] + r["windows"] + window - 1])
                         parts = -(-r["held"] // most)
-                        out.append((r["minimiser"], zlib.crc32(b"%d" % (j + i)) % parts, parts, r["first"], packed))
+                        out.append((r["minimiser"], key["b"] % parts, parts, r["first"], packed))
+                if not out:
+                    continue
                 columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays([some.column(0).take(pa.array(rows)), *columns],
                                                  ["row", "minimiser", "part", "parts", "first", "packed"])
@@ -126,8 +133,10 @@ def drop_repeats(texts: DataFrame, doc_id: str, text: str, window: int = 35, mos
     found = by_group(packed, ["minimiser", "part"], repeated, f"row {row_type}, begin long, end long, digest binary").checkpoint()
     once = found.filter("digest is not null")
     elsewhere = once.groupBy("digest").agg(F.count("*").alias("parts")).filter("parts > 1")
+    copied = plain.groupBy("row").agg(F.count("*").alias("copies")).filter("copies > 1")
     spans = (found.filter("digest is null").select("row", "begin", "end")
              .unionAll(once.join(elsewhere, "digest").select("row", "begin", "end"))
+             .unionAll(copied.select("row", F.lit(0).cast("long").alias("begin"), F.lit(None).cast("long").alias("end")))
              .groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
 
     def cut(column: pa.Array, spans: pa.Array) -> pa.Array:
@@ -136,8 +145,9 @@ def drop_repeats(texts: DataFrame, doc_id: str, text: str, window: int = 35, mos
             words = (t.as_py() or "").encode().split()
             gone = np.zeros(len(words) + 1, dtype=np.int64)
             for s in own.as_py() or ():
-                gone[s["begin"]] += 1
-                gone[s["end"]] -= 1
+                if len(words) >= window:
+                    gone[s["begin"]] += 1
+                    gone[len(words) if s["end"] is None else s["end"]] -= 1
             stays = np.cumsum(gone[:-1]) == 0
             kept.append(b" ".join([words[i] for i in np.flatnonzero(stays)] if own.is_valid else words).decode())
             total.append(len(words))
