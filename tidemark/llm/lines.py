@@ -28,7 +28,8 @@ def page_host(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def drop_site_lines(pages: DataFrame, text: str, site: str, ratio: float = 0.3, min_pages: int = 5) -> DataFrame:
+def drop_site_lines(pages: DataFrame, text: str, site: str, ratio: float = 0.3, min_pages: int = 5,
+                    most_broadcast: int = 1_000_000) -> DataFrame:
     """Drop from each page the lines that over ``ratio`` of its site's pages hold.
 
     ``text`` is replaced by the lines kept; ``lines`` and ``lines_dropped`` are
@@ -40,7 +41,9 @@ def drop_site_lines(pages: DataFrame, text: str, site: str, ratio: float = 0.3,
     too, each as a page of its own.
 
     A site has at most (mean lines per page / ``ratio``) such lines, so they
-    travel to its pages as one short array.
+    travel to its pages as one short array. Up to ``most_broadcast`` lines of all
+    sites together are broadcast; more are joined, each site's pages in 16 parts,
+    so that a very large site does not meet in one task.
     """
     def keys(lines: Column) -> Column:
         return F.transform(lines, lambda line: F.xxhash64(F.trim(line)))
@@ -53,8 +56,15 @@ def drop_site_lines(pages: DataFrame, text: str, site: str, ratio: float = 0.3,
     held = own.select("site", F.explode("line_keys").alias("line_key")).groupBy("site", "line_key").agg(F.count("*").alias("pages"))
     common = (held.filter(F.col("pages") >= min_pages * ratio).join(totals, "site")
               .filter(F.col("pages") > F.col("pages_of_site") * ratio)
-              .groupBy(F.col("site").alias(site_key)).agg(F.collect_list("line_key").alias(site_lines)))
-    joined = pages.join(common, F.col(site) == F.col(site_key), "left")
+              .groupBy(F.col("site").alias(site_key)).agg(F.collect_list("line_key").alias(site_lines))
+              .checkpoint())
+    if (common.agg(F.sum(F.size(site_lines))).first()[0] or 0) <= most_broadcast:
+        joined = pages.join(F.broadcast(common), F.col(site) == F.col(site_key), "left")
+    else:
+        part = free_name(pages, "site_part")
+        common = common.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(15))))
+        of_page = F.pmod(F.xxhash64(text), F.lit(16))
+        joined = pages.join(common, (F.col(site) == F.col(site_key)) & (of_page == F.col(part)), "left").drop(part)
     kept = F.filter(split, lambda line: (F.trim(line) == "") | ~F.array_contains(site_lines, F.xxhash64(F.trim(line))))
     kept = F.when(F.col(site_lines).isNull(), split).otherwise(kept)
     count = F.coalesce(F.size(split), F.lit(0))
