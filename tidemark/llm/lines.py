@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.columns import free_name
 
-# Elements whose content is never text, comments included.
-HIDDEN = r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->"
-# Elements that begin or end a line.
-LINE_BREAKS = (r"(?i)</?(address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav"
-               r"|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>")
+# What parts lines: elements whose content is never text, comments, and elements that begin or end a line.
+LINE_BREAKS = (r"(?is)<(?:(script|style|noscript|template)\b.*?</\1\s*>|!--.*?-->"
+               r"|/?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav"
+               r"|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*+>)")
 
 
 def page_text(html: Column) -> Column:
     """The visible text of a page, one line per block element."""
-    text = F.regexp_replace(html, HIDDEN, "\n")
-    text = F.regexp_replace(F.regexp_replace(text, LINE_BREAKS, "\n"), r"<[^>]*>", "")
+    text = F.regexp_replace(F.regexp_replace(html, LINE_BREAKS, "\n"), r"<[^>]*+>", "")
     for entity, letter in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")):
         text = F.replace(text, F.lit(entity), F.lit(letter))
-    return F.btrim(F.regexp_replace(text, r"\s*\n\s*", "\n"), F.lit(" \n"))
+    return F.btrim(F.regexp_replace(text, r"\n\s++", "\n"), F.lit(" \n"))
 
 
 def page_host(url: Column) -> Column:
