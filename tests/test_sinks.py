@@ -16,7 +16,7 @@ from tidemark.plans.results import answer_detail_changes
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.publish import publish
 from tidemark.streaming.cdc_job import answer_detail_job, string_schema
-from tidemark.streaming.select_job import SelectToKeyedTable
+from tidemark.streaming.select_job import SelectJob, SelectToKeyedTable
 from tests.conftest import data_dir
 
 
@@ -173,3 +173,26 @@ def test_null_group_survives_a_maintained_select(spark, scratch):
     assert sorted(map(tuple, t.read().collect()), key=str) == [("a", "1"), (None, "2")]
     job.apply({"src": spark.createDataFrame([(None,), ("b",)], "k string")}, 1)
     assert sorted(map(tuple, t.read().collect()), key=str) == [("b", "1"), (None, "1")]
+
+
+def test_select_follows_the_log_batch_by_batch(spark, scratch):
+    """Creates, an update that moves a group, and deletes; each run is a new job that knows its folders only."""
+    log, sql = f"{scratch}/log", "SELECT type, string(count(*)) FROM answers GROUP BY type"
+    os.makedirs(log)
+    KeyedTable(spark, f"{scratch}/t", string_schema(["type", "n"]), key=("type",)).create()
+
+    def after(name, rows):
+        _write_batch(spark, log, name, [(0, at, json.dumps(change)) for at, change in rows])
+        target = KeyedTable(spark, f"{scratch}/t", string_schema(["type", "n"]), key=("type",))
+        job = SelectJob(spark, log, f"{scratch}/job", ["id", "type"],
+                        SelectToKeyedTable(spark, sql, target, "type,n"), view="answers")
+        return {tuple(r) for r in job.run().read().collect()}
+
+    a = {"id": "1", "type": "text"}
+    b = {"id": "2", "type": "text"}
+    c = {"id": "3", "type": None}
+    assert after("b0", [(0, {"op": "c", "after": a}), (1, {"op": "c", "after": b}),
+                        (2, {"op": "c", "after": c})]) == {("text", "2"), (None, "1")}
+    assert after("b1", [(3, {"op": "u", "before": b, "after": {"id": "2", "type": "single"}})]) == {
+        ("text", "1"), ("single", "1"), (None, "1")}
+    assert after("b2", [(4, {"op": "d", "before": a}), (5, {"op": "d", "before": c})]) == {("single", "1")}

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 
 from tidemark.operators.windows import count_in_lookback, interval_pairs, running_count, sessionize
+from tidemark.sources.topics import LOG_SCHEMA
+from tidemark.streaming.windows import late_events, watermarked_event_counts
 
 BASE = dt.datetime(2026, 3, 1, 22, 0)
 
@@ -73,3 +76,18 @@ def test_stream_interval_join_matches_reference(spark, scratch):
     d = data_dir("sf0.01")
     got = starts_to_answers_stream(spark, f"{d}/form_events.parquet", f"{d}/answer_log.parquet", scratch)
     assert diff(spark_rows(got), duck_rows(duck(d), STARTS_TO_ANSWERS_SQL)) == ""
+
+
+def test_each_late_event_is_counted(spark, scratch):
+    """Three late events of one hour and kind count as three, in a job resumed after the first delivery."""
+    def deliver(events):
+        rows = [("forms", 0, i, dt.datetime(2026, 3, 2), None,
+                 json.dumps({"event_id": i, "event": "open", "event_time": f"2026-03-01T{hour:02}:10:00Z"}))
+                for i, hour in events]
+        spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(f"{scratch}/log")
+        return watermarked_event_counts(spark, f"{scratch}/log", f"{scratch}/out")
+
+    deliver([(1, 12), (2, 12), (2, 12)])
+    counts = deliver([(3, 5), (4, 5), (5, 5), (6, 12)])
+    assert [(r.window_start.hour, r.events) for r in counts.collect()] == [(12, 3)]
+    assert late_events(spark, f"{scratch}/log", counts) == 3

@@ -257,16 +257,18 @@ def maintained_select(spark: SparkSession, table_dir: str, select_sql: str = FLA
                       columns: str = "id,user_id,type,title") -> DataFrame:
     """Keep the result of a caller's SELECT current in an existing keyed table.
 
-    The SELECT runs over snapshot views (``answers``: current answers,
-    ``questions``); the result is diffed against the stored table and only
-    the withdrawn and added rows are committed.
+    The answer log is streamed. After each batch the SELECT runs over snapshot
+    views (``answers``: the answers as of the batch, ``questions``); the result
+    is compared with the stored table and only the withdrawn and added rows
+    are committed.
     """
-    from tidemark.streaming.select_job import SelectToKeyedTable
-    target = KeyedTable(spark, f"{new_run_dir(spark, 'select')}/table", string_schema(parse_list(columns)))
-    target.create()
-    views = {"answers": current_answers(spark, table_dir), "questions": questions(spark, table_dir)}
-    SelectToKeyedTable(spark, select_sql, target, columns).apply(views, batch_id=0)
-    return target.read()
+    from tidemark.streaming.select_job import SelectJob, SelectToKeyedTable
+    run_dir = new_run_dir(spark, "select")
+    target = KeyedTable(spark, f"{run_dir}/table", string_schema(parse_list(columns))).create()
+    job = SelectJob(spark, table_path(table_dir, "answer_log"), f"{run_dir}/job", ANSWER_FIELDS,
+                    SelectToKeyedTable(spark, select_sql, target, columns), view="answers",
+                    others=lambda: {"questions": questions(spark, table_dir)})
+    return job.run().read()
 
 
 def parse_list(columns: str) -> list[str]:

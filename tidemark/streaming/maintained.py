@@ -44,12 +44,19 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
     return cond
 
 
-class _SnapshotJob:
-    """Shared part: stream, decode, and the winning changes against the snapshot."""
+class SnapshotJob:
+    """Shared part: stream, decode, and the winning changes against the snapshot.
+
+    A job built on it sets ``result``, a keyed table, and has ``process_batch``.
+    """
 
     def __init__(self, spark: SparkSession, log_path: str, root: str, fields: Sequence[str],
-                 key: str = "id", buckets: int = 16, max_files_per_trigger: int | None = None):
+                 key: str = "id", buckets: int = 16, max_files_per_trigger: int | None = None,
+                 trigger: dict | None = None):
+        """``trigger`` is the stream's trigger, such as ``{"processingTime": "10 seconds"}`` for a
+        job that keeps running; by default it stops once the log is read."""
         self.spark = spark
+        self.trigger = trigger or {"availableNow": True}
         self.log_path = log_path
         self.root = root.rstrip("/")
         self.fields = list(fields)
@@ -93,12 +100,12 @@ class _SnapshotJob:
         q = (stream_log(self.spark, self.log_path, self.max_files).writeStream
              .foreachBatch(self.process_batch)
              .option("checkpointLocation", self.checkpoint)
-             .trigger(availableNow=True).start())
+             .trigger(**self.trigger).start())
         q.awaitTermination()
         return self.result
 
 
-class SignedTotalsJob(_SnapshotJob):
+class SignedTotalsJob(SnapshotJob):
     """Row counts and sums of measures per group, kept by signed deltas.
 
     The result stores ``_rows`` and, per measure ``m``, ``m_sum`` and ``m_n``
@@ -178,7 +185,7 @@ class SignedTotalsJob(_SnapshotJob):
         return t.select(*out)
 
 
-class RecomputedGroupsJob(_SnapshotJob):
+class RecomputedGroupsJob(SnapshotJob):
     """Any aggregate per group, recomputed for the groups a batch touches.
 
     ``aggregate`` maps snapshot rows (already restricted to touched groups)

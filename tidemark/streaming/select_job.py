@@ -6,16 +6,21 @@ changed are committed: a withdrawal deletes its key, an add upserts it.
 The text is wrapped as ``SELECT * FROM (<text>)``, so a common table
 expression is accepted and anything that is not a query is rejected by the
 parser. The result key must be unique.
+
+:class:`SelectJob` does so while following a change log.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.maintain import retract
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.writes import parse_column_list
+from tidemark.streaming.maintained import SnapshotJob
 
 
 class SelectToKeyedTable:
@@ -52,3 +57,27 @@ class SelectToKeyedTable:
                              "_add", F.lit(batch_id).alias("_partition"),
                              F.lit(0).cast("long").alias("_offset"), "_sub")
         return self.target.commit(full, batch_id, force=True)
+
+
+class SelectJob(SnapshotJob):
+    """Follows a change log and keeps a SELECT over its table current after every batch.
+
+    The query sees the followed table, as of the batch, under the name
+    ``view``, and the tables that ``others`` returns, read anew for each batch.
+    The snapshot is committed before the result: a batch replayed after a
+    crash between the two leaves the snapshot alone and compares again.
+    """
+
+    def __init__(self, spark: SparkSession, log_path: str, root: str, fields: Sequence[str],
+                 select: SelectToKeyedTable, view: str,
+                 others: Callable[[], dict[str, DataFrame]] = dict, **kw):
+        super().__init__(spark, log_path, root, fields, **kw)
+        self.select = select
+        self.view = view
+        self.others = others
+        self.result = select.target
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.changes(batch)
+        self.commit_snapshot(batch_id)
+        self.select.apply({self.view: self.snapshot.read(), **self.others()}, batch_id)
