@@ -151,28 +151,31 @@ class SignedTotalsJob(SnapshotJob):
         for m in self.measures:
             aggs.append(F.sum(F.when(F.col(m).isNotNull(), s * F.col(m))).alias(f"_d_{m}_sum"))
             aggs.append(F.sum(F.when(F.col(m).isNotNull(), s).otherwise(0)).cast("long").alias(f"_d_{m}_n"))
-        delta = ev.groupBy(*self.group_keys).agg(*aggs)
-        stored = self.result.read()
-        j = stored.join(delta, _null_safe_on(stored, delta, self.group_keys), "full_outer")
+        # Keys in the types they are stored with: a bucket number depends on the type.
+        types = {f.name: f.dataType for f in self.result.schema.fields}
+        delta = (ev.groupBy(*[F.col(k).cast(types[k]).alias(k) for k in self.group_keys]).agg(*aggs)
+                 .withColumn("_bucket", bucket_of([F.col(k) for k in self.group_keys], self.result.buckets)).persist())
+        touched = sorted(int(r[0]) for r in delta.select("_bucket").distinct().collect())
+        stored = self.result.read_stored(touched).filter("_live").select(*self.result.columns)
+        j = delta.join(stored, _null_safe_on(delta, stored, self.group_keys), "left")
 
         def plus(a: str, b: str, zero) -> Column:
             return F.coalesce(stored[a], F.lit(zero)) + F.coalesce(delta[b], F.lit(zero))
 
         merged = j.select(
-            *[F.coalesce(stored[k], delta[k]).alias(k) for k in self.group_keys],
+            *[delta[k] for k in self.group_keys],
             plus("_rows", "_d_rows", 0).alias("_rows"),
             *[c for m in self.measures for c in (
                 plus(f"{m}_sum", f"_d_{m}_sum", 0.0).alias(f"{m}_sum"),
-                plus(f"{m}_n", f"_d_{m}_n", 0).alias(f"{m}_n"))],
-            delta["_d_rows"].isNotNull().alias("_touched"))
+                plus(f"{m}_n", f"_d_{m}_n", 0).alias(f"{m}_n"))])
         live = F.col("_rows") > 0
         if self.keep_empty is not None:
             live = live | self.keep_empty()
-        changes = (merged.filter("_touched").drop("_touched")
-                   .withColumn("_add", live)
+        changes = (merged.withColumn("_add", live)
                    .withColumn("_partition", F.lit(batch_id).cast("int"))
                    .withColumn("_offset", F.lit(0).cast("long")).withColumn("_sub", F.lit(0)))
         self.result.commit(changes, batch_id, force=True)
+        delta.unpersist()
         self.commit_snapshot(batch_id)
 
     def read(self) -> DataFrame:
