@@ -102,6 +102,21 @@ def test_vector_links_equal_brute_force(spark):
     assert vectors.near_duplicates(table.limit(0), "vec_id", "embedding").count() == 0
 
 
+def test_vector_links_in_a_dense_topic(spark):
+    r = np.random.default_rng(3)
+    topic, rows = r.standard_normal(64), r.standard_normal((6000, 64))
+    rows[:3000] = 2 * topic + rows[:3000]  # cosine 0.8 within the topic
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    aside = r.standard_normal((300, 64))
+    aside -= (aside * rows[:300]).sum(axis=1, keepdims=True) * rows[:300]
+    rows[300:600] = 0.91 * rows[:300] + np.sqrt(1 - 0.91 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    near = rows @ rows.T >= 0.9
+    np.fill_diagonal(near, False)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = sorted(vectors.near_duplicates(table, "vec_id", "embedding", window=24).collect())
+    assert near.sum() >= 600 and sum(r["n_links"] for r in got) >= 0.99 * near.sum()
+
+
 @pytest.mark.parametrize("most", [2, 4096])
 def test_repeated_windows_equal_brute_force(spark, most):
     shared, texts = words(50, 11), list(ODD)

@@ -1,9 +1,8 @@
 """Near-duplicate vectors by sorted random projections.
 
 Vectors that point the same way fall on the same side of most random planes.
-Each pass writes down a vector's sides as a 64-bit number, sorts all vectors by
-it and compares each with its next neighbours; pairs missed in one order are
-found in another.
+Each pass sorts all vectors by their sides of a few planes and compares those
+that agree on all of them; pairs parted in one pass meet in another.
 """
 
 from __future__ import annotations
@@ -20,25 +19,34 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import by_group, connected, merge_labels, split_large
 
 
-def passes_needed(rows: int, window: int, cosine: float, recall: float) -> int:
-    """Passes after which a pair at ``cosine`` has met with probability ``recall``.
+def plan_passes(sample: list[np.ndarray], rows: int, window: int, cosine: float, recall: float) -> tuple[int, int]:
+    """``(planes, passes)``: planes in a pass, and passes after which a pair at ``cosine`` has met with probability ``recall``.
 
-    Neighbours share about log2(rows / window) leading sides, each with
-    probability 1 - angle / pi.
+    A pair agrees on a plane with probability 1 - angle / pi, whatever lies
+    around it. More planes leave fewer vectors to compare in a pass but need more
+    passes; ``sample``, directions of each length, tells how many vectors agree.
     """
-    together = (1 - math.acos(cosine) / math.pi) ** max(0.0, math.log2(max(rows, 1) / window))
-    return max(4, math.ceil(math.log(1 - recall) / math.log(1 - min(together, 0.9))))
+    planes = np.arange(48)
+    met = (1 - math.acos(cosine) / math.pi) ** planes
+    passes = np.ceil(np.log(1 - recall) / np.log(1 - np.clip(met, 1e-12, recall)))
+    agree = np.concatenate([np.zeros(0), *[1 - np.arccos(np.clip(x @ x.T, -1, 1))[np.triu_indices(len(x), 1)] / np.pi for x in sample]])
+    drawn = sum(map(len, sample))
+    others = np.array([rows * (agree ** k).sum() / max(1, drawn * (drawn - 1) / 2) for k in planes])
+    best = int(np.argmin(passes * (1 + others / window)))
+    return best, int(passes[best])
 
 
 def near_duplicates(vectors: DataFrame, vec_id: str, embedding: str, cosine: float = 0.9,
-                    window: int = 128, recall: float = 0.995) -> DataFrame:
+                    window: int = 1024, recall: float = 0.995) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors``.
 
     Rows link if their cosine, in double precision, is ``cosine`` or more.
     ``n_links`` counts the other rows linked directly, ``component_id`` is the
     smallest id reachable and ``kept`` marks the row that bears it. Equal
-    vectors are compared once. Sorted passes find the components; within each,
-    every link is then counted exactly, in blocks. Vectors that are null, empty,
+    vectors are compared once. Sorted passes find the components, each link with
+    probability ``recall`` or more also where vectors lie dense; within each,
+    every link is then counted exactly, in blocks. ``window`` comparisons count
+    as much work as one more pass of a vector. Vectors that are null, empty,
     zero or hold null or non-finite numbers link with nothing, nor do vectors of
     different length. Rows repeated under one id link like any others.
     """
@@ -47,9 +55,14 @@ def near_duplicates(vectors: DataFrame, vec_id: str, embedding: str, cosine: flo
         & F.exists("vector", lambda x: x != 0)
     distinct = (rows.filter(F.coalesce(usable, F.lit(False))).groupBy("vector")
                 .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-                .filter(F.col("first_id").isNotNull()).checkpoint())
+                .filter(F.col("first_id").isNotNull())
+                .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     count = distinct.count()
-    links = neighbour_links(distinct, passes_needed(count, window, cosine, recall), window, cosine)
+    drawn = distinct.filter(F.pmod(F.xxhash64("row"), F.lit(max(count, 1))) < 1000).select("vector").toArrow()["vector"]
+    size = pc.list_value_length(drawn)
+    sample = [directions(drawn.filter(pc.equal(size, n))) for n in size.unique()]
+    planes, passes = plan_passes(sample, count, window, cosine, recall)
+    links = neighbour_links(distinct, planes, passes, cosine)
     parts = connected(links, "a", "b").withColumnRenamed("node", "first_id")
     # The smallest member bears a component's name but hangs on nothing itself.
     parts = parts.unionAll(parts.select(F.col("component").alias("first_id"), "component").distinct())
@@ -72,73 +85,45 @@ def directions(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def neighbour_links(distinct: DataFrame, passes: int, window: int, cosine: float) -> DataFrame:
-    """Links ``(a, b)`` found among sorted neighbours, over all passes."""
+def neighbour_links(distinct: DataFrame, planes: int, passes: int, cosine: float, most: int = 2048) -> DataFrame:
+    """Links ``(a, b)`` that connect all vectors within ``cosine`` that share their sides of all planes of a pass."""
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
+        normals: dict[int, np.ndarray] = {}
         for batch in batches:
             size = pc.list_value_length(batch.column(1)).to_numpy()
             for n in np.unique(size):
-                at = np.flatnonzero(size == n)
-                if n not in planes:
-                    planes[n] = np.random.default_rng(11).standard_normal((n, passes * 64))
-                some = batch.take(pa.array(at))
-                bits = np.packbits(directions(some.column(1)) @ planes[n] > 0, axis=1)
-                keys = bits.reshape(len(at), passes, 8).view(">u8")[:, :, 0] ^ np.uint64(1 << 63)
-                for p in range(passes):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(at), p, dtype=np.int32)), pa.array(np.full(len(at), n, dtype=np.int32)),
-                         pa.array(keys[:, p].astype(np.uint64).view(np.int64)), *some.columns],
-                        ["pass", "size", "key", "first_id", "vector"])
-
-    def compare(table: pa.Table) -> pa.Table:
-        """Links between rows at most ``window`` apart, as one link per row that has any."""
-        ids, turn, size = (table[c].to_numpy() for c in ("first_id", "pass", "size"))
+                some = batch.take(pa.array(np.flatnonzero(size == n)))
+                if n not in normals:
+                    normals[n] = np.random.default_rng(11).standard_normal((n, passes * planes))
+                above = (directions(some.column(1)) @ normals[n] > 0).reshape(len(some), passes, planes)
+                keys = above @ (1 << np.arange(planes, dtype=np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0), pa.array(np.full(len(some), n, dtype=np.int32)),
+                     pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * passes, keys.ravel())], ["row", "size", "keys"])
+
+    def compare(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        """Links between the rows of each group, as one link per row that has any."""
+        ids, side, low, high = (table[c].to_numpy() for c in ("first_id", "side", "low", "high"))
         label = np.arange(len(table))
-        cuts = [0, *(np.flatnonzero((np.diff(turn) != 0) | (np.diff(size) != 0)) + 1).tolist(), len(table)]
-        for start, end in zip(cuts, cuts[1:]):
-            if end - start < 2:
-                continue
-            x = directions(table["vector"].slice(start, end - start))
-            found = []
-            for i in range(0, len(x), 256):
-                near = x[i:i + 256] @ x[i:i + 256 + window].T >= cosine
-                a, b = np.nonzero(near)
-                ahead = (b > a) & (b - a <= window)
-                found.append(np.stack([a[ahead], b[ahead]]) + (i + start))
-            a, b = np.concatenate(found, axis=1)
-            label = merge_labels(label, a, b)
+        for start, end in zip(starts, np.r_[starts[1:], len(table)]):
+            x, own = directions(table["vector"].slice(start, end - start)), np.arange(end - start)
+            whole = low[start] == high[start]
+            left, right = (own, own) if whole else (own[side[start:end] == low[start]], own[side[start:end] == high[start]])
+            for i in range(0, len(left), 256):
+                other = right[i:] if whole else right
+                a, b = np.nonzero(x[left[i:i + 256]] @ x[other].T >= cosine)
+                own = merge_labels(own, left[i + a], other[b])
+            label[start:end] = own + start
         hung = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"a": ids[hung], "b": ids[label[hung]]})
 
-    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if before is None else pa.concat_tables([before, table])
-            yield from compare(table).to_batches()
-            before = table.slice(max(0, len(table) - window))
-
-    def across(table: pa.Table) -> pa.Table:
-        return compare(table.sort_by([(c, "ascending") for c in ("pass", "size", "key", "first_id")]))
-
-    order = ["pass", "size", "key", "first_id"]
+    keys = distinct.select("row", "vector").mapInArrow(sides, "row long, size int, keys array<long>")
+    rows = keys.select("row", "size", F.posexplode("keys").alias("pass", "key"))
+    group = ["pass", "size", "key"]
+    # Vectors join only after those alone in their group are left out.
+    rows = split_large(rows, group, "row", most).join(distinct.select("row", "first_id", "vector"), "row")
     kind = distinct.schema["first_id"].dataType.simpleString()
-    hashed = distinct.select("first_id", "vector").mapInArrow(
-        sides, f"pass int, size int, key long, first_id {kind}, vector array<double>")
-    ordered = (hashed.repartitionByRange(*order).sortWithinPartitions(*order)
-               .withColumn("part", F.spark_partition_id())
-               .withColumn("place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-               .checkpoint())
-    # Windows also reach over the borders of sorted partitions.
-    ends = ordered.groupBy("part").agg(F.max("place").alias("last"))
-    border = F.explode(F.array_compact(F.array(
-        F.when(F.col("place") < window, F.col("part")),
-        F.when(F.col("place") > F.col("last") - window, F.col("part") + 1))))
-    edges = ordered.join(ends, "part").withColumn("border", border).select("border", *order, "vector")
-    links = f"a {kind}, b {kind}"
-    return (ordered.select(*order, "vector").mapInArrow(within, links)
-            .unionAll(edges.groupBy("border").applyInArrow(across, links)))
+    return by_group(rows, [*group, "low", "high"], compare, f"a {kind}, b {kind}")
 
 
 def linked_copies(members: DataFrame, cosine: float, most: int = 2048) -> DataFrame:
