@@ -24,9 +24,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFram
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Leave out lines that over 30 % of a source's documents repeat; ``n_chars`` follows the text."""
+    """Leave out lines that over 30 % of a source's different documents hold; ``n_chars`` follows the text."""
     apply_runtime_defaults(spark)
-    return (lines.drop_site_lines(docs, "text", "source")
+    return (lines.drop_site_lines(docs, "text", "source", copies_once=True)
             .withColumn("n_chars", F.when(F.col("lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
             .select(docs.columns))
 
