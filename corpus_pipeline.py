@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import contamination, lines, packing, simhash, tokens, toxicity
+from tidemark.llm.columns import free_name
 from tidemark.llm.queries import table
 from tidemark.session import apply_runtime_defaults, new_run_dir
 
@@ -31,24 +32,31 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, table_dir: str) -> Da
             .select(docs.columns))
 
 
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a key, never null, that only rows of equal id and text share; those with an id come first."""
+    key = free_name(docs, "row_key")
+    return docs.withColumn(key, F.struct(F.col("doc_id").isNull().alias("without_id"), F.col("doc_id").alias("id"),
+                                         F.xxhash64("text").alias("text_hash"))), key
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near duplicates, once.
+    """Keep one document of each group of near duplicates: that of smallest id, then of smallest text hash.
 
-    Documents without an id can't be told apart; they stay if no document of
-    their group has one, as a single row.
+    Different texts under one id, or without an id, are documents of their own.
     """
     apply_runtime_defaults(spark)
-    groups = simhash.near_duplicates(docs, "doc_id", "text", shingle=4, distance=4)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))).drop("kept_id")
-            .dropDuplicates(["doc_id"]).select(docs.columns))
+    keyed, key = with_row_key(docs)
+    groups = simhash.near_duplicates(keyed, key, "text", shingle=4, distance=4)
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(kept, key).dropDuplicates([key]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item, verbatim or edited."""
     apply_runtime_defaults(spark)
-    leaks = contamination.find_leaks(docs, "doc_id", "text", table(spark, table_dir, "benchmark"), "item_id", "text")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed, key = with_row_key(docs)
+    leaks = contamination.find_leaks(keyed, key, "text", table(spark, table_dir, "benchmark"), "item_id", "text")
+    return keyed.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
