@@ -44,6 +44,14 @@ def test_language_on_held_out_texts(spark):
     assert language.fit_language(table.limit(0), "text", "lang") is None
 
 
+def test_language_learns_from_each_text_once(spark, monkeypatch):
+    learn, seen = language.follow_regularized_leader, []
+    monkeypatch.setattr(language, "follow_regularized_leader", lambda texts, *rest: seen.append(len(texts)) or learn(texts, *rest))
+    rows = [(text(20, i), "xa" if i % 2 else "xb") for i in range(50)] + [(text(20, 1), "xa")] * 200
+    language.fit_language(spark.createDataFrame(rows, "text string, lang string"), "text", "lang")
+    assert seen == [40]
+
+
 def test_leaks_verbatim_and_edited(spark):
     items = [words(30, 500 + i) for i in range(8)]
     edited = [w if i % 6 else "changed" for i, w in enumerate(items[1])]

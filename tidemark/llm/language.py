@@ -88,8 +88,8 @@ def fit_language(labelled: DataFrame, text: str, lang: str, per_language: int =
     """Learn to tell the languages that ``lang`` names.
 
     N-gram rarity comes from all rows. Weights are learned from about
-    ``per_language`` texts of each language, drawn by a hash of the text; a
-    fifth of them sets the temperature. Null labels and texts without letters
+    ``per_language`` different texts of each language, drawn by a hash of the
+    text; a fifth of them sets the temperature. Null labels and texts without letters
     are left out; without any row the result is None.
     """
     rows = (labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
@@ -113,9 +113,12 @@ def fit_language(labelled: DataFrame, text: str, lang: str, per_language: int =
     rarity[list(seen)] = np.log((1 + total) / (1 + np.array(list(seen.values())))) + 0.1
 
     # One entry per language.
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    key = F.xxhash64("text")
+    sizes = {r["lang"]: r["texts"] for r in rows.groupBy("lang").agg(F.approx_count_distinct(key).alias("texts")).collect()}
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, 1_000_000 * per_language / n)])
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")]).select("lang", "text")
+    sample = (rows.filter(F.pmod(key, F.lit(1_000_000)) < share[F.col("lang")])
+              .groupBy("lang", key.alias("key")).agg(F.first("text").alias("text"))
+              .repartition(16, "key").select("lang", "text"))
     model = LanguageModel([], rarity, np.zeros((BUCKETS, 0)))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
