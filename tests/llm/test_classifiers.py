@@ -68,3 +68,15 @@ def test_leaks_verbatim_and_edited(spark):
     assert {r["first_word"]: r["last_word"] for r in got if r["doc_id"] == first} == {80: 110}
     assert contamination.find_leaks(table, "doc_id", "text", benchmark.limit(0), "item_id", "text").count() == 0
     assert contamination.find_leaks(table.limit(0), "doc_id", "text", benchmark, "item_id", "text").count() == 0
+
+
+def test_leaks_in_scripts_without_spaces(spark):
+    r = random.Random(8)
+    # Made-up strings of Han, kana and Thai letters.
+    letters = {"han": range(0x4E00, 0x5200), "kana": range(0x3042, 0x3090), "thai": range(0x0E01, 0x0E2F)}
+    made = {k: ["".join(chr(r.choice(v)) for _ in range(n)) for n in (24, 90, 90)] for k, v in letters.items()}
+    items = [(i, item) for i, (item, _, _) in enumerate(made.values())]
+    texts = [f"{before}{item[:12]}、{item[13:]}{after}" for item, before, after in made.values()] + [b for _, b, _ in made.values()]
+    got = contamination.find_leaks(documents(spark, texts), "doc_id", "text", spark.createDataFrame(items, "item_id int, text string"),
+                                   "item_id", "text").collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(0, 0), (1, 1), (2, 2)]

@@ -14,9 +14,21 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 MARKS = re.compile(r"[\W_]+")
+# Letters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana, Han and their extensions.
+UNSPACED = "[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in (
+    (0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x3005, 0x3007), (0x3040, 0x30FF),
+    (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA9E0, 0xA9FF), (0xAA60, 0xAA7F), (0xF900, 0xFAFF), (0xFF66, 0xFF9F),
+    (0x20000, 0x3FFFD))) + "]"
+UNSPACED_LETTER = re.compile(UNSPACED)
 MATCH, MISS = 2, -1
 
 
+def split_words(text: str | None) -> list[str]:
+    """Runs without white space; each letter of a script without spaces is a word."""
+    text = text or ""
+    return (text if text.isascii() else UNSPACED_LETTER.sub(r" \g<0> ", text)).split()
+
+
 class Vocabulary(dict):
     """Numbers of the items' words; a text's word is looked up in its plain form, without
     marks and in lower case. Unknown words are 0, words of marks alone -1."""
@@ -33,7 +45,7 @@ class Vocabulary(dict):
         return found
 
     def numbers(self, text: str | None) -> np.ndarray:
-        words = (text or "").split()
+        words = split_words(text)
         found = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
         return found[found >= 0]
 
@@ -54,7 +66,7 @@ class Items:
 
     @classmethod
     def of(cls, rows: list[tuple], n: int) -> Items:
-        plain = [[p for p in (MARKS.sub("", w).lower() for w in (text or "").split()) if p] for _, text in rows]
+        plain = [[p for p in (MARKS.sub("", w).lower() for w in split_words(text)) if p] for _, text in rows]
         known = {w: i + 1 for i, w in enumerate(dict.fromkeys(w for words in plain for w in words))}
         words = [np.array([known[w] for w in ws], dtype=np.int64) for ws in plain]
         found = [grams(w, n) for w in words]
@@ -108,7 +120,8 @@ def find_leaks(texts: DataFrame, doc_id: str, text: str, benchmark: DataFrame, i
                n: int = 3, least: float = 0.6, block_words: int = 500_000) -> DataFrame:
     """``(doc_id, item_id, score, first_word, last_word)`` for each text and item it holds.
 
-    Words are compared in lower case without marks. An item's seeds are the
+    Words are compared in lower case without marks; in scripts without spaces,
+    such as Chinese, Japanese and Thai, each letter is a word. An item's seeds are the
     rarer half of its ``n``-word sequences, by the texts that hold them; where a
     text holds a seed, the passage around it is aligned with the item. The item
     has leaked if its best alignment reaches ``least`` of a verbatim copy's
@@ -119,7 +132,7 @@ def find_leaks(texts: DataFrame, doc_id: str, text: str, benchmark: DataFrame, i
     which reads the texts again.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).filter(F.col("text").isNotNull())
-    words = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
+    words = items.agg(F.sum(F.size(F.split("text", r"\s+")) + F.regexp_count("text", F.lit(UNSPACED)))).first()[0] or 0
     blocks = 1 + words // block_words
     found = None
     for block in range(blocks):
