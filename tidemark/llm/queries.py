@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (contamination, language, lines, packing, repeats, simhash, token_counts, token_files, tokens,
-                          toxicity, vectors)
+from tidemark.llm import (articles, contamination, language, lines, packing, repeats, simhash, token_counts, token_files, tokens,
+                          toxicity, vectors, whitening)
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import table_path
 
@@ -88,3 +88,15 @@ def documents_without_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
     documents = table(spark, table_dir, "documents").select("doc_id", "text")
     return (repeats.drop_repeats(documents, "text", window=35)
             .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def page_articles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, comments and other parts around it."""
+    pages = table(spark, table_dir, "pages").select("page_id", "url", "html")
+    return articles.extract_articles(pages, "html").drop("html")
+
+
+def whitened_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every vector's four leading components, whitened; a deviation too large for a long is null."""
+    return (whitening.whiten(table(spark, table_dir, "embeddings").select("vec_id", "embedding"), "vec_id", "embedding")
+            .withColumn("deviation", F.col("deviation").try_cast("long")))
