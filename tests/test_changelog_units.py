@@ -192,3 +192,30 @@ def test_golden_scenario_with_changing_dimension(spark, scratch):
     # Running again with nothing new changes nothing.
     job.run()
     assert sorted(tuple(r) for r in job.table.read().collect()) == got
+
+
+def test_a_message_is_one_whole_object(spark):
+    add = msg("c", after={"id": "1"})
+    texts = [add, f"  {add}\n", f'{add} {{"x":1}}', f'{add},{{"x":1}}', f"{add} rest", f"{add}], [{add}", add[:-1], f"[{add}]", "{}", "null", "",
+             add.replace('"', "'")]
+    got = decode_messages(log_df(spark, [(0, i, t) for i, t in enumerate(texts)]), ANSWER_FIELDS).orderBy("offset")
+    assert [r["reason"] for r in got.collect()] == [None, None, *["malformed_json"] * 6, "unknown_op", *["malformed_json"] * 3]
+
+    from tidemark.plans.forms import decode_form_messages
+    texts = ['{"event_id":1}', '{"event_id":1} rest', '{"event_id":"x"}', '{"event_id":1,"device":[2]}', '{"event_id":1}{}']
+    got = decode_form_messages(log_df(spark, [(0, i, t) for i, t in enumerate(texts)])).orderBy("offset")
+    assert [r["is_event"] for r in got.collect()] == [True, False, False, True, False]
+
+
+def test_as_of_lookup_takes_the_latest_change_by_log_time(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.asof import as_of_lookup
+    # A newer edit in a lower partition: its time decides, not its position.
+    events = spark.createDataFrame(
+        [("q", "new", True, T0 + dt.timedelta(seconds=50), 0, 7, 1), ("q", "old", True, T0 + dt.timedelta(seconds=10), 3, 1, 1)],
+        "id string, title string, _add boolean, _log_time timestamp, _partition int, _offset long, _sub int")
+    facts = spark.createDataFrame([(i, "q", T0 + dt.timedelta(seconds=s)) for i, s in enumerate((5, 20, 60, 9000))], "n int, k string, t timestamp")
+    base = spark.createDataFrame([("q", "base")], "id string, title string")
+    got = as_of_lookup(facts, "k", "t", base, events, "id", ["title"]).orderBy(F.col("n")).collect()
+    assert [r["title"] for r in got] == ["base", "old", "new", "new"]

@@ -4,8 +4,8 @@ Decoding is a single ``from_json`` with a narrow declared schema, so it runs
 inside whole-stage code generation on the executors. Image fields are
 declared as strings: a JSON number becomes its decimal text, a missing field
 or one spelled in another case (``ID``) is NULL, unknown fields are ignored.
-A value that is not a JSON object (cut off, an array, a scalar) lands in the
-``_corrupt`` field and is rejected as ``malformed_json``.
+A value that is not one JSON object (cut off, an array, a scalar, text behind
+the object) is rejected as ``malformed_json``.
 
 Event kinds follow the changelog convention: ``+I`` insert (snapshot read or
 create), ``-U``/``+U`` the before and after images of an update, ``-D`` the
@@ -29,7 +29,6 @@ ANSWER_FIELDS = ("id", "user_id", "questionnaire_id", "type", "question_id",
 QUESTION_FIELDS = ("id", "title", "placeholder", "key", "type", "require",
                    "status", "created_at", "updated_at")
 
-CORRUPT = "_corrupt"
 VALID_OPS = ("r", "c", "u", "d")
 
 # Rejection reasons, in the order they are tested.
@@ -51,33 +50,24 @@ def envelope_schema(fields: Sequence[str]) -> T.StructType:
         T.StructField("op", T.StringType()),
         # Declared as text so an odd commit time never spoils the whole record.
         T.StructField("source", T.StructType([T.StructField("ts_ms", T.StringType())])),
-        T.StructField(CORRUPT, T.StringType()),
     ])
 
 
-def parse_envelope(value: Column, fields: Sequence[str]) -> Column:
-    """``from_json`` of a change envelope; ``_corrupt`` is set for non-objects."""
-    return F.from_json(value, envelope_schema(fields),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+def with_object(df: DataFrame, schema: T.StructType, name: str, value: str = "value") -> DataFrame:
+    """Add column ``name``: the text in ``value`` as a struct if it is one JSON object, else NULL.
 
-
-def repaired(env: Column, value: Column, fields: Sequence[str]) -> Column:
-    """The parsed envelope; where a part has an unexpected type, only that part is NULL.
-
-    A value is one JSON object and nothing behind it. Messages that parse as
-    declared are kept as they are, so only odd ones are read a second time.
+    ``from_json`` alone reads the first object of a text and ignores what
+    follows. So the text is read as the first element of a list that ends with
+    a mark: cut-off text or anything behind the object leaves no such list. A
+    part of an unexpected type is NULL by itself.
     """
-    whole = F.rtrim(value).endswith("}")
-    loose = F.from_json(value, f"before string, after string, op string, source string, {CORRUPT} string",
-                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-
-    def image(text: Column) -> Column:
-        return F.when(text.startswith("{"), F.from_json(text, image_schema(fields)))
-
-    parts = F.struct(image(loose["before"]).alias("before"), image(loose["after"]).alias("after"), loose["op"].alias("op"),
-                     F.struct(F.get_json_object(loose["source"], "$.ts_ms").alias("ts_ms")).alias("source"),
-                     F.when(~whole, value).otherwise(loose[CORRUPT]).alias(CORRUPT))
-    return F.when(env[CORRUPT].isNull() & whole, env).otherwise(parts)
+    marked = T.StructType([*schema.fields, T.StructField("_end", T.BooleanType())])
+    read = F.from_json(F.concat(F.lit("["), F.col(value), F.lit(',{"_end":true}]')), T.ArrayType(marked),
+                       {"allowSingleQuotes": "false"})
+    out = with_parsed(df, read, "_read")
+    found = F.col("_read")
+    whole = (F.size(found) == 2) & found[1]["_end"]
+    return out.withColumn(name, F.when(whole, found[0])).drop("_read")
 
 
 def rejection_reason(env: Column, value: Column) -> Column:
@@ -92,7 +82,7 @@ def rejection_reason(env: Column, value: Column) -> Column:
     null_key = ((before.isNotNull() & before["id"].isNull())
                 | (after.isNotNull() & after["id"].isNull()))
     return (F.when(value.isNull(), F.lit(None))
-            .when(env.isNull() | env[CORRUPT].isNotNull(), F.lit(MALFORMED_JSON))
+            .when(env.isNull(), F.lit(MALFORMED_JSON))
             .when(op.isNull() | ~op.isin(*VALID_OPS), F.lit(UNKNOWN_OP))
             .when(missing, F.lit(MISSING_IMAGE))
             .when(null_key, F.lit(NULL_KEY)))
@@ -116,8 +106,7 @@ def decode_messages(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     Narrow per-row work only (no shuffle). ``reason`` is NULL for tombstones
     and valid changes; ``is_valid`` is true only for valid changes.
     """
-    out = with_parsed(log, parse_envelope(F.col("value"), fields), "_parsed")
-    out = with_parsed(out, repaired(F.col("_parsed"), F.col("value"), fields), "_env")
+    out = with_object(log, envelope_schema(fields), "_env")
     reason = rejection_reason(F.col("_env"), F.col("value"))
     return (out
             .withColumn("reason", reason)
@@ -127,7 +116,7 @@ def decode_messages(log: DataFrame, fields: Sequence[str]) -> DataFrame:
             .withColumn("before", F.col("_env.before"))
             .withColumn("after", F.col("_env.after"))
             .withColumn("is_valid", F.col("value").isNotNull() & F.col("reason").isNull())
-            .drop("_env", "_parsed"))
+            .drop("_env"))
 
 
 def event_images() -> Column:

@@ -2,7 +2,7 @@
 
 For each fact row with dimension key ``k`` and time ``t``, find the dimension
 row as it stood at ``t``: among the dimension's change events with key ``k``
-and log time at most ``t``, the one with the greatest position decides (an
+and log time at most ``t``, the latest by log time, then position, decides (an
 add gives its image, a withdrawal removes the row); with no such event the
 ``base`` row stands.
 
@@ -37,7 +37,7 @@ def as_of_lookup(facts: DataFrame, fact_key: str, fact_time: str, base: DataFram
     ``_add``, ``_log_time`` and the position columns); ``base`` holds the
     dimension rows before any event (``dim_key`` and ``values``).
     """
-    state_fields = [F.col(c) for c in POSITION] + [F.col("_add")] + [F.col(v) for v in values]
+    state_fields = [F.col("_log_time")] + [F.col(c) for c in POSITION] + [F.col("_add")] + [F.col(v) for v in values]
     ev = events.select(F.col(dim_key).alias("_k"), F.col("_log_time").alias("_t"),
                        F.struct(*state_fields).alias("_s"))
     ev = ev.withColumn("_c", _chunk(F.col("_t"), chunk_seconds))

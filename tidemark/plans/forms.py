@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.envelope import ANSWER_FIELDS, decode_messages, with_parsed
+from tidemark.functions.envelope import ANSWER_FIELDS, decode_messages, with_object
 from tidemark.operators.windows import (count_in_lookback, interval_pairs, previous_and_first,
                                         running_count, sessionize)
 from tidemark.plans.common import answer_log, current_answers, form_event_log
@@ -23,7 +23,7 @@ from tidemark.plans.sql_views import ANSWER_VIEWS, with_views
 FORM_EVENT_SCHEMA = T.StructType([
     T.StructField(n, T.StringType()) for n in
     ("event_id", "user_id", "questionnaire_id", "schedule_id", "event", "event_time",
-     "device", "page", "duration_ms", "_corrupt")])
+     "device", "page", "duration_ms")])
 DEVICE_SCHEMA = T.StructType([T.StructField("os", T.StringType()), T.StructField("app", T.StringType())])
 
 FORM_EVENT_COLUMNS = ("event_id", "user_id", "questionnaire_id", "schedule_id", "event", "event_time",
@@ -38,10 +38,7 @@ def event_time(text: Column) -> Column:
 
 def decode_form_messages(log: DataFrame) -> DataFrame:
     """Per message: typed event fields, ``is_event`` (JSON object with event_id)."""
-    parsed = F.from_json("value", FORM_EVENT_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    d = with_parsed(log, parsed, "_j")
-    is_object = F.col("value").isNotNull() & F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
+    d = with_object(log, FORM_EVENT_SCHEMA, "_j")
     eid = F.col("_j.event_id").try_cast("bigint")
     dev = F.from_json(F.col("_j.device"), DEVICE_SCHEMA)
     return d.select(
@@ -53,7 +50,7 @@ def decode_form_messages(log: DataFrame) -> DataFrame:
         F.col("_j.page").try_cast("int").alias("page"),
         F.col("_j.duration_ms").try_cast("bigint").alias("duration_ms"),
         "partition", "offset", "log_time", "value",
-        (is_object & eid.isNotNull()).alias("is_event"))
+        eid.isNotNull().alias("is_event"))
 
 
 def first_arrivals(decoded: DataFrame) -> DataFrame:
