@@ -96,11 +96,6 @@ def test_keyed_table_cut_independence_replay_and_empty_buckets(spark, scratch):
     deletes.append((2, 999, msg("d", before={"id": "absent"})))
     one.commit(_changes(spark, deletes), 1)
     assert one.read().count() == 0 and one.read().columns == list(ANSWER_FIELDS)
-    # Compaction keeps the visible rows and the replay protection.
-    two.compact()
-    assert sorted(tuple(r) for r in two.read().collect()) == b
-    assert two.last_batch() == 1 and two.commit(_changes(spark, rows[:6]), 1) is False
-    assert two.read_stored().filter("NOT _live").count() == 0
 
 
 def test_odd_but_valid_envelopes(spark):

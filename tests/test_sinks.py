@@ -16,7 +16,7 @@ from tidemark.plans.results import answer_detail_changes
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.publish import publish
 from tidemark.streaming.cdc_job import answer_detail_job, string_schema
-from tidemark.streaming.select_job import SelectJob, SelectToKeyedTable
+from tidemark.streaming.select_job import FollowedTable, SelectJob, SelectToKeyedTable
 from tests.conftest import data_dir
 
 
@@ -56,9 +56,9 @@ def test_select_to_keyed_table_commits_only_changes(spark, scratch):
     t = KeyedTable(spark, f"{scratch}/t", string_schema(["id", "v"])).create()
     job = SelectToKeyedTable(spark, "WITH x AS (SELECT id, v FROM src) SELECT * FROM x", t, "id,v")
     src1 = spark.createDataFrame([("1", "a"), ("2", "b")], "id string, v string")
-    job.apply({"src": src1}, 0)
+    job.apply(job.result({"src": src1}), 0)
     src2 = spark.createDataFrame([("1", "a"), ("3", "c"), ("2", "B")], "id string, v string")
-    job.apply({"src": src2}, 1)
+    job.apply(job.result({"src": src2}), 1)
     assert sorted(tuple(r) for r in t.read().collect()) == [("1", "a"), ("2", "B"), ("3", "c")]
 
 
@@ -68,7 +68,7 @@ def test_select_with_duplicate_keys_is_rejected_before_writing(spark, scratch):
     job = SelectToKeyedTable(spark, "SELECT id, v FROM src", t, "id,v")
     src = spark.createDataFrame([("1", "a"), ("1", "b")], "id string, v string")
     with pytest.raises(ValueError):
-        job.apply({"src": src}, 0)
+        job.apply(job.result({"src": src}), 0)
     assert t.read().count() == 0 and t.last_batch() == -1
 
 
@@ -169,9 +169,9 @@ def test_failed_manifest_read_is_not_an_empty_table(spark, scratch, monkeypatch)
 def test_null_group_survives_a_maintained_select(spark, scratch):
     t = KeyedTable(spark, f"{scratch}/t", string_schema(["k", "n"]), key=["k"]).create()
     job = SelectToKeyedTable(spark, "SELECT k, string(count(*)) FROM src GROUP BY k -- per key", t, "k,n")
-    job.apply({"src": spark.createDataFrame([(None,), (None,), ("a",)], "k string")}, 0)
+    job.apply(job.result({"src": spark.createDataFrame([(None,), (None,), ("a",)], "k string")}), 0)
     assert sorted(map(tuple, t.read().collect()), key=str) == [("a", "1"), (None, "2")]
-    job.apply({"src": spark.createDataFrame([(None,), ("b",)], "k string")}, 1)
+    job.apply(job.result({"src": spark.createDataFrame([(None,), ("b",)], "k string")}), 1)
     assert sorted(map(tuple, t.read().collect()), key=str) == [("b", "1"), (None, "1")]
 
 
@@ -184,8 +184,8 @@ def test_select_follows_the_log_batch_by_batch(spark, scratch):
     def after(name, rows):
         _write_batch(spark, log, name, [(0, at, json.dumps(change)) for at, change in rows])
         target = KeyedTable(spark, f"{scratch}/t", string_schema(["type", "n"]), key=("type",))
-        job = SelectJob(spark, log, f"{scratch}/job", ["id", "type"],
-                        SelectToKeyedTable(spark, sql, target, "type,n"), view="answers")
+        job = SelectJob(spark, f"{scratch}/job", SelectToKeyedTable(spark, sql, target, "type,n"),
+                        {"answers": FollowedTable(log, ["id", "type"])})
         return {tuple(r) for r in job.run().read().collect()}
 
     a = {"id": "1", "type": "text"}

@@ -2,6 +2,7 @@
 
 * :func:`changelog` - one row per event (image) of each valid message.
 * :func:`current_rows` - the last event per row id; kept when it is an add.
+* :func:`daily_states` - rows as they stood at the end of each day.
 * :func:`version_history` - every version of every row with its validity span.
 
 Exact repeated rows of a message (equal ``partition, offset``) carry equal
@@ -99,3 +100,21 @@ def version_history(events: DataFrame, fields: Sequence[str], key: str = "id") -
             .select(F.col(key), F.col("_adds").cast("int").alias("version"),
                     *[F.col(f) for f in fields if f != key],
                     F.col("_log_time").alias("valid_from"), "valid_to"))
+
+
+def daily_states(events: DataFrame, fields: Sequence[str], key: str = "id") -> DataFrame:
+    """Each row as it stood at the end of the UTC days on which it had events.
+
+    Columns: ``fields``, ``_add`` (false where the row was gone), ``day`` and
+    ``until``, the row's next such day (NULL for the last). Between the two days the row stood
+    unchanged. Of all events up to a day's end the one of greatest position
+    counts, even if an event of lesser position was logged later.
+    """
+    carried = [f for f in fields if f != key]
+    last = F.max(F.struct(*[F.col(c) for c in POSITION], F.col("_add"), *[F.col(c) for c in carried])).alias("_last")
+    days = Window.partitionBy(key).orderBy("day")
+    state = F.col("_state")
+    return (events.groupBy(key, F.to_date("_log_time").alias("day")).agg(last)
+            .withColumn("until", F.lead("day").over(days))
+            .withColumn("_state", F.max("_last").over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .select(*[F.col(key) if f == key else state[f].alias(f) for f in fields], state["_add"].alias("_add"), "day", "until"))

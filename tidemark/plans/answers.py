@@ -254,7 +254,11 @@ def top_users_per_questionnaire(spark: SparkSession, table_dir: str, n: int = 3)
 
 def top_users(rows: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` users with most answer rows per questionnaire, ranked."""
-    counts = rows.groupBy("questionnaire_id", "user_id").agg(F.count(F.lit(1)).alias("answers"))
+    return top_counted_users(rows.groupBy("questionnaire_id", "user_id").agg(F.count(F.lit(1)).alias("answers")), n)
+
+
+def top_counted_users(counts: DataFrame, n: int = 3) -> DataFrame:
+    """The first ``n`` users per questionnaire by their number of ``answers``, ranked."""
     w = Window.partitionBy("questionnaire_id").orderBy(
         F.desc("answers"), F.asc_nulls_last("user_id"))
     return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)

@@ -1,224 +1,249 @@
 """Aggregates over current answers kept current by streaming jobs.
 
-The answer log is streamed; each micro-batch updates a keyed snapshot of the
-answers and the aggregate result (see :mod:`tidemark.streaming.maintained`).
+The answer log is streamed; each micro-batch updates the aggregate result and
+what is remembered of the answers (see :mod:`tidemark.streaming.maintained`).
 After the whole log is consumed the result equals the aggregate over the
 current answers, however the log was cut into batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.envelope import ANSWER_FIELDS
 from tidemark.functions.text import norm_type, numeric_score
 from tidemark.plans import answers, custom
-from tidemark.plans.answers import SCORE_RANGE_PER_QUESTION_SQL, SCORE_TOTALS_PER_QUESTIONNAIRE_SQL
+from tidemark.plans.common import questions
 from tidemark.session import new_run_dir
 from tidemark.sources.tables import table_path
-from tidemark.streaming.maintained import RecomputedGroupsJob, SignedTotalsJob
+from tidemark.streaming.maintained import CountedValuesJob, SignedTotalsJob
 
 
-def _score():
+def _score() -> Column:
     return numeric_score(F.col("type"), F.col("value"))
 
 
+def _run(spark: SparkSession, table_dir: str, name: str, job: Callable[..., SignedTotalsJob]) -> DataFrame:
+    """The result of a job over the whole answer log."""
+    built = job(spark, table_path(table_dir, "answer_log"), new_run_dir(spark, name))
+    built.run()
+    return built.read()
+
+
+# -- signed totals ------------------------------------------------------------------
+
 def score_totals_job(spark: SparkSession, log_path: str, root: str, **kw) -> SignedTotalsJob:
-    """SUM pattern: answers and numeric score totals per questionnaire."""
-    return SignedTotalsJob(spark, log_path, root, ANSWER_FIELDS, ["questionnaire_id"], {"score": _score}, **kw)
+    """Answers and numeric score totals per questionnaire."""
+    return SignedTotalsJob(spark, log_path, root, ANSWER_FIELDS, ["questionnaire_id"],
+                           {"questionnaire_id": F.col("questionnaire_id"), "score": _score()}, ["score"], **kw)
 
 
 def maintained_score_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Answer counts and score totals per questionnaire, maintained by signed deltas."""
-    job = score_totals_job(spark, table_path(table_dir, "answer_log"), new_run_dir(spark, "score_totals"))
-    job.run()
-    return job.read().select("questionnaire_id", F.col("rows").alias("answers"),
-                             F.col("score_count").alias("scored"), "score_sum", "score_avg")
+    return _run(spark, table_dir, "score_totals", score_totals_job).select(
+        "questionnaire_id", F.col("rows").alias("answers"), F.col("score_count").alias("scored"), "score_sum", "score_avg")
 
 
-MAINTAINED_SCORE_TOTALS_SQL = SCORE_TOTALS_PER_QUESTIONNAIRE_SQL
+MAINTAINED_SCORE_TOTALS_SQL = answers.SCORE_TOTALS_PER_QUESTIONNAIRE_SQL
 
-SCORE_RANGE_SCHEMA = T.StructType([
-    T.StructField("question_id", T.StringType()), T.StructField("min_score", T.DoubleType()),
-    T.StructField("max_score", T.DoubleType()), T.StructField("n", T.LongType())])
 
+def distinct_pairs_job(spark: SparkSession, log_path: str, root: str, **kw) -> SignedTotalsJob:
+    """A (user, questionnaire) pair lives while its row count is positive."""
+    keys = ["user_id", "questionnaire_id"]
+    return SignedTotalsJob(spark, log_path, root, ANSWER_FIELDS, keys, {k: F.col(k) for k in keys}, **kw)
 
-def score_range(rows: DataFrame) -> DataFrame:
-    s = rows.select("question_id", _score().alias("score")).filter(F.col("score").isNotNull())
-    return s.groupBy("question_id").agg(F.min("score").alias("min_score"), F.max("score").alias("max_score"),
-                                        F.count(F.lit(1)).alias("n"))
 
+def maintained_user_questionnaire_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct (user, questionnaire) pairs of current answers, kept by signed counts."""
+    return _run(spark, table_dir, "pairs", distinct_pairs_job).select("user_id", "questionnaire_id")
 
-def score_range_job(spark: SparkSession, log_path: str, root: str, **kw) -> RecomputedGroupsJob:
-    """GROUP pattern: extremes per question, recomputed for touched questions."""
-    return RecomputedGroupsJob(spark, log_path, root, ANSWER_FIELDS, ["question_id"], score_range,
-                               SCORE_RANGE_SCHEMA, **kw)
 
+MAINTAINED_USER_QUESTIONNAIRE_PAIRS_SQL = answers.USER_QUESTIONNAIRE_PAIRS_SQL
 
-def maintained_score_range(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Lowest and highest numeric score per question, recovering after deletes."""
-    job = score_range_job(spark, table_path(table_dir, "answer_log"), new_run_dir(spark, "score_range"))
-    job.run()
-    return job.read()
 
+def _grouping_sets(rows: DataFrame) -> DataFrame:
+    """Each signed answer row counted at the three levels (questionnaire, type), (questionnaire), ()."""
+    none = F.lit(None).cast("string")
+    levels = F.array(*[F.struct(q.alias("questionnaire_id"), t.alias("type"), F.lit(level).alias("level")) for q, t, level in (
+        (F.col("q"), F.col("t"), 0), (F.col("q"), none, 1), (none, none, 3))])
+    return rows.select("_add", F.inline(levels))
 
-MAINTAINED_SCORE_RANGE_SQL = SCORE_RANGE_PER_QUESTION_SQL
 
+def grouping_sets_job(spark: SparkSession, log_path: str, root: str, **kw) -> SignedTotalsJob:
+    """Counts over three grouping sets; the grand total is kept even at zero."""
+    return SignedTotalsJob(spark, log_path, root, ANSWER_FIELDS, ["questionnaire_id", "type", "level"],
+                           {"q": F.col("questionnaire_id"), "t": norm_type(F.col("type"))},
+                           expand=_grouping_sets, keep_empty=lambda: F.col("level") == 3, **kw)
 
-# -- more GROUP-maintained aggregates -------------------------------------------
 
-def _group_job(spark: SparkSession, table_dir: str, name: str, keys, aggregate, schema,
-               result_key=None) -> DataFrame:
-    job = RecomputedGroupsJob(spark, table_path(table_dir, "answer_log"), new_run_dir(spark, name),
-                              ANSWER_FIELDS, keys, aggregate, schema, result_key=result_key)
-    job.run()
-    return job.read()
+def maintained_answer_counts_with_subtotals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Answer counts by (questionnaire, type), questionnaire subtotals and grand total."""
+    out = _run(spark, table_dir, "grouping_sets", grouping_sets_job).select(
+        "questionnaire_id", "type", "level", F.col("rows").alias("answers"))
+    total = out.filter(F.col("level") == 3).agg(F.count(F.lit(1)).alias("_n"))
+    # A log without any valid change has no stored grand total yet: report it as 0.
+    empty = total.filter(F.col("_n") == 0).select(
+        F.lit(None).cast("string").alias("questionnaire_id"), F.lit(None).cast("string").alias("type"),
+        F.lit(3).alias("level"), F.lit(0).cast("long").alias("answers"))
+    return out.unionByName(empty)
 
 
-DISTINCT_REACH_SCHEMA = T.StructType([
-    T.StructField("questionnaire_id", T.StringType()), T.StructField("users", T.LongType()),
-    T.StructField("questions", T.LongType())])
+MAINTAINED_ANSWER_COUNTS_WITH_SUBTOTALS_SQL = answers.ANSWER_COUNTS_WITH_SUBTOTALS_SQL
 
 
-def maintained_distinct_reach(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Distinct users and questions per questionnaire, recomputed for touched questionnaires."""
-    return _group_job(spark, table_dir, "distinct_reach", ["questionnaire_id"], answers.distinct_reach,
-                      DISTINCT_REACH_SCHEMA)
+def answer_counts_job(spark: SparkSession, log_path: str, root: str, **kw) -> SignedTotalsJob:
+    """Answers per questionnaire."""
+    return SignedTotalsJob(spark, log_path, root, ANSWER_FIELDS, ["questionnaire_id"],
+                           {"questionnaire_id": F.col("questionnaire_id")}, **kw)
 
 
-MAINTAINED_DISTINCT_REACH_SQL = answers.DISTINCT_REACH_PER_QUESTIONNAIRE_SQL
+def maintained_top_questionnaires(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` questionnaires with most current answers: counts kept by signed
+    deltas, then the top ``k`` of the small per-questionnaire totals."""
+    counts = _run(spark, table_dir, "top_questionnaires", answer_counts_job).select(
+        "questionnaire_id", F.col("rows").alias("answers"))
+    order = [F.desc("answers"), F.asc_nulls_last("questionnaire_id")]
+    top = counts.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "questionnaire_id", "answers")
 
-SPREAD_SCHEMA = T.StructType([T.StructField("question_id", T.StringType()), T.StructField("n", T.LongType())]
-                             + [T.StructField(c, T.DoubleType())
-                                for c in ("var_pop", "var_samp", "stddev_pop", "stddev_samp")])
 
+MAINTAINED_TOP_QUESTIONNAIRES_SQL = answers.TOP_QUESTIONNAIRES_SQL
 
-def maintained_score_spread(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Score variance and standard deviation per question, recomputed for touched questions."""
-    return _group_job(spark, table_dir, "score_spread", ["question_id"], answers.score_spread, SPREAD_SCHEMA)
 
+# -- counted values -----------------------------------------------------------------
 
-MAINTAINED_SCORE_SPREAD_SQL = answers.SCORE_SPREAD_PER_QUESTION_SQL
+def _scores_job(spark: SparkSession, log_path: str, root: str, aggregate: Callable[[DataFrame], DataFrame], **kw) -> CountedValuesJob:
+    """How often each numeric score was given to a question, and what follows from it."""
+    return CountedValuesJob(spark, log_path, root, ANSWER_FIELDS, ["question_id"], ["score"],
+                            {"question_id": F.col("question_id"), "score": _score()}, aggregate,
+                            expand=lambda rows: rows.filter("score IS NOT NULL"), **kw)
 
-LISTS_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
-                             T.StructField("questionnaires", T.ArrayType(T.StringType())),
-                             T.StructField("n", T.IntegerType())])
 
+def score_range(counted: DataFrame) -> DataFrame:
+    """Extremes per question of scores that occur ``n`` times each."""
+    return counted.groupBy("question_id").agg(
+        F.min("score").alias("min_score"), F.max("score").alias("max_score"), F.sum("n").alias("n"))
 
-def maintained_questionnaire_lists(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Each user's sorted questionnaires, recomputed for touched users."""
-    return _group_job(spark, table_dir, "questionnaire_lists", ["user_id"], answers.questionnaire_lists,
-                      LISTS_SCHEMA)
 
+def score_range_job(spark: SparkSession, log_path: str, root: str, **kw) -> CountedValuesJob:
+    return _scores_job(spark, log_path, root, score_range, **kw)
 
-MAINTAINED_QUESTIONNAIRE_LISTS_SQL = answers.QUESTIONNAIRES_PER_USER_SQL
 
-TOP_USERS_SCHEMA = T.StructType([T.StructField("questionnaire_id", T.StringType()),
-                                 T.StructField("rank", T.IntegerType()), T.StructField("user_id", T.StringType()),
-                                 T.StructField("answers", T.LongType())])
+def maintained_score_range(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Lowest and highest numeric score per question, recovering after deletes."""
+    return _run(spark, table_dir, "score_range", score_range_job)
 
 
-def maintained_top_users(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Top three users per questionnaire, refilled when a member's answers go."""
-    return _group_job(spark, table_dir, "top_users", ["questionnaire_id"], answers.top_users, TOP_USERS_SCHEMA,
-                      result_key=["questionnaire_id", "rank"])
+MAINTAINED_SCORE_RANGE_SQL = answers.SCORE_RANGE_PER_QUESTION_SQL
 
 
-MAINTAINED_TOP_USERS_SQL = answers.TOP_USERS_PER_QUESTIONNAIRE_SQL
+def spread_of_counted(counted: DataFrame) -> DataFrame:
+    """Variance and standard deviation per question of scores that occur ``n`` times each."""
+    question = Window.partitionBy("question_id")
+    n = F.sum("n").over(question)
+    off = F.col("score") - F.sum(F.col("n") * F.col("score")).over(question) / n
+    sums = (counted.select("question_id", "n", (F.col("n") * off * off).alias("squares"))
+            .groupBy("question_id").agg(F.sum("n").alias("n"), F.sum("squares").alias("squares")))
+    pop, samp = F.col("squares") / F.col("n"), F.when(F.col("n") > 1, F.try_divide("squares", F.col("n") - 1))
+    return sums.select("question_id", "n", pop.alias("var_pop"), samp.alias("var_samp"),
+                       F.sqrt(pop).alias("stddev_pop"), F.sqrt(samp).alias("stddev_samp"))
+
+
+def score_spread_job(spark: SparkSession, log_path: str, root: str, **kw) -> CountedValuesJob:
+    return _scores_job(spark, log_path, root, spread_of_counted, **kw)
+
+
+def maintained_score_spread(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Score variance and standard deviation per question, from counted scores."""
+    return _run(spark, table_dir, "score_spread", score_spread_job)
+
+
+MAINTAINED_SCORE_SPREAD_SQL = answers.SCORE_SPREAD_PER_QUESTION_SQL
+
+
+def median_scores_job(spark: SparkSession, log_path: str, root: str, **kw) -> CountedValuesJob:
+    return _scores_job(spark, log_path, root, lambda counted: (
+        counted.withColumnRenamed("n", "cnt").groupBy("question_id").applyInPandas(custom.weighted_median, custom.MEDIAN_SCHEMA)), **kw)
 
 
 def maintained_median_scores(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The caller's exact median per question, recomputed for touched questions."""
-    return _group_job(spark, table_dir, "median_scores", ["question_id"], custom.median_scores,
-                      custom.MEDIAN_SCHEMA)
+    """The caller's exact median per question, from counted scores."""
+    return _run(spark, table_dir, "median_scores", median_scores_job)
 
 
 MAINTAINED_MEDIAN_SCORES_SQL = custom.MEDIAN_SCORE_PER_QUESTION_SQL
 
 
-# -- more SUM-maintained results --------------------------------------------------
+def _each(*names: str) -> Callable[[DataFrame], DataFrame]:
+    """Count the values of several columns of a row, each under its column's name."""
+    return lambda rows: rows.select("*", F.inline(F.array(*[F.struct(F.lit(c).alias("of"), F.col(c).alias("value")) for c in names])))
 
-def distinct_pairs_job(spark: SparkSession, log_path: str, root: str, **kw) -> SignedTotalsJob:
-    """SUM pattern: a (user, questionnaire) pair lives while its row count is positive."""
-    return SignedTotalsJob(spark, log_path, root, ANSWER_FIELDS, ["user_id", "questionnaire_id"], {}, **kw)
 
+def _values(of: str) -> Column:
+    return F.when(F.col("of") == of, F.col("value"))
 
-def maintained_user_questionnaire_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Distinct (user, questionnaire) pairs of current answers, kept by signed counts."""
-    job = distinct_pairs_job(spark, table_path(table_dir, "answer_log"), new_run_dir(spark, "pairs"))
-    job.run()
-    return job.read().select("user_id", "questionnaire_id")
 
+def distinct_reach_job(spark: SparkSession, log_path: str, root: str, **kw) -> CountedValuesJob:
+    columns = ["questionnaire_id", "user_id", "question_id"]
+    return CountedValuesJob(spark, log_path, root, ANSWER_FIELDS, ["questionnaire_id"], ["of", "value"], {c: F.col(c) for c in columns},
+                            lambda counted: counted.groupBy("questionnaire_id").agg(
+                                F.count(_values("user_id")).alias("users"), F.count(_values("question_id")).alias("questions")),
+                            expand=_each("user_id", "question_id"), **kw)
 
-MAINTAINED_USER_QUESTIONNAIRE_PAIRS_SQL = answers.USER_QUESTIONNAIRE_PAIRS_SQL
 
+def maintained_distinct_reach(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct users and questions per questionnaire, from counted ids."""
+    return _run(spark, table_dir, "distinct_reach", distinct_reach_job)
 
-def _grouping_sets(rows: DataFrame) -> DataFrame:
-    """Each signed answer row counted at the three levels (questionnaire, type), (questionnaire), ()."""
-    t = norm_type(F.col("type"))
-    levels = F.array(
-        F.struct(F.col("questionnaire_id").alias("q"), t.alias("t"), F.lit(0).alias("level")),
-        F.struct(F.col("questionnaire_id").alias("q"), F.lit(None).cast("string").alias("t"), F.lit(1).alias("level")),
-        F.struct(F.lit(None).cast("string").alias("q"), F.lit(None).cast("string").alias("t"), F.lit(3).alias("level")))
-    x = rows.select("*", F.inline(levels))
-    return x.drop("questionnaire_id", "type").withColumnRenamed("q", "questionnaire_id").withColumnRenamed("t", "type")
 
+MAINTAINED_DISTINCT_REACH_SQL = answers.DISTINCT_REACH_PER_QUESTIONNAIRE_SQL
 
-def grouping_sets_job(spark: SparkSession, log_path: str, root: str, **kw) -> SignedTotalsJob:
-    """SUM pattern over three grouping sets; the grand total is kept even at zero."""
-    return SignedTotalsJob(spark, log_path, root, ANSWER_FIELDS, ["questionnaire_id", "type", "level"], {},
-                           expand=_grouping_sets, keep_empty=lambda: F.col("level") == 3,
-                           key_types={"level": T.IntegerType()}, **kw)
 
+def questionnaire_lists_job(spark: SparkSession, log_path: str, root: str, **kw) -> CountedValuesJob:
+    return CountedValuesJob(spark, log_path, root, ANSWER_FIELDS, ["user_id"], ["questionnaire_id"],
+                            {c: F.col(c) for c in ("user_id", "questionnaire_id")}, answers.questionnaire_lists, **kw)
 
-def maintained_answer_counts_with_subtotals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Answer counts by (questionnaire, type), questionnaire subtotals and grand total."""
-    job = grouping_sets_job(spark, table_path(table_dir, "answer_log"), new_run_dir(spark, "grouping_sets"))
-    job.run()
-    out = job.read().select("questionnaire_id", "type", F.col("level").cast("int").alias("level"),
-                            F.col("rows").alias("answers"))
-    total = out.filter(F.col("level") == 3).agg(F.count(F.lit(1)).alias("_n"))
-    # A log without any valid change has no stored grand total yet: report it as 0.
-    empty = total.filter(F.col("_n") == 0).select(
-        F.lit(None).cast("string").alias("questionnaire_id"), F.lit(None).cast("string").alias("type"),
-        F.lit(3).alias("level"), F.lit(0).cast("long").alias("answers"))
-    return out.unionByName(empty)
 
+def maintained_questionnaire_lists(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each user's sorted questionnaires, from counted ids."""
+    return _run(spark, table_dir, "questionnaire_lists", questionnaire_lists_job)
 
-MAINTAINED_ANSWER_COUNTS_WITH_SUBTOTALS_SQL = answers.ANSWER_COUNTS_WITH_SUBTOTALS_SQL
 
+MAINTAINED_QUESTIONNAIRE_LISTS_SQL = answers.QUESTIONNAIRES_PER_USER_SQL
 
 
-VOLUME_SCHEMA = T.StructType([
-    T.StructField("question_id", T.StringType()), T.StructField("title", T.StringType()),
-    T.StructField("answers", T.LongType()), T.StructField("users", T.LongType()),
-    T.StructField("last_updated", T.StringType())])
+def top_users_job(spark: SparkSession, log_path: str, root: str, **kw) -> CountedValuesJob:
+    return CountedValuesJob(spark, log_path, root, ANSWER_FIELDS, ["questionnaire_id"], ["user_id"],
+                            {c: F.col(c) for c in ("user_id", "questionnaire_id")},
+                            lambda counted: answers.top_counted_users(counted.withColumnRenamed("n", "answers")),
+                            result_key=["questionnaire_id", "rank"], **kw)
 
 
-def maintained_question_volumes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Live answer volume per question with its title, recomputed for touched questions."""
-    from tidemark.plans.common import questions
-    qs = questions(spark, table_dir)
-    return _group_job(spark, table_dir, "question_volumes", ["question_id"],
-                      lambda rows: answers.question_volumes(rows, qs), VOLUME_SCHEMA)
+def maintained_top_users(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Top three users per questionnaire, refilled when a member's answers go."""
+    return _run(spark, table_dir, "top_users", top_users_job)
 
 
-MAINTAINED_QUESTION_VOLUMES_SQL = answers.ANSWERS_PER_QUESTION_SQL
+MAINTAINED_TOP_USERS_SQL = answers.TOP_USERS_PER_QUESTIONNAIRE_SQL
 
 
-def maintained_top_questionnaires(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` questionnaires with most current answers: counts kept by signed
-    deltas, then the top ``k`` of the small per-questionnaire totals."""
-    from pyspark.sql import Window
-    job = SignedTotalsJob(spark, table_path(table_dir, "answer_log"), new_run_dir(spark, "top_questionnaires"),
-                          ANSWER_FIELDS, ["questionnaire_id"], {})
-    job.run()
-    counts = job.read().select("questionnaire_id", F.col("rows").alias("answers"))
-    order = [F.desc("answers"), F.asc_nulls_last("questionnaire_id")]
-    top = counts.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "questionnaire_id", "answers")
+def question_volumes_job(spark: SparkSession, log_path: str, root: str, **kw) -> CountedValuesJob:
+    return CountedValuesJob(spark, log_path, root, ANSWER_FIELDS, ["question_id"], ["of", "value"],
+                            {c: F.col(c) for c in ("question_id", "user_id", "updated_at")},
+                            lambda counted: counted.groupBy("question_id").agg(
+                                F.sum(F.when(F.col("of") == "user_id", F.col("n"))).alias("answers"),
+                                F.count(_values("user_id")).alias("users"), F.max(_values("updated_at")).alias("last_updated")),
+                            expand=_each("user_id", "updated_at"), **kw)
 
 
-MAINTAINED_TOP_QUESTIONNAIRES_SQL = answers.TOP_QUESTIONNAIRES_SQL
+def maintained_question_volumes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Live answer volume per question, from counted values, with the question's title."""
+    titles = questions(spark, table_dir).select(F.col("id").alias("question_id"), "title")
+    return (_run(spark, table_dir, "question_volumes", question_volumes_job).join(titles, "question_id", "left")
+            .select("question_id", "title", "answers", "users", "last_updated"))
+
+
+MAINTAINED_QUESTION_VOLUMES_SQL = answers.ANSWERS_PER_QUESTION_SQL

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.envelope import ANSWER_FIELDS
+from tidemark.functions.envelope import ANSWER_FIELDS, QUESTION_FIELDS
 from tidemark.operators.maintain import last_change, retract
 from tidemark.plans.common import (AS_OF_DEFAULT, LOG_END_DEFAULT, answer_events,
                                    current_answers, questions)
 from tidemark.plans.dimensions import ANSWERS_WITH_QUESTION_AS_LOGGED_SQL
 from tidemark.plans.forms import FORM_EVENTS_VIEW
-from tidemark.plans.sql_views import ANSWER_VIEWS, current_cte, decoded_cte, with_views
+from tidemark.plans.sql_views import ANSWER_VIEWS, QUESTION_VIEWS, current_cte, decoded_cte, with_views
 from tidemark.session import new_run_dir
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.publish import publish
@@ -29,6 +29,7 @@ from tidemark.sources.tables import table_path
 from tidemark.streaming.cdc_job import (EnrichmentJob, answer_detail_as_logged_job, answer_detail_job,
                                         string_schema)
 from tidemark.streaming.landing import FormEventLanding
+from tidemark.streaming.select_job import FollowedTable, SelectJob, SelectToKeyedTable
 
 ENRICHED_COLUMNS = ("id", "user_id", "type", "title")
 
@@ -251,32 +252,72 @@ def streamed_form_events(spark: SparkSession, table_dir: str) -> DataFrame:
 
 FLAGSHIP_SELECT = ("SELECT a.id, a.user_id, a.type, q.title FROM answers a "
                    "LEFT JOIN questions q ON a.question_id = q.id")
+STATUS_SELECT = ("SELECT a.questionnaire_id, q.status, count(*) AS answers, count(DISTINCT a.user_id) AS users "
+                 "FROM answers a LEFT JOIN questions q ON a.question_id = q.id GROUP BY a.questionnaire_id, q.status")
+
+
+def select_job(spark: SparkSession, table_dir: str, root: str, select: SelectToKeyedTable, **kw) -> SelectJob:
+    """Follow the answer and question logs and keep ``select`` over ``answers`` and ``questions`` current."""
+    return SelectJob(spark, root, select, {
+        "answers": FollowedTable(table_path(table_dir, "answer_log"), ANSWER_FIELDS),
+        "questions": FollowedTable(table_path(table_dir, "question_log"), QUESTION_FIELDS, questions(spark, table_dir))}, **kw)
 
 
 def maintained_select(spark: SparkSession, table_dir: str, select_sql: str = FLAGSHIP_SELECT,
                       columns: str = "id,user_id,type,title") -> DataFrame:
     """Keep the result of a caller's SELECT current in an existing keyed table.
 
-    The answer log is streamed. After each batch the SELECT runs over snapshot
-    views (``answers``: the answers as of the batch, ``questions``); the result
-    is compared with the stored table and only the withdrawn and added rows
-    are committed.
+    The answer and question logs are streamed. After each batch the SELECT runs over both tables as
+    they stand (``answers``, ``questions``); only withdrawn and added rows are committed.
     """
-    from tidemark.streaming.select_job import SelectJob, SelectToKeyedTable
-    run_dir = new_run_dir(spark, "select")
-    target = KeyedTable(spark, f"{run_dir}/table", string_schema(parse_list(columns))).create()
-    job = SelectJob(spark, table_path(table_dir, "answer_log"), f"{run_dir}/job", ANSWER_FIELDS,
-                    SelectToKeyedTable(spark, select_sql, target, columns), view="answers",
-                    others=lambda: {"questions": questions(spark, table_dir)})
-    return job.run().read()
+    root = new_run_dir(spark, "select")
+    target = KeyedTable(spark, f"{root}/table", string_schema(parse_list(columns))).create()
+    return select_job(spark, table_dir, f"{root}/job", SelectToKeyedTable(spark, select_sql, target, columns)).run().read()
+
+
+def select_changes_per_day(spark: SparkSession, table_dir: str, select_sql: str = STATUS_SELECT,
+                           schema: str = "questionnaire_id string, status string, answers long, users long",
+                           key: tuple[str, ...] = ("questionnaire_id", "status")) -> DataFrame:
+    """What each day's changes withdrew from and added to a SELECT over answers and questions.
+
+    By default: answers and users by questionnaire and status of the question.
+    """
+    root, types = new_run_dir(spark, "select-feed"), T.StructType.fromDDL(schema)
+    target = KeyedTable(spark, f"{root}/table", types, key=key).create()
+    job = select_job(spark, table_dir, f"{root}/job", SelectToKeyedTable(spark, select_sql, target, ",".join(types.names)), feed=True)
+    job.run()
+    return job.feed.read().withColumnRenamed("added", "_add")
+
+
+SELECT_CHANGES_PER_DAY_SQL = with_views(decoded_cte("answer", "answer_log", ANSWER_FIELDS),
+                                        decoded_cte("question", "question_log", QUESTION_FIELDS)) + """
+, days AS (SELECT DISTINCT CAST(log_time AS DATE) AS day FROM (SELECT log_time FROM answer_log UNION ALL SELECT log_time FROM question_log)),
+a AS (SELECT * FROM (
+  SELECT d.day, e.*, row_number() OVER (PARTITION BY d.day, id ORDER BY _partition DESC, _offset DESC, _sub DESC) AS rn
+  FROM days d JOIN answer_events e ON CAST(e._log_time AS DATE) <= d.day) WHERE rn = 1 AND _add),
+ql AS (SELECT * FROM (
+  SELECT d.day, e.*, row_number() OVER (PARTITION BY d.day, id ORDER BY _partition DESC, _offset DESC, _sub DESC) AS rn
+  FROM days d JOIN question_events e ON CAST(e._log_time AS DATE) <= d.day) WHERE rn = 1),
+q AS (SELECT day, id, status FROM ql WHERE _add
+      UNION ALL SELECT d.day, q.id, q.status FROM days d, questions q WHERE (d.day, q.id) NOT IN (SELECT (day, id) FROM ql)),
+r AS (SELECT a.day, a.questionnaire_id, q.status, count(*) AS answers, count(DISTINCT a.user_id) AS users
+      FROM a LEFT JOIN q ON q.day = a.day AND q.id = a.question_id GROUP BY ALL),
+nxt AS (SELECT day, lead(day) OVER (ORDER BY day) AS next_day, lag(day) OVER (ORDER BY day) AS last_day FROM days)
+SELECT n.next_day AS day, r.questionnaire_id, r.status, r.answers, r.users, FALSE AS _add FROM r JOIN nxt n ON n.day = r.day
+WHERE n.next_day IS NOT NULL AND NOT EXISTS (SELECT 1 FROM r s WHERE s.day = n.next_day AND s.questionnaire_id IS NOT DISTINCT FROM r.questionnaire_id
+  AND s.status IS NOT DISTINCT FROM r.status AND s.answers = r.answers AND s.users = r.users)
+UNION ALL
+SELECT r.day, r.questionnaire_id, r.status, r.answers, r.users, TRUE FROM r JOIN nxt n ON n.day = r.day
+WHERE NOT EXISTS (SELECT 1 FROM r s WHERE s.day = n.last_day AND s.questionnaire_id IS NOT DISTINCT FROM r.questionnaire_id
+  AND s.status IS NOT DISTINCT FROM r.status AND s.answers = r.answers AND s.users = r.users)"""
 
 
 def parse_list(columns: str) -> list[str]:
     return [c.strip() for c in columns.split(",")]
 
-# The rebuilt, column-mapped, inserted and SELECT-maintained tables all hold the
-# enriched current answers.
+# The rebuilt, column-mapped and inserted tables all hold the enriched current answers.
 REBUILT_ANSWER_DETAIL_SQL = ANSWER_DETAIL_SQL
 MAPPED_ANSWER_DETAIL_SQL = ANSWER_DETAIL_SQL
 INSERTED_ANSWER_DETAIL_SQL = ANSWER_DETAIL_SQL
-MAINTAINED_SELECT_SQL = ANSWER_DETAIL_SQL
+MAINTAINED_SELECT_SQL = with_views(ANSWER_VIEWS, QUESTION_VIEWS) + """
+SELECT a.id, a.user_id, a.type, q.title FROM current_answers a LEFT JOIN current_questions q ON a.question_id = q.id"""

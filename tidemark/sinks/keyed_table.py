@@ -78,8 +78,9 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
                  key: Sequence[str] = ("id",), buckets: int = 16,
-                 pos_type: T.StructType = POS_TYPE, keep: str = "last"):
-        """``pos_type`` is the struct that orders changes to one key; with
+                 pos_type: T.StructType = POS_TYPE, keep: str = "last", bucket_by: Sequence[str] | None = None):
+        """``bucket_by`` are the key columns whose rows shall lie together, by default all of them.
+        ``pos_type`` is the struct that orders changes to one key; with
         ``keep="last"`` the greatest position wins (upserts), with
         ``keep="first"`` the least (first arrival of a key)."""
         if keep not in ("last", "first"):
@@ -91,6 +92,7 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         self.buckets = buckets
+        self.bucket_by = list(bucket_by or key)
         self.columns = [f.name for f in schema.fields]
         # The single writer keeps this current after each publish.
         self._state: TableState | None = None
@@ -168,6 +170,10 @@ class KeyedTable:
          .write.mode("append").json(f"{self.root}/manifest"))
         self._state = state
 
+    def schema_rows(self) -> DataFrame:
+        """No rows, with the table's columns."""
+        return self.spark.createDataFrame([], self.schema)
+
     # -- reads ---------------------------------------------------------------
     def _read_buckets(self, buckets: Sequence[int] | None) -> DataFrame:
         """Stored rows with their ``bucket``; folders are pruned by bucket."""
@@ -219,12 +225,12 @@ class KeyedTable:
                            F.col("_sub").cast("int").alias("_sub"))
         incoming = changes.select(*[F.col(c) for c in self.columns],
                                   pos.alias("_pos"), F.col("_add").alias("_live"))
-        incoming = incoming.withColumn("_bucket", bucket_of([F.col(k) for k in self.key], self.buckets))
+        incoming = incoming.withColumn("_bucket", bucket_of([F.col(k) for k in self.bucket_by], self.buckets))
         # Used twice (touched buckets, then the merge): compute the changes once.
         incoming = incoming.persist()
         touched = sorted(int(r[0]) for r in incoming.select("_bucket").distinct().collect())
         stored = (self.read_stored([] if replace else touched)
-                  .withColumn("_bucket", bucket_of([F.col(k) for k in self.key], self.buckets))
+                  .withColumn("_bucket", bucket_of([F.col(k) for k in self.bucket_by], self.buckets))
                   .withColumn("_prio", F.lit(0)))
         both = stored.unionByName(incoming.withColumn("_prio", F.lit(1 if force else 0)))
         others = [c for c in self.columns if c not in self.key]
@@ -255,27 +261,6 @@ class KeyedTable:
         """A folder no other write has used, so that a failed write harms no version."""
         return f"v{self.version() + 1}-{uuid.uuid4().hex[:8]}"
 
-    def compact(self, drop_deleted: bool = True) -> None:
-        """Rewrite every bucket into one folder, optionally without deleted keys.
-
-        Each commit leaves the touched buckets in a new folder, and deleted
-        keys stay as rows so that late, out-of-order changes can be ordered
-        against them. Compaction gathers all buckets into one new folder
-        and, with ``drop_deleted``, forgets deleted keys: afterwards a change
-        older than a key's delete would recreate that key, so compact only
-        past the point where such late changes can still arrive. The last
-        batch id is kept, so replay protection is unchanged.
-        """
-        state, folder = self._load_state(), self._new_folder()
-        rows = self._read_buckets(None)
-        if drop_deleted:
-            rows = rows.filter(F.col("_live"))
-        (rows.hint("rebalance", "bucket").write.partitionBy("bucket")
-         .parquet(f"{self.root}/data/{folder}"))
-        present = {int(r[0]) for r in
-                   self.spark.read.parquet(f"{self.root}/data/{folder}").select("bucket").distinct().collect()}
-        self._publish(state._replace(version=state.version + 1, folders=dict.fromkeys(present, folder)))
-
     def overwrite(self, rows: DataFrame, batch_id: int = 0) -> None:
         """Replace the whole table with ``rows`` (table columns, unique keys) in one new version."""
         changes = (rows.select(*self.columns)

@@ -1,22 +1,21 @@
 """Aggregates over a change stream, kept current batch by batch.
 
 Structured Streaming treats every input row as an insert, so an aggregate
-over a changelog needs explicit maintenance. Both jobs below keep a keyed
-snapshot of the source rows (the answers table) next to the result:
-
-* :class:`SignedTotalsJob` (SUM pattern) - per batch, the stored image of each
-  changed row is withdrawn (-1) and its new image added (+1); the signed
-  totals are added to the stored totals of the touched groups. Taking the
-  withdrawn image from the stored snapshot, not from the message, makes a
-  redelivered or out-of-order change harmless.
-* :class:`RecomputedGroupsJob` (GROUP pattern) - per batch, the groups a
-  change touches (old and new image) are recomputed from the snapshot rows
-  of those groups, and replace their result rows; a group left without rows
-  is deleted. Works for any aggregate (min/max, distinct counts, medians).
-
-Replay safety: the result table is committed before the snapshot, and each
-table skips a batch id it already holds. A crash between the two commits
-replays the batch: the result skips it, the snapshot applies it.
+over a changelog needs explicit maintenance. The jobs below remember, for each
+source row, its position in the log and the few values that count, so that a
+change takes back exactly what the row stood for. The withdrawn values come from
+there, not from the message: a redelivered or out-of-order change is harmless.
+
+* :class:`SignedTotalsJob` - withdrawn rows (-1) and added rows (+1) are summed
+  per group and added to the stored totals.
+* :class:`CountedValuesJob` - the totals count how often each value occurs in a
+  group. Whatever depends on the values only (extremes, distinct counts, spreads,
+  medians, ranks) is worked out again from the counted values of touched groups,
+  never from source rows.
+
+Replay safety: totals are committed first, then results, then the remembered
+rows, and each table skips a batch id it already holds. A batch replayed after
+a crash between two commits finds the same changes and goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -27,13 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.envelope import decode_messages
+from tidemark.functions.envelope import decode_messages, image_schema
 from tidemark.operators.changelog import changelog_from_decoded
 from tidemark.operators.maintain import last_change, sign
-from tidemark.sinks.keyed_table import KeyedTable, bucket_of
+from tidemark.sinks.keyed_table import POS_TYPE, KeyedTable, bucket_of
 from tidemark.sources.topics import stream_log
 
 POS = ("_partition", "_offset", "_sub")
+# Sums are kept as decimals, so that what was added can be taken back exactly.
+SUM_TYPE = T.DecimalType(38, 9)
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -45,15 +46,16 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
 
 
 class SnapshotJob:
-    """Shared part: stream, decode, and the winning changes against the snapshot.
+    """Shared part: stream, decode, and the winning changes against the remembered rows.
 
     A job built on it sets ``result``, a keyed table, and has ``process_batch``.
     """
 
     def __init__(self, spark: SparkSession, log_path: str, root: str, fields: Sequence[str],
-                 key: str = "id", buckets: int = 16, max_files_per_trigger: int | None = None,
-                 trigger: dict | None = None):
-        """``trigger`` is the stream's trigger, such as ``{"processingTime": "10 seconds"}`` for a
+                 columns: dict[str, Column] | None = None, key: str = "id", buckets: int = 16,
+                 max_files_per_trigger: int | None = None, trigger: dict | None = None):
+        """``columns`` are what to remember of a source row, by default all ``fields``.
+        ``trigger`` is the stream's trigger, such as ``{"processingTime": "10 seconds"}`` for a
         job that keeps running; by default it stops once the log is read."""
         self.spark = spark
         self.trigger = trigger or {"availableNow": True}
@@ -61,35 +63,49 @@ class SnapshotJob:
         self.root = root.rstrip("/")
         self.fields = list(fields)
         self.key = key
+        self.columns = {c: F.col(c) for c in fields if c != key} if columns is None else dict(columns)
         self.max_files = max_files_per_trigger
-        self.snapshot = KeyedTable(spark, f"{self.root}/snapshot",
-                                   T.StructType([T.StructField(f, T.StringType()) for f in fields]),
-                                   key=(key,), buckets=buckets)
+        schema = self._remembered(spark.createDataFrame([], self.source_schema())).schema
+        self.snapshot = KeyedTable(spark, f"{self.root}/snapshot", schema, key=(key,), buckets=buckets, pos_type=self.pos_type)
         self.checkpoint = f"{self.root}/_checkpoint"
 
-    def changes(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """(withdrawn stored rows, added new rows) of the changes that win."""
+    #: Type of ``_pos``, which orders the changes of a row; the greatest counts.
+    pos_type = POS_TYPE
+
+    def source_schema(self) -> T.StructType:
+        """What ``columns`` are worked out from."""
+        return image_schema(self.fields)
+
+    def last_changes(self, batch: DataFrame) -> DataFrame:
+        """Per key, the last change in a batch: the remembered columns, ``_add`` and ``_pos``."""
         d = decode_messages(batch, self.fields).filter(F.col("is_valid"))
-        last = last_change(changelog_from_decoded(d, self.fields), self.fields, self.key)
-        pos = F.struct(*[F.col(c) for c in POS])
-        last = last.withColumn("_newpos", pos).withColumn(
+        events = self._remembered(changelog_from_decoded(d, self.fields), "_add", *POS)
+        return last_change(events, self.snapshot.columns, self.key).withColumn("_pos", F.struct(*POS)).drop(*POS)
+
+    def _remembered(self, images: DataFrame, *more: str) -> DataFrame:
+        return images.select(F.col(self.key), *[c.alias(name) for name, c in self.columns.items()], *more)
+
+    def changes(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """(withdrawn rows, added rows) of the changes that win, as remembered."""
+        names = self.snapshot.columns
+        last = self.last_changes(batch).withColumnRenamed("_pos", "_newpos").withColumn(
             "_bucket", bucket_of([F.col(self.key)], self.snapshot.buckets)).persist()
         touched = sorted(int(r[0]) for r in last.select("_bucket").distinct().collect())
         stored = self.snapshot.read_stored(touched).select(
             F.col(self.key).alias("_sk"), F.col("_pos").alias("_oldpos"), F.col("_live").alias("_oldlive"),
-            *[F.col(f).alias(f"_o_{f}") for f in self.fields if f != self.key])
+            *[F.col(f).alias(f"_o_{f}") for f in names if f != self.key])
         j = last.join(stored, last[self.key] == stored["_sk"], "left")
         wins = j.filter(F.col("_oldpos").isNull() | (F.col("_newpos") > F.col("_oldpos"))).persist()
         self._last = last
         old = wins.filter(F.col("_oldlive")).select(
-            *[F.col(self.key) if f == self.key else F.col(f"_o_{f}").alias(f) for f in self.fields])
-        new = wins.filter(F.col("_add")).select(*self.fields)
+            *[F.col(self.key) if f == self.key else F.col(f"_o_{f}").alias(f) for f in names])
+        new = wins.filter(F.col("_add")).select(*names)
         self._wins = wins
         return old, new
 
     def commit_snapshot(self, batch_id: int) -> None:
         wins = self._wins
-        rows = wins.select(*self.fields, "_add", *POS)
+        rows = wins.select(*self.snapshot.columns, "_add", F.col("_newpos").alias("_pos"))
         self.snapshot.commit(rows, batch_id)
         wins.unpersist()
         self._last.unpersist()
@@ -105,129 +121,128 @@ class SnapshotJob:
         return self.result
 
 
+def batch_changes(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Result rows with their ``_add`` as the changes of a batch, in place of a log position."""
+    return (rows.withColumn("_partition", F.lit(batch_id).cast("int"))
+            .withColumn("_offset", F.lit(0).cast("long")).withColumn("_sub", F.lit(0)))
+
+
 class SignedTotalsJob(SnapshotJob):
     """Row counts and sums of measures per group, kept by signed deltas.
 
-    The result stores ``_rows`` and, per measure ``m``, ``m_sum`` and ``m_n``
+    The totals hold ``_rows`` and, per measure ``m``, ``m_sum`` and ``m_n``
     (count of non-NULL values); :meth:`read` derives counts, sums and means.
     """
 
     def __init__(self, spark: SparkSession, log_path: str, root: str, fields: Sequence[str],
-                 group_keys: Sequence[str], measures: dict[str, Callable[[], Column]],
+                 group_keys: Sequence[str], columns: dict[str, Column], measures: Sequence[str] = (),
                  expand: Callable[[DataFrame], DataFrame] | None = None,
                  keep_empty: Callable[[], Column] | None = None,
-                 key_types: dict[str, T.DataType] | None = None, **kw):
-        """``expand`` maps signed source rows to rows with the group keys (it may
-        emit several rows per source row, e.g. one per grouping set);
-        ``keep_empty`` marks groups kept even when their row count reaches 0;
-        ``key_types`` gives group key types other than string."""
-        super().__init__(spark, log_path, root, fields, **kw)
+                 bucket_by: Sequence[str] | None = None, **kw):
+        """``columns`` are the values of a source row that count, ``group_keys`` and ``measures``
+        some of their names. ``expand`` maps rows of ``columns`` and a sign to rows with the group keys
+        (none, or several per source row, e.g. one per grouping set);
+        ``keep_empty`` marks groups kept even when their row count reaches 0."""
+        super().__init__(spark, log_path, root, fields, columns, **kw)
         self.group_keys = list(group_keys)
-        self.measures = dict(measures)
+        self.measures = list(measures)
         self.expand = expand
         self.keep_empty = keep_empty
-        cols = [T.StructField(k, (key_types or {}).get(k, T.StringType())) for k in self.group_keys]
-        cols.append(T.StructField("_rows", T.LongType()))
+        grouped = self._signed(self.snapshot.schema_rows(), True).schema
+        cols = [grouped[k] for k in self.group_keys] + [T.StructField("_rows", T.LongType())]
         for m in self.measures:
-            cols += [T.StructField(f"{m}_sum", T.DoubleType()), T.StructField(f"{m}_n", T.LongType())]
-        self.result = KeyedTable(spark, f"{self.root}/totals", T.StructType(cols),
-                                 key=self.group_keys, buckets=self.snapshot.buckets)
+            cols += [T.StructField(f"{m}_sum", SUM_TYPE), T.StructField(f"{m}_n", T.LongType())]
+        self.totals = self.result = KeyedTable(spark, f"{self.root}/totals", T.StructType(cols), key=self.group_keys,
+                                               buckets=self.snapshot.buckets, bucket_by=bucket_by)
 
     def _signed(self, rows: DataFrame, add: bool) -> DataFrame:
-        measured = rows.select("*", F.lit(add).alias("_add"), *[fn().alias(m) for m, fn in self.measures.items()])
+        signed = rows.withColumn("_add", F.lit(add))
         if self.expand is not None:
-            measured = self.expand(measured)
-        return measured.select(*self.group_keys, "_add", *self.measures)
+            signed = self.expand(signed)
+        return signed.select(*self.group_keys, "_add", *self.measures)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.result.holds(batch_id):
-            self.changes(batch)
-            self.commit_snapshot(batch_id)
-            return
         old, new = self.changes(batch)
-        ev = self._signed(old, False).unionByName(self._signed(new, True))
         s = sign(F.col("_add"))
         aggs = [F.sum(s).cast("long").alias("_d_rows")]
         for m in self.measures:
-            aggs.append(F.sum(F.when(F.col(m).isNotNull(), s * F.col(m))).alias(f"_d_{m}_sum"))
+            aggs.append(F.sum(s * F.col(m).try_cast(SUM_TYPE)).alias(f"_d_{m}_sum"))
             aggs.append(F.sum(F.when(F.col(m).isNotNull(), s).otherwise(0)).cast("long").alias(f"_d_{m}_n"))
-        # Keys in the types they are stored with: a bucket number depends on the type.
-        types = {f.name: f.dataType for f in self.result.schema.fields}
-        delta = (ev.groupBy(*[F.col(k).cast(types[k]).alias(k) for k in self.group_keys]).agg(*aggs)
-                 .withColumn("_bucket", bucket_of([F.col(k) for k in self.group_keys], self.result.buckets)).persist())
+        delta = (self._signed(old, False).unionByName(self._signed(new, True)).groupBy(*self.group_keys).agg(*aggs)
+                 .withColumn("_bucket", bucket_of([F.col(k) for k in self.totals.bucket_by], self.totals.buckets)).persist())
         touched = sorted(int(r[0]) for r in delta.select("_bucket").distinct().collect())
-        stored = self.result.read_stored(touched).filter("_live").select(*self.result.columns)
+        if not self.totals.holds(batch_id):
+            self._add_to_totals(delta, touched, batch_id)
+        self.update_results(delta, touched, batch_id)
+        delta.unpersist()
+        self.commit_snapshot(batch_id)
+
+    def _add_to_totals(self, delta: DataFrame, touched: list[int], batch_id: int) -> None:
+        stored = self.totals.read_stored(touched).filter("_live").select(*self.totals.columns)
         j = delta.join(stored, _null_safe_on(delta, stored, self.group_keys), "left")
 
-        def plus(a: str, b: str, zero) -> Column:
-            return F.coalesce(stored[a], F.lit(zero)) + F.coalesce(delta[b], F.lit(zero))
+        def plus(a: str, b: str, kind: T.DataType = T.LongType()) -> Column:
+            return (F.coalesce(stored[a], F.lit(0)) + F.coalesce(delta[b], F.lit(0))).cast(kind).alias(a)
 
         merged = j.select(
-            *[delta[k] for k in self.group_keys],
-            plus("_rows", "_d_rows", 0).alias("_rows"),
-            *[c for m in self.measures for c in (
-                plus(f"{m}_sum", f"_d_{m}_sum", 0.0).alias(f"{m}_sum"),
-                plus(f"{m}_n", f"_d_{m}_n", 0).alias(f"{m}_n"))])
+            *[delta[k] for k in self.group_keys], plus("_rows", "_d_rows"),
+            *[c for m in self.measures for c in (plus(f"{m}_sum", f"_d_{m}_sum", SUM_TYPE), plus(f"{m}_n", f"_d_{m}_n"))])
         live = F.col("_rows") > 0
         if self.keep_empty is not None:
             live = live | self.keep_empty()
-        changes = (merged.withColumn("_add", live)
-                   .withColumn("_partition", F.lit(batch_id).cast("int"))
-                   .withColumn("_offset", F.lit(0).cast("long")).withColumn("_sub", F.lit(0)))
-        self.result.commit(changes, batch_id, force=True)
-        delta.unpersist()
-        self.commit_snapshot(batch_id)
+        self.totals.commit(batch_changes(merged.withColumn("_add", live), batch_id), batch_id, force=True)
+
+    def update_results(self, delta: DataFrame, touched: list[int], batch_id: int) -> None:
+        """What follows from the new totals of the groups in ``delta``; the totals are the result here."""
 
     def read(self) -> DataFrame:
         t = self.result.read()
         out = [*self.group_keys, F.col("_rows").alias("rows")]
         for m in self.measures:
-            n = F.col(f"{m}_n")
-            out += [n.alias(f"{m}_count"), F.when(n > 0, F.col(f"{m}_sum")).alias(f"{m}_sum"),
-                    F.when(n > 0, F.col(f"{m}_sum") / n).alias(f"{m}_avg")]
+            n, total = F.col(f"{m}_n"), F.col(f"{m}_sum").cast("double")
+            out += [n.alias(f"{m}_count"), F.when(n > 0, total).alias(f"{m}_sum"), F.when(n > 0, total / n).alias(f"{m}_avg")]
         return t.select(*out)
 
 
-class RecomputedGroupsJob(SnapshotJob):
-    """Any aggregate per group, recomputed for the groups a batch touches.
+class CountedValuesJob(SignedTotalsJob):
+    """Any aggregate of a group's values, worked out from how often each value occurs.
 
-    ``aggregate`` maps snapshot rows (already restricted to touched groups)
-    to one result row per group, keyed by ``group_keys``.
+    ``aggregate`` maps rows of ``group_keys``, ``value_keys`` and ``n``, all
+    counted values of some groups, to those groups' result rows.
     """
 
     def __init__(self, spark: SparkSession, log_path: str, root: str, fields: Sequence[str],
-                 group_keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame],
-                 result_schema: T.StructType, result_key: Sequence[str] | None = None, **kw):
+                 group_keys: Sequence[str], value_keys: Sequence[str], columns: dict[str, Column],
+                 aggregate: Callable[[DataFrame], DataFrame], result_key: Sequence[str] | None = None, **kw):
         """``result_key`` is the key of the result rows when a group yields
         several rows (e.g. group key plus rank); it defaults to the group key."""
-        super().__init__(spark, log_path, root, fields, **kw)
-        self.group_keys = list(group_keys)
-        self.result_key = list(result_key or group_keys)
+        super().__init__(spark, log_path, root, fields, [*group_keys, *value_keys], columns, bucket_by=group_keys, **kw)
+        self.groups = list(group_keys)
         self.aggregate = aggregate
-        self.result = KeyedTable(spark, f"{self.root}/result", result_schema,
-                                 key=self.result_key, buckets=self.snapshot.buckets)
+        schema = aggregate(self.counted(self.totals.schema_rows())).schema
+        self.result = KeyedTable(spark, f"{self.root}/result", schema, key=result_key or group_keys,
+                                 buckets=self.totals.buckets, bucket_by=group_keys)
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        old, new = self.changes(batch)
-        if not self.result.holds(batch_id):
-            groups = old.select(*self.group_keys).unionByName(new.select(*self.group_keys)).distinct()
-            # The snapshot after this batch, for the touched groups only.
-            changed_ids = self._wins.select(F.col(self.key).alias("_cid"))
-            current = self.snapshot.read()
-            kept = current.join(changed_ids, current[self.key] == changed_ids["_cid"], "left_anti")
-            after = kept.unionByName(new)
-            rows = after.join(groups, [after[k].eqNullSafe(groups[k]) for k in self.group_keys], "left_semi")
-            fresh = self.aggregate(rows).select(*self.result.columns)
-            # Stored result rows of the touched groups that the recomputation no longer yields.
-            stored = self.result.read()
-            stored = stored.join(groups, [stored[k].eqNullSafe(groups[k]) for k in self.group_keys], "left_semi")
-            gone = stored.join(fresh, _null_safe_on(stored, fresh, self.result_key), "left_anti")
-            changes = (fresh.withColumn("_add", F.lit(True))
-                       .unionByName(gone.withColumn("_add", F.lit(False)))
-                       .withColumn("_partition", F.lit(batch_id).cast("int"))
-                       .withColumn("_offset", F.lit(0).cast("long")).withColumn("_sub", F.lit(0)))
-            self.result.commit(changes, batch_id, force=True)
-        self.commit_snapshot(batch_id)
+    def counted(self, totals: DataFrame) -> DataFrame:
+        return totals.select(*self.group_keys, F.col("_rows").alias("n"))
+
+    def run(self) -> KeyedTable:
+        self.totals.create(if_exists="ignore")
+        return super().run()
+
+    def update_results(self, delta: DataFrame, touched: list[int], batch_id: int) -> None:
+        if self.result.holds(batch_id):
+            return
+        groups = delta.select(*self.groups).distinct()
+
+        def of_groups(table: KeyedTable) -> DataFrame:
+            rows = table.read_stored(touched).filter("_live").select(*table.columns)
+            return rows.join(groups, _null_safe_on(rows, groups, self.groups), "left_semi")
+
+        fresh, stored = self.aggregate(self.counted(of_groups(self.totals))), of_groups(self.result)
+        gone = stored.join(fresh, _null_safe_on(stored, fresh, self.result.key), "left_anti")
+        changes = fresh.withColumn("_add", F.lit(True)).unionByName(gone.withColumn("_add", F.lit(False)))
+        self.result.commit(batch_changes(changes, batch_id), batch_id, force=True)
 
     def read(self) -> DataFrame:
         return self.result.read()
