@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+import json
 import os
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -31,6 +34,23 @@ def test_encoder_equals_library(name, keep):
     assert [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in TEXTS] == library_ids(name, TEXTS)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_beside_marks_and_line_ends_equal_library(name):
+    texts = [f"{a}{word}{b}next" for word in ("word", "Word", "élan", "WORD3", "漢字") for a in ("", "\n", " \n", "<|endoftext|>\n")
+             for b in ("...", ".\n", "'s ", "'\n\n", "*** ", "_&% ", "\r\n", "\n \n", "!?\t", "-")]
+    encoder = WordEncoder(tokenizer_path(name))
+    assert [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in texts] == library_ids(name, texts)
+
+
+def test_tokenizers_without_special_tokens(tmp_path):
+    with open(tokenizer_path(FILES[0]), encoding="utf-8") as f:
+        spec = json.load(f) | {"added_tokens": []}
+    path = tmp_path / "plain.json"
+    path.write_text(json.dumps(spec), encoding="utf-8")
+    assert [np.frombuffer(WordEncoder(str(path)).encode(t), "<u4").tolist() for t in TEXTS] == \
+        [Tokenizer.from_file(str(path)).encode(t or "", add_special_tokens=False).ids for t in TEXTS]
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_counts_equal_library(spark, name):
     got = count_tokens(documents(spark, TEXTS, "n_tokens"), "text", tokenizer_path(name), 100).collect()
@@ -49,6 +69,15 @@ def test_files_hold_all_ids_in_order(spark, scratch):
     assert [r["crc"] for r in rows] == [zlib.crc32(np.array(x, "<u4").tobytes()) for x in ids]
 
 
+def test_files_use_dictionaries_or_deltas_and_page_indexes(spark, scratch):
+    path = os.path.join(scratch, "ids")
+    write_token_files(documents(spark, TEXTS), "doc_id", "text", tokenizer_path(FILES[1]), path, 1)
+    layouts = [pq.ParquetFile(f).metadata.row_group(0) for f in glob.glob(f"{path}/*.parquet")]
+    columns = [group.column(i) for group in layouts if group.num_rows for i in range(group.num_columns)]
+    assert columns and all(c.has_offset_index and c.has_column_index for c in columns)
+    assert all({"RLE_DICTIONARY", "DELTA_BINARY_PACKED"} & set(c.encodings) for c in columns)
+
+
 def test_files_of_an_empty_table(spark, scratch):
     path = os.path.join(scratch, "none")
     write_token_files(documents(spark, []), "doc_id", "text", tokenizer_path(FILES[1]), path, 1)

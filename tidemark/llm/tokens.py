@@ -12,6 +12,7 @@ import json
 import os
 import re
 from functools import lru_cache
+from string import punctuation
 from struct import pack
 
 import regex
@@ -55,13 +56,13 @@ class PreTokens:
         own = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split"]
         self.words = regex.compile(own[0] if own else BYTE_LEVEL_PATTERN)
         self.special = {t["content"]: t["id"] for t in self.spec["added_tokens"]}
-        self.special_at = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        self.special_at = re.compile("(" + ("|".join(map(re.escape, self.special)) or r"(?!)") + ")")
         # White space goes with the split, so that ASCII text needs lower case alone.
         normal = self.spec["normalizer"] or {}
         self.lowers = bool(own) and {s["type"] for s in normal.get("normalizers", [normal])
                                      if s} == {"NFC", "Replace", "Lowercase"}
         self.letters = {b: c for b, c in byte_letters().items() if chr(b) != c}
-        self.marks = {m: self.tokenizer.model.tokenize(m)[0].id for m in (",", ".")}
+        self.marks = lru_cache(10_000)(lambda run: pack("<%dI" % len(t := self.tokenizer.model.tokenize(run)), *[x.id for x in t]))
         self.space = self.letters[ord(" ")] if self.words.findall(" a") == [" a"] else ""
 
     def split(self, pieces: list[str]) -> list[list[str]]:
@@ -109,9 +110,12 @@ class WordIds(dict):
         if len(self) >= self.keep:
             self.clear()
         pre, tokenize = self.pre, self.pre.tokenizer.model.tokenize
-        if piece[-1:] in (",", ".") and piece[:-1].isalpha():
-            # A mark behind a word is a pre-token of its own.
-            found = self[piece[:-1]] + pack("<I", pre.marks[piece[-1]])
+        word = piece.rstrip(punctuation)
+        if len(word) < len(piece) and word.isalpha():
+            # Marks behind a word are a pre-token of their own.
+            found = self[word] + pre.marks(piece[len(word):])
+        elif pre.lowers and piece.isascii() and piece.isalpha() and not piece.islower():
+            found = self[piece.lower()]
         else:
             if piece.isalpha() and max(piece) < "\u0100":
                 # Latin-1 letters need no normal form and are one pre-token.
@@ -133,11 +137,15 @@ class WordEncoder:
     def __init__(self, path: str, keep: int = 1_000_000):
         pre = PreTokens(path)
         self.first, self.others = WordIds(pre, "", keep // 8), WordIds(pre, " ", keep)
+        # Such tokenizers make all white space one space; words then don't stick together over line ends.
+        self.lines_as_spaces = pre.lowers
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian 32-bit numbers; none for a null text."""
         if not text:
             return b""
+        if self.lines_as_spaces:
+            text = text.replace("\n", " ")
         first, *others = cut_at_words(text)
         return self.first[first] + b"".join(map(self.others.__getitem__, others))
 
