@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from tests.llm.rows import ODD, documents, text, words
 from tidemark.llm import contamination, language, toxicity
 
@@ -80,3 +82,33 @@ def test_leaks_in_scripts_without_spaces(spark):
     got = contamination.find_leaks(documents(spark, texts), "doc_id", "text", spark.createDataFrame(items, "item_id int, text string"),
                                    "item_id", "text").collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_edited_leaks_equal_an_alignment_of_all_pairs(spark):
+    """Copies with every n-th word changed, left out or doubled, with a verbatim copy in another text or none."""
+    common = words(6, 1)
+    items = [common[:3] + words(12 + 5 * i, 100 + i) + common[3:] for i in range(12)]
+    texts = [words(80, 900 + i) + common for i in range(6)]
+    for i, item in enumerate(items):
+        for n in (3, 4, 5, 7):
+            changed = [w for k, w in enumerate(item) for w in ([w] if k % n != n - 1 else (["other"], [], [w, w])[i % 3])]
+            texts.append(words(i * 9, i) + changed + words(30, n))
+        if i % 2:
+            texts.append(words(5, i) + item)
+    pairs = [(t, i) for t in range(len(texts)) for i in range(len(items))]
+    known = {w: n for n, w in enumerate({w for row in texts + items for w in row})}
+    number = [[np.array([known[w] for w in row]) for row in rows] for rows in (texts, items)]
+    scores, _ = contamination.alignment_scores([number[1][i] for _, i in pairs], [number[0][t] for t, _ in pairs])
+
+    def share(t, i):
+        return {tuple(texts[t][k:k + 3]) for k in range(len(texts[t]))} & {tuple(items[i][k:k + 3]) for k in range(len(items[i]) - 2)}
+
+    expected = {p for p, score in zip(pairs, scores) if score >= 0.6 and share(*p)}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id int, text string")
+    got = contamination.find_leaks(documents(spark, [" ".join(t) for t in texts]), "doc_id", "text", benchmark, "item_id", "text").collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == expected and len(got) == len(expected) > 40
+
+
+def test_alignments_are_split_by_size():
+    pairs = [(np.arange(n) + 1, np.arange(m) + 1) for n, m in ((3, 900), (50, 60), (4, 4), (70, 5), (1, 1))]
+    assert list(contamination.aligned(pairs, cells=1000)) == [next(contamination.aligned([p])) for p in pairs]

@@ -14,6 +14,16 @@ def test_copies_of_a_clean_document_are_not_boilerplate(spark):
     assert got == {i: t.removeprefix("menu\n") for i, _, t in rows}
 
 
+def test_near_copies_count_once_too(spark):
+    """Copies with a word changed fill 40 % of a source; what they share stays, the menu goes."""
+    body = [text(60, i) for i in range(8)]
+    copies = ["\n".join([*body, f"{text(40, 50)} edit{i}"]) for i in range(16)]
+    rows = [(i, "a", c) for i, c in enumerate(copies)] + [(50 + i, "a", f"menu\n{text(30, 70 + i)}") for i in range(24)]
+    docs = spark.createDataFrame([(*r, len(r[2])) for r in rows], "doc_id long, source string, text string, n_chars int")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_boilerplate(spark, docs, "").collect()}
+    assert got == {i: t.removeprefix("menu\n") for i, _, t in rows}
+
+
 def test_documents_without_or_with_repeated_ids_stay(spark, scratch):
     item, clean = text(30, 90), [text(60, 20 + i) for i in range(6)]
     rows = [(None, clean[0]), (None, clean[1]), (None, clean[1]), (5, clean[2]), (5, clean[3]), (7, clean[4]), (6, clean[4]),

@@ -121,11 +121,11 @@ def find_leaks(texts: DataFrame, doc_id: str, text: str, benchmark: DataFrame, i
     """``(doc_id, item_id, score, first_word, last_word)`` for each text and item it holds.
 
     Words are compared in lower case without marks; in scripts without spaces,
-    such as Chinese, Japanese and Thai, each letter is a word. An item's seeds are the
-    rarer half of its ``n``-word sequences, by the texts that hold them; where a
-    text holds a seed, the passage around it is aligned with the item. The item
-    has leaked if its best alignment reaches ``least`` of a verbatim copy's
-    score. Items under ``n`` words, null items and null texts match nothing.
+    such as Chinese, Japanese and Thai, each letter is a word. Of an item's ``n``-word
+    sequences that a text holds, the one in fewest texts is the first seed: the passage
+    around it is aligned with the item. If that doesn't reach ``least`` of a verbatim
+    copy's score, the next rarest follows, until one does or none is left. So a copy is found
+    if any ``n`` words in a row are unchanged. Items under ``n`` words, null items and null texts match nothing.
     Repeated rows of texts or items give repeated rows.
 
     Items travel to the texts in blocks of about ``block_words`` words, each of
@@ -150,7 +150,8 @@ def _leaks_of(texts: DataFrame, items: Items, least: float, doc_type: T.DataType
         vocabulary, seen = Vocabulary(items.known), np.zeros(len(every), dtype=np.int64)
         for batch in batches:
             for t in batch.column(1):
-                code = np.unique(grams(vocabulary.numbers(t.as_py()), items.n))
+                code = grams(vocabulary.numbers(t.as_py()), items.n)
+                code = np.unique(code[code > 0])
                 at = np.searchsorted(every, code)
                 at = at[(at < len(every)) & (every[np.minimum(at, len(every) - 1)] == code)] if len(every) else at[:0]
                 seen[at] += 1
@@ -160,45 +161,85 @@ def _leaks_of(texts: DataFrame, items: Items, least: float, doc_type: T.DataType
     frequency = np.zeros(len(every), dtype=np.int64)
     for r in texts.mapInArrow(count, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts")).collect():
         frequency[r["gram"]] = r["texts"]
-    texts_with, rare = frequency[np.searchsorted(every, items.gram)], np.zeros(len(items.gram), dtype=bool)
-    of_item = np.argsort(items.item, kind="stable")
-    for own in np.split(of_item, np.flatnonzero(np.diff(items.item[of_item])) + 1):
-        if len(own):
-            rare[own] = texts_with[own] <= np.median(texts_with[own])
-    gram, item, place = items.gram[rare], items.item[rare], items.place[rare]
+    texts_with = frequency[np.searchsorted(every, items.gram)]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(items.known)
         for batch in batches:
-            pairs = []
-            for row, t in enumerate(batch.column(1)):
-                words = vocabulary.numbers(t.as_py())
-                pairs += [(row, i, start, words[start:end]) for i, start, end in passages(words)]
-            best: dict[tuple[int, int], tuple] = {}
-            for k in range(0, len(pairs), 500):
-                some = pairs[k:k + 500]
-                scores, ends = alignment_scores([items.words[i] for _, i, _, _ in some], [p for *_, p in some])
-                for (row, i, start, _), score, end in zip(some, scores.tolist(), ends.tolist()):
+            texts, waiting, out = [vocabulary.numbers(t.as_py()) for t in batch.column(1)], [], []
+            for row, words in enumerate(texts):
+                waiting += [(row, i, starts) for i, starts in passages(words, items, texts_with, least)]
+            while waiting:
+                pairs, again = [], []
+                for row, i, starts in waiting:
+                    start, end = reach(starts[0], len(items.words[i]))
+                    pairs.append((items.words[i], texts[row][start:end]))
+                for (row, i, starts), (score, end) in zip(waiting, aligned(pairs)):
                     if score >= least:
-                        best[row, i] = max(best.get((row, i), (0.0, 0)), (score, start + end))
-            out = [(row, items.ids[i], score, max(0, end - len(items.words[i])), end) for (row, i), (score, end) in best.items()]
+                        end += reach(starts[0], len(items.words[i]))[0]
+                        out.append((row, items.ids[i], score, max(0, end - len(items.words[i])), end))
+                    elif len(starts) > 1:
+                        again.append((row, i, starts[1:]))
+                waiting = again
             if out:
                 rows, ids, scores, first, last = zip(*out)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows)), pa.array(ids, to_arrow_type(item_type)), pa.array(scores), pa.array(first, pa.int64()),
                      pa.array(last, pa.int64())], ["doc_id", "item_id", "score", "first_word", "last_word"])
 
-    def passages(words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Where items may lie in a text: around each seed, seeds that agree on a place together."""
-        code = grams(words, items.n)
-        low, high = np.searchsorted(gram, code, "left"), np.searchsorted(gram, code, "right")
-        hits = np.flatnonzero((high > low) & (code > 0))
-        found = sorted({(int(item[k]), int(at - place[k])) for at in hits for k in range(low[at], high[at])})
-        last = None
-        for i, start in found:
-            slack = 2 + len(items.words[i]) // 4
-            if last is None or last[0] != i or start > last[1] + slack:
-                last = (i, start)
-                yield i, max(0, start - slack), start + len(items.words[i]) + 2 * slack
-
     return texts.mapInArrow(align, f"doc_id {doc_type.simpleString()}, item_id {item_type.simpleString()}, score double, first_word long, last_word long")
+
+
+def slack(size: int) -> int:
+    """How far an edited copy of an item of ``size`` words may shift its sequences."""
+    return 2 + size // 4
+
+
+def reach(start: int, size: int) -> tuple[int, int]:
+    """The passage to align with an item that would begin at word ``start``."""
+    return max(0, start - slack(size)), max(0, start) + size + 2 * slack(size)
+
+
+def passages(words: np.ndarray, items: Items, texts_with: np.ndarray, least: float) -> Iterator[tuple[int, list[int]]]:
+    """``(item, starts)``: where each item may begin in a text, by the rarest sequence that it shares there.
+
+    A passage that holds too few of an item's words to reach the score ``least`` is left out.
+    """
+    code = grams(words, items.n)
+    known = np.flatnonzero(code)
+    low = np.searchsorted(items.gram, code[known], "left")
+    shared = np.searchsorted(items.gram, code[known], "right") - low
+    at = np.repeat(known, shared)
+    seed = np.arange(len(at)) - np.repeat(np.cumsum(shared) - shared, shared) + np.repeat(low, shared)
+    item, start = items.item[seed], at - items.place[seed]
+    order = np.lexsort((start, texts_with[seed], item))
+    item, start = item[order], start[order]
+    of_item, ends = np.zeros(len(items.known) + 1, dtype=bool), np.r_[np.flatnonzero(np.diff(item)) + 1, len(item)]
+    for first, end in zip(np.r_[0, ends[:-1]].tolist(), ends.tolist()):
+        if first == end:
+            continue
+        i = int(item[first])
+        size, near = len(items.words[i]), slack(len(items.words[i])) // 2 + 1
+        places: dict[int, int] = {}
+        for s in start[first:end].tolist():  # the first of those that agree on a place stands for them
+            places.setdefault(s // near, s)
+        of_item[items.words[i]] = True
+        likely = [s for s in places.values()
+                  if of_item[words[max(0, s - slack(size) - near):max(0, s) + size + slack(size) + near]].sum() >= least * size]
+        of_item[items.words[i]] = False
+        if likely:
+            yield i, likely
+
+
+def aligned(pairs: list[tuple[np.ndarray, np.ndarray]], cells: int = 1_000_000) -> Iterator[tuple[float, int]]:
+    """Score and end of each pair's best alignment; as many pairs at once as ``cells`` allow, padding included."""
+    order, done, k = sorted(range(len(pairs)), key=lambda i: len(pairs[i][0])), {}, 0
+    while k < len(order):
+        width = max(len(pairs[order[k]][1]), 1)
+        some = order[k:k + max(1, cells // (2 * width))]
+        while len(some) > 1 and len(some) * max(len(pairs[i][1]) for i in some) > cells:
+            some = some[:len(some) // 2]
+        scores, ends = alignment_scores([pairs[i][0] for i in some], [pairs[i][1] for i in some])
+        done |= dict(zip(some, zip(scores.tolist(), ends.tolist())))
+        k += len(some)
+    return (done[i] for i in range(len(pairs)))

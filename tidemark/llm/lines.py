@@ -27,7 +27,7 @@ def page_host(url: Column) -> Column:
 
 
 def drop_site_lines(pages: DataFrame, text: str, site: str, ratio: float = 0.3, min_pages: int = 5,
-                    most_broadcast: int = 1_000_000, copies_once: bool = False) -> DataFrame:
+                    most_broadcast: int = 1_000_000, counted: DataFrame | None = None) -> DataFrame:
     """Drop from each page the lines that over ``ratio`` of its site's pages hold.
 
     ``text`` is replaced by the lines kept; ``lines`` and ``lines_dropped`` are
@@ -36,8 +36,8 @@ def drop_site_lines(pages: DataFrame, text: str, site: str, ratio: float = 0.3,
     blank lines always stay. On sites with fewer than ``min_pages`` pages, and
     on pages without a site, nothing tells boilerplate apart, so nothing is
     dropped. A null text stays null with 0 lines. Every row stays, repeated rows
-    too, each as a page of its own. With ``copies_once``, a site's pages of equal
-    lines count as one page, so that a page's copies don't make it boilerplate.
+    too, each as a page of its own. ``counted`` are the pages that tell which lines are
+    common, by default all: without a page's copies, these don't make it boilerplate.
 
     A site has at most (mean lines per page / ``ratio``) such lines, so they
     travel to its pages as one short array. Up to ``most_broadcast`` lines of all
@@ -50,9 +50,9 @@ def drop_site_lines(pages: DataFrame, text: str, site: str, ratio: float = 0.3,
     site_lines, site_key = free_name(pages, "site_lines"), free_name(pages, "site_of_lines")
     split = F.split(F.col(text), "\n")
     full = F.filter(split, lambda line: F.trim(line) != "")
-    own = pages.filter(F.col(site).isNotNull()).select(F.col(site).alias("site"), F.array_distinct(keys(full)).alias("line_keys"))
-    if copies_once:
-        own = own.distinct()
+    own = (pages if counted is None else counted).filter(F.col(site).isNotNull()).select(F.col(site).alias("site"), F.array_distinct(keys(full)).alias("line_keys"))
+    if counted is not None:
+        own = own.checkpoint()  # what chose the pages shall not run once per count
     totals = own.groupBy("site").agg(F.count("*").alias("pages_of_site")).filter(F.col("pages_of_site") >= min_pages)
     held = own.select("site", F.explode("line_keys").alias("line_key")).groupBy("site", "line_key").agg(F.count("*").alias("pages"))
     common = (held.filter(F.col("pages") >= min_pages * ratio).join(totals, "site")
