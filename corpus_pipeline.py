@@ -18,16 +18,24 @@ from tidemark.session import apply_runtime_defaults, new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Leave out documents that a classifier learned from all labels calls toxic."""
+    """Leave out documents that a classifier learned from all labels calls toxic.
+
+    Null and empty texts are scored too, repeated rows alike; an empty table stays empty.
+    """
     apply_runtime_defaults(spark)
     model = toxicity.fit_toxicity(docs, table(spark, table_dir, "labels"), "doc_id", "text", "toxic")
     return toxicity.score_toxicity(docs, "text", model).filter("predicted = 0").select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Leave out lines that over 30 % of a source's different documents hold; ``n_chars`` follows the text."""
+    """Leave out lines that over 30 % of a source's documents hold; ``n_chars`` follows the text.
+
+    Documents that the next stage removes as near duplicates don't count, so that
+    copies of a clean document don't make its lines boilerplate. Null and empty
+    texts stay as they are, and so do the documents of sources with fewer than five.
+    """
     apply_runtime_defaults(spark)
-    return (lines.drop_site_lines(docs, "text", "source", copies_once=True)
+    return (lines.drop_site_lines(docs, "text", "source", counted=keep_one_of_near_duplicates(spark, docs, table_dir))
             .withColumn("n_chars", F.when(F.col("lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
             .select(docs.columns))
 
@@ -52,7 +60,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Leave out documents that hold a benchmark item, verbatim or edited."""
+    """Leave out documents that hold a benchmark item, verbatim or edited.
+
+    Null and empty texts hold none and stay; without benchmark items everything does.
+    """
     apply_runtime_defaults(spark)
     keyed, key = with_row_key(docs)
     leaks = contamination.find_leaks(keyed, key, "text", table(spark, table_dir, "benchmark"), "item_id", "text")
@@ -60,7 +71,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -
 
 
 def pack(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Cut and pack the documents' token ids into sequences of 1024."""
+    """Cut and pack the documents' token ids into sequences of 1024.
+
+    A null or empty text gives its end id alone; an empty table gives no pieces.
+    """
     apply_runtime_defaults(spark)
     return packing.pack_texts(docs, "doc_id", "text", tokens.tokenizer_path("byte_bpe_50k.json"), end_id=0, length=1024)
 
