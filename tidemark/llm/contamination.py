@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from tidemark.session import new_run_dir
+
 MARKS = re.compile(r"[\W_]+")
 # Letters of scripts that put no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana, Han and their extensions.
 UNSPACED = "[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in (
@@ -129,7 +131,8 @@ def find_leaks(texts: DataFrame, doc_id: str, text: str, benchmark: DataFrame, i
     Repeated rows of texts or items give repeated rows.
 
     Items travel to the texts in blocks of about ``block_words`` words, each of
-    which reads the texts again.
+    which reads the texts once more. What a text shares with the items is written
+    below the session's checkpoint folder; only that is aligned.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).filter(F.col("text").isNotNull())
     words = items.agg(F.sum(F.size(F.split("text", r"\s+")) + F.regexp_count("text", F.lit(UNSPACED)))).first()[0] or 0
@@ -144,42 +147,53 @@ def find_leaks(texts: DataFrame, doc_id: str, text: str, benchmark: DataFrame, i
 
 
 def _leaks_of(texts: DataFrame, items: Items, least: float, doc_type: T.DataType, item_type: T.DataType) -> DataFrame:
-    every = np.unique(items.gram)
+    every, gram_of = np.unique(items.gram, return_inverse=True)
+    doc, path = doc_type.simpleString(), new_run_dir(texts.sparkSession, "leaks")
+    kinds = {"doc_id": to_arrow_type(doc_type), "item": pa.int64(), "starts": pa.list_(pa.int64()), "seeds": pa.list_(pa.list_(pa.int64())),
+             "words": pa.list_(pa.list_(pa.int64())), "gram": pa.int64(), "texts": pa.int64()}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The passages of each text that an item may be in, then how many texts hold each sequence."""
         vocabulary, seen = Vocabulary(items.known), np.zeros(len(every), dtype=np.int64)
         for batch in batches:
-            for t in batch.column(1):
-                code = grams(vocabulary.numbers(t.as_py()), items.n)
-                code = np.unique(code[code > 0])
-                at = np.searchsorted(every, code)
-                at = at[(at < len(every)) & (every[np.minimum(at, len(every) - 1)] == code)] if len(every) else at[:0]
-                seen[at] += 1
+            found = []
+            for row, t in enumerate(batch.column(1)):
+                words = vocabulary.numbers(t.as_py())
+                seed, at = shared_grams(words, items)
+                if len(seed):
+                    seen[np.unique(gram_of[seed])] += 1
+                    found += [(row, *p) for p in passages(words, seed, at, gram_of, items, least)]
+            if found:
+                rows, *columns = zip(*found)
+                none = pa.nulls(len(rows), pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *map(pa.array, columns, list(kinds.values())[1:5]),
+                                                  none, none], list(kinds))
         held = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held])], ["gram", "texts"])
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(len(held), kind) for kind in list(kinds.values())[:5]), pa.array(held), pa.array(seen[held])],
+                                         list(kinds))
 
-    frequency = np.zeros(len(every), dtype=np.int64)
-    for r in texts.mapInArrow(count, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts")).collect():
-        frequency[r["gram"]] = r["texts"]
-    texts_with = frequency[np.searchsorted(every, items.gram)]
+    texts.mapInArrow(scan, f"doc_id {doc}, item long, starts array<long>, seeds array<array<long>>, words array<array<long>>, gram long, texts long"
+                     ).write.parquet(path)
+    scanned = texts.sparkSession.read.parquet(path)
+    texts_with = np.zeros(len(every), dtype=np.int64)
+    for r in scanned.filter("gram IS NOT NULL").groupBy("gram").agg(F.sum("texts").alias("texts")).collect():
+        texts_with[r["gram"]] = r["texts"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(items.known)
         for batch in batches:
-            texts, waiting, out = [vocabulary.numbers(t.as_py()) for t in batch.column(1)], [], []
-            for row, words in enumerate(texts):
-                waiting += [(row, i, starts) for i, starts in passages(words, items, texts_with, least)]
+            waiting, out = [], []
+            for row, (i, starts, seeds, words) in enumerate(zip(*(batch.column(k).to_pylist() for k in range(1, 5)))):
+                rarest = sorted(range(len(starts)), key=lambda k: texts_with[seeds[k]].min())
+                waiting.append((row, i, [(starts[k], np.array(words[k], dtype=np.int64)) for k in rarest]))
             while waiting:
-                pairs, again = [], []
-                for row, i, starts in waiting:
-                    start, end = reach(starts[0], len(items.words[i]))
-                    pairs.append((items.words[i], texts[row][start:end]))
-                for (row, i, starts), (score, end) in zip(waiting, aligned(pairs)):
+                again = []
+                scored = aligned([(items.words[i], places[0][1]) for _, i, places in waiting])
+                for (row, i, places), (score, end) in zip(waiting, scored):
                     if score >= least:
-                        end += reach(starts[0], len(items.words[i]))[0]
+                        end += places[0][0]
                         out.append((row, items.ids[i], score, max(0, end - len(items.words[i])), end))
-                    elif len(starts) > 1:
-                        again.append((row, i, starts[1:]))
+                    elif len(places) > 1:
+                        again.append((row, i, places[1:]))
                 waiting = again
             if out:
                 rows, ids, scores, first, last = zip(*out)
@@ -187,7 +201,8 @@ def _leaks_of(texts: DataFrame, items: Items, least: float, doc_type: T.DataType
                     [batch.column(0).take(pa.array(rows)), pa.array(ids, to_arrow_type(item_type)), pa.array(scores), pa.array(first, pa.int64()),
                      pa.array(last, pa.int64())], ["doc_id", "item_id", "score", "first_word", "last_word"])
 
-    return texts.mapInArrow(align, f"doc_id {doc_type.simpleString()}, item_id {item_type.simpleString()}, score double, first_word long, last_word long")
+    return (scanned.filter("item IS NOT NULL").select("doc_id", "item", "starts", "seeds", "words")
+            .mapInArrow(align, f"doc_id {doc}, item_id {item_type.simpleString()}, score double, first_word long, last_word long"))
 
 
 def slack(size: int) -> int:
@@ -195,40 +210,38 @@ def slack(size: int) -> int:
     return 2 + size // 4
 
 
-def reach(start: int, size: int) -> tuple[int, int]:
-    """The passage to align with an item that would begin at word ``start``."""
-    return max(0, start - slack(size)), max(0, start) + size + 2 * slack(size)
-
-
-def passages(words: np.ndarray, items: Items, texts_with: np.ndarray, least: float) -> Iterator[tuple[int, list[int]]]:
-    """``(item, starts)``: where each item may begin in a text, by the rarest sequence that it shares there.
-
-    A passage that holds too few of an item's words to reach the score ``least`` is left out.
-    """
+def shared_grams(words: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Where sequences of the items stand in a text: places in ``items.gram`` and word places."""
     code = grams(words, items.n)
     known = np.flatnonzero(code)
     low = np.searchsorted(items.gram, code[known], "left")
     shared = np.searchsorted(items.gram, code[known], "right") - low
     at = np.repeat(known, shared)
-    seed = np.arange(len(at)) - np.repeat(np.cumsum(shared) - shared, shared) + np.repeat(low, shared)
+    return np.arange(len(at)) - np.repeat(np.cumsum(shared) - shared - low, shared), at
+
+
+def passages(words: np.ndarray, seed: np.ndarray, at: np.ndarray, gram_of: np.ndarray, items: Items,
+             least: float) -> Iterator[tuple[int, list[int], list[list[int]], list[np.ndarray]]]:
+    """``(item, starts, sequences, words)``: the passages that an item may be in, with the sequences that tell.
+
+    A passage that holds too few of an item's words to reach the score ``least`` is left out.
+    """
     item, start = items.item[seed], at - items.place[seed]
-    order = np.lexsort((start, texts_with[seed], item))
-    item, start = item[order], start[order]
+    order = np.argsort(item, kind="stable")
+    item, start, gram = item[order], start[order], gram_of[seed][order].tolist()
     of_item, ends = np.zeros(len(items.known) + 1, dtype=bool), np.r_[np.flatnonzero(np.diff(item)) + 1, len(item)]
     for first, end in zip(np.r_[0, ends[:-1]].tolist(), ends.tolist()):
-        if first == end:
-            continue
         i = int(item[first])
-        size, near = len(items.words[i]), slack(len(items.words[i])) // 2 + 1
-        places: dict[int, int] = {}
-        for s in start[first:end].tolist():  # the first of those that agree on a place stands for them
-            places.setdefault(s // near, s)
+        size = len(items.words[i])
+        around, places = slack(size), {}
+        for s, g in zip(start[first:end].tolist(), gram[first:end]):  # sequences that agree on a place stand for one passage
+            places.setdefault(s // (around // 2 + 1) * (around // 2 + 1), []).append(g)
         of_item[items.words[i]] = True
-        likely = [s for s in places.values()
-                  if of_item[words[max(0, s - slack(size) - near):max(0, s) + size + slack(size) + near]].sum() >= least * size]
+        found = [(begin, grams_there, passage) for s, grams_there in places.items()
+                 if of_item[passage := words[(begin := max(0, s - around)):max(0, s) + size + 2 * around]].sum() >= least * size]
         of_item[items.words[i]] = False
-        if likely:
-            yield i, likely
+        if found:
+            yield i, *map(list, zip(*found))
 
 
 def aligned(pairs: list[tuple[np.ndarray, np.ndarray]], cells: int = 1_000_000) -> Iterator[tuple[float, int]]:
