@@ -30,12 +30,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFram
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Leave out lines that over 30 % of a source's documents hold; ``n_chars`` follows the text.
 
-    Documents that the next stage removes as near duplicates don't count, so that
-    copies of a clean document don't make its lines boilerplate. Null and empty
-    texts stay as they are, and so do the documents of sources with fewer than five.
+    Documents that would lose over 80 % of their text are copies of each other,
+    not pages with a menu. They don't count, so that copies of a clean document,
+    edited ones too, don't make its lines boilerplate. Null and empty texts stay
+    as they are, and so do the documents of sources with fewer than five others.
     """
     apply_runtime_defaults(spark)
-    return (lines.drop_site_lines(docs, "text", "source", counted=keep_one_of_near_duplicates(spark, docs, table_dir))
+    whole = docs.select("source", "text", F.col("text").alias("whole"))
+    others = (lines.drop_site_lines(whole, "text", "source").filter(F.length("text") >= 0.2 * F.length("whole"))
+              .select("source", F.col("whole").alias("text")))
+    return (lines.drop_site_lines(docs, "text", "source", counted=others)
             .withColumn("n_chars", F.when(F.col("lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
             .select(docs.columns))
 
