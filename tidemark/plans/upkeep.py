@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.envelope import ANSWER_FIELDS, QUESTION_FIELDS, envelope_schema, with_object
+from tidemark.functions.envelope import ANSWER_FIELDS, envelope_schema, with_object
 from tidemark.operators.changelog import POSITION, changelog
 from tidemark.operators.maintain import last_change
 from tidemark.plans.common import answer_log, current_answers, form_event_log, question_log, questions
@@ -20,8 +20,6 @@ from tidemark.sources.tables import table_path
 from tidemark.sources.topics import LOG_SCHEMA
 from tidemark.streaming.cdc_job import answer_detail_as_logged_job
 
-LOG_COLUMNS = LOG_SCHEMA.names
-
 
 # -- breaks in a change log ------------------------------------------------------------
 
