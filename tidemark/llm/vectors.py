@@ -1,39 +1,42 @@
 """Near-duplicate vectors by sorted random projections.
 
 Vectors that point the same way fall on the same side of most random planes.
-Each pass sorts all vectors by their sides of a few planes and compares those
-that agree on all of them; pairs parted in one pass meet in another.
+Each pass sorts all vectors by their sides of its planes, taken one after the
+other, and compares those that stand near each other in that order; pairs parted
+in one pass meet in another.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import by_group, connected, merge_labels, split_large
+from tidemark.llm.components import by_group, connected, group_starts, merge_labels, split_large
 
 
 def plan_passes(sample: list[np.ndarray], rows: int, window: int, cosine: float, recall: float) -> tuple[int, int]:
-    """``(planes, passes)``: planes in a pass, and passes after which a pair at ``cosine`` has met with probability ``recall``.
+    """``(planes, passes)``: planes to sort by, and passes after which a pair at ``cosine`` has met with probability ``recall``.
 
-    A pair agrees on a plane with probability 1 - angle / pi, whatever lies
-    around it. More planes leave fewer vectors to compare in a pass but need more
-    passes; ``sample``, directions of each length, tells how many vectors agree.
+    Two vectors agree on a plane with probability 1 - angle / pi. A pair that agrees
+    on the first ``n`` planes stands within the window if few enough others do. How
+    many do is taken from ``sample``, directions of each length, where it is densest.
+    Vectors within ``cosine`` of each other link anyway and need not be parted.
     """
-    planes = np.arange(48)
-    met = (1 - math.acos(cosine) / math.pi) ** planes
-    passes = np.ceil(np.log(1 - recall) / np.log(1 - np.clip(met, 1e-12, recall)))
-    agree = np.concatenate([np.zeros(0), *[1 - np.arccos(np.clip(x @ x.T, -1, 1))[np.triu_indices(len(x), 1)] / np.pi for x in sample]])
-    drawn = sum(map(len, sample))
-    others = np.array([rows * (agree ** k).sum() / max(1, drawn * (drawn - 1) / 2) for k in planes])
-    best = int(np.argmin(passes * (1 + others / window)))
-    return best, int(passes[best])
+    planes, drawn, densest = np.arange(48), max(1, sum(map(len, sample))), np.zeros(48)
+    for x in sample:
+        near = np.clip(x @ x.T, -1, 1)
+        agree = np.where(near < cosine, 1 - np.arccos(near) / np.pi, 0)
+        densest = np.maximum(densest, [rows / drawn * (agree ** k * (agree > 0)).sum(axis=1).max(initial=0) for k in planes])
+    enough = int(np.argmax(densest <= window / 2)) if (densest <= window / 2).any() else len(planes) - 1
+    met = (1 - math.acos(cosine) / math.pi) ** enough
+    return min(enough + 12, 62), 1 if met >= recall else math.ceil(math.log(1 - recall) / math.log(1 - met))
 
 
 def near_duplicates(vectors: DataFrame, vec_id: str, embedding: str, cosine: float = 0.9,
@@ -43,10 +46,10 @@ def near_duplicates(vectors: DataFrame, vec_id: str, embedding: str, cosine: flo
     Rows link if their cosine, in double precision, is ``cosine`` or more.
     ``n_links`` counts the other rows linked directly, ``component_id`` is the
     smallest id reachable and ``kept`` marks the row that bears it. Equal
-    vectors are compared once. Sorted passes find the components, each link with
-    probability ``recall`` or more also where vectors lie dense; within each,
-    every link is then counted exactly, in blocks. ``window`` comparisons count
-    as much work as one more pass of a vector. Vectors that are null, empty,
+    vectors are compared once. Each pass compares a vector with the next ``window``
+    in order; there are enough passes to find a link with probability ``recall``
+    (below 1) also where vectors lie dense. Within each component found, every
+    link is then counted exactly, in blocks. Vectors that are null, empty,
     zero or hold null or non-finite numbers link with nothing, nor do vectors of
     different length. Rows repeated under one id link like any others.
     """
@@ -62,14 +65,14 @@ def near_duplicates(vectors: DataFrame, vec_id: str, embedding: str, cosine: flo
     size = pc.list_value_length(drawn)
     sample = [directions(drawn.filter(pc.equal(size, n))) for n in size.unique()]
     planes, passes = plan_passes(sample, count, window, cosine, recall)
-    links = neighbour_links(distinct, planes, passes, cosine)
-    parts = connected(links, "a", "b").withColumnRenamed("node", "first_id")
-    # The smallest member bears a component's name but hangs on nothing itself.
-    parts = parts.unionAll(parts.select(F.col("component").alias("first_id"), "component").distinct())
-    others = linked_copies(distinct.join(parts, "first_id"), cosine)
-    known = (distinct.join(parts, "first_id", "left").join(others, "first_id", "left")
+    parts = connected(neighbour_links(distinct, count, planes, passes, window, cosine), "a", "b").withColumnRenamed("node", "row")
+    # The first member bears a component's name but hangs on nothing itself.
+    parts = parts.unionAll(parts.select(F.col("component").alias("row"), "component").distinct())
+    smallest = parts.join(distinct.select("row", "first_id"), "row").groupBy("component").agg(F.min("first_id").alias("smallest"))
+    others = linked_copies(distinct.join(parts, "row"), cosine)
+    known = (distinct.join(parts.join(smallest, "component"), "row", "left").join(others, "row", "left")
              .select("vector", (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "first_id").alias("component_id")))
+                     F.coalesce("smallest", "first_id").alias("component_id")))
     return (rows.join(known, "vector", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
@@ -85,54 +88,111 @@ def directions(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def neighbour_links(distinct: DataFrame, planes: int, passes: int, cosine: float, most: int = 2048) -> DataFrame:
-    """Links ``(a, b)`` that connect all vectors within ``cosine`` that share their sides of all planes of a pass."""
+def neighbour_links(distinct: DataFrame, count: int, planes: int, passes: int, window: int, cosine: float) -> DataFrame:
+    """Links ``(a, b)`` between rows that connect all vectors within ``cosine`` and ``window`` places in some pass.
+
+    Vectors travel rounded to a byte a component. Pairs that the rounding leaves
+    in doubt, and that no sure links connect nearby, are compared in full.
+    """
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each row's rounded vector and, for each pass, its sides of the planes as one number."""
         normals: dict[int, np.ndarray] = {}
         for batch in batches:
             size = pc.list_value_length(batch.column(1)).to_numpy()
             for n in np.unique(size):
                 some = batch.take(pa.array(np.flatnonzero(size == n)))
                 if n not in normals:
-                    normals[n] = np.random.default_rng(11).standard_normal((n, passes * planes))
-                above = (directions(some.column(1)) @ normals[n] > 0).reshape(len(some), passes, planes)
-                keys = above @ (1 << np.arange(planes, dtype=np.int64))
+                    normals[n] = np.random.default_rng(11).standard_normal((passes, n, planes))
+                x = directions(some.column(1))
+                keys = np.stack([(x @ normal > 0) @ (1 << np.arange(planes, dtype=np.int64)[::-1]) for normal in normals[n]], axis=1)
+                code = np.rint(x * (127 / np.abs(x).max(axis=1, keepdims=True))).astype(np.int8)
+                at = np.arange(len(some) + 1, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0), pa.array(np.full(len(some), n, dtype=np.int32)),
-                     pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * passes, keys.ravel())], ["row", "size", "keys"])
+                    [some.column(0), pa.ListArray.from_arrays(at * n, code.ravel()), pa.ListArray.from_arrays(at * passes, keys.ravel())],
+                    ["row", "code", "keys"])
 
-    def compare(table: pa.Table, starts: np.ndarray) -> pa.Table:
-        """Links between the rows of each group, as one link per row that has any."""
-        ids, side, low, high = (table[c].to_numpy() for c in ("first_id", "side", "low", "high"))
-        label = np.arange(len(table))
+    def compare(table: pa.Table) -> pa.Table:
+        """Links between rows of one pass that stand within the window."""
+        found, doubt, ids = [], [], table["row"].to_numpy()
+        starts = group_starts(table, ["pass", "size"])
         for start, end in zip(starts, np.r_[starts[1:], len(table)]):
-            x, own = directions(table["vector"].slice(start, end - start)), np.arange(end - start)
-            whole = low[start] == high[start]
-            left, right = (own, own) if whole else (own[side[start:end] == low[start]], own[side[start:end] == high[start]])
-            for i in range(0, len(left), 256):
-                other = right[i:] if whole else right
-                a, b = np.nonzero(x[left[i:i + 256]] @ x[other].T >= cosine)
-                own = merge_labels(own, left[i + a], other[b])
-            label[start:end] = own + start
-        hung = np.flatnonzero(label != np.arange(len(label)))
-        return pa.table({"a": ids[hung], "b": ids[label[hung]]})
-
-    keys = distinct.select("row", "vector").mapInArrow(sides, "row long, size int, keys array<long>")
-    rows = keys.select("row", "size", F.posexplode("keys").alias("pass", "key"))
-    group = ["pass", "size", "key"]
-    # Vectors join only after those alone in their group are left out.
-    rows = split_large(rows, group, "row", most).join(distinct.select("row", "first_id", "vector"), "row")
-    kind = distinct.schema["first_id"].dataType.simpleString()
-    return by_group(rows, [*group, "low", "high"], compare, f"a {kind}, b {kind}")
+            x = table["code"].slice(start, end - start).combine_chunks().flatten().to_numpy().reshape(end - start, -1).astype(np.float32)
+            norm = np.linalg.norm(x, axis=1, keepdims=True)
+            # Rounding turns a vector by no more than this angle.
+            turn = math.asin(min(1.0, 0.5 * math.sqrt(x.shape[1]) / float(norm.min()))) * 2 + 1e-4
+            sure = math.cos(max(0.0, math.acos(cosine) - turn)) if math.acos(cosine) > turn else 2.0
+            x, maybe = x / norm, math.cos(min(math.pi, math.acos(cosine) + turn))
+            label, hung = np.arange(len(x)), []
+            for i in range(0, len(x), 256):
+                near = x[i:i + 256] @ x[i:i + 256 + window].T
+                a, b = np.nonzero(near >= maybe)
+                a, b = a[a < b], b[a < b]
+                certain = near[a, b] >= sure
+                own = merge_labels(np.arange(near.shape[1]), a[certain], b[certain])
+                moved = np.flatnonzero(own != np.arange(len(own)))
+                hung.append((i + moved, i + own[moved]))
+                open_ = own[a] != own[b]
+                doubt.append((ids[start + i + a[open_]], ids[start + i + b[open_]]))
+            label = merge_labels(label, *map(np.concatenate, zip(*hung)))
+            moved = np.flatnonzero(label != np.arange(len(label)))
+            found.append((ids[start + moved], ids[start + label[moved]]))
+        (a, b), (c, d) = (map(np.concatenate, zip(*pairs)) for pairs in (found, doubt))
+        return pa.table({"a": np.r_[a, c], "b": np.r_[b, d], "sure": np.arange(len(a) + len(c)) < len(a)})
+
+    def along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between the rows of a part, then its first and last rows, to compare with the parts beside it."""
+        part, rest, first = TaskContext.get().partitionId(), None, None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            rest = table if rest is None else pa.concat_tables([rest, table])
+            first = rest if first is None else first if len(first) >= window else pa.concat_tables([first, table])
+            yield from with_columns(compare(rest.combine_chunks())).to_batches()
+            rest = rest.slice(max(0, len(rest) - window))
+        if rest is not None:
+            for edge, rows in ((part - 1, first.slice(0, window)), (part, rest)):
+                yield from with_columns(rows.append_column("edge", pa.array(np.full(len(rows), edge, dtype=np.int32)))).to_batches()
+
+    def with_columns(table: pa.Table) -> pa.Table:
+        return pa.table({f.name: table[f.name] if f.name in table.column_names else pa.nulls(len(table), f.type) for f in layout})
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = pc.list_value_length(batch.column(2)).to_numpy()
+            for n in np.unique(size):
+                some = batch.take(pa.array(np.flatnonzero(size == n)))
+                near = np.einsum("ij,ij->i", directions(some.column(2)), directions(some.column(3))) >= cosine
+                yield some.select(["a", "b"]).filter(pa.array(near))
+
+    layout = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("sure", pa.bool_()), ("edge", pa.int32()), ("pass", pa.int32()),
+                        ("size", pa.int32()), ("key", pa.int64()), ("row", pa.int64()), ("code", pa.list_(pa.int8()))])
+    order = ["pass", "size", "key", "row"]
+    rows = (distinct.select("row", "vector").mapInArrow(sides, "row long, code array<byte>, keys array<long>")
+            .select("row", "code", F.size("code").alias("size"), F.posexplode("keys").alias("pass", "key")).select(*order, "code"))
+    parts = max(1, math.ceil(count * passes / max(100_000, 16 * window)))
+    sorted_rows = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    found = sorted_rows.mapInArrow(along, "a long, b long, sure boolean, edge int, pass int, size int, key long, row long, code array<byte>").checkpoint()
+    edges = by_group(found.filter("edge IS NOT NULL").select("edge", *order, "code"), ["edge"], compare_edges(compare),
+                     "a long, b long, sure boolean", then=order)
+    links = found.filter("edge IS NULL").select("a", "b", "sure").unionAll(edges).distinct().checkpoint()
+    full = distinct.select("row", "vector")
+    doubtful = (links.filter("NOT sure").select("a", "b").join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
+                .select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"))
+    return links.filter("sure").select("a", "b").unionAll(doubtful)
+
+
+def compare_edges(compare: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table, np.ndarray], pa.Table]:
+    """``compare`` for a table of several edges, each on its own."""
+    def each(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        return pa.concat_tables([compare(table.slice(s, e - s)) for s, e in zip(starts, np.r_[starts[1:], len(table)])])
+    return each
 
 
 def linked_copies(members: DataFrame, cosine: float, most: int = 2048) -> DataFrame:
-    """``(first_id, linked)``: the rows that other vectors of its component within ``cosine`` stand for."""
-    kind = members.schema["first_id"].dataType.simpleString()
-    rows = split_large(members, ["component"], "first_id", most)
+    """``(row, linked)``: the rows that other vectors of its component within ``cosine`` stand for."""
+    rows = split_large(members, ["component"], "row", most)
 
     def count(table: pa.Table, starts: np.ndarray) -> pa.Table:
-        ids, copies, side, low, high = (table[c].to_numpy() for c in ("first_id", "copies", "side", "low", "high"))
+        ids, copies, side, low, high = (table[c].to_numpy() for c in ("row", "copies", "side", "low", "high"))
         linked = np.zeros(len(table), dtype=np.int64)
         for start, end in zip(starts, np.r_[starts[1:], len(table)]):
             x, own, n = directions(table["vector"].slice(start, end - start)), side[start:end], copies[start:end]
@@ -141,8 +201,8 @@ def linked_copies(members: DataFrame, cosine: float, most: int = 2048) -> DataFr
             if low[start] != high[start]:
                 near &= own[:, None] != own[None, :]
             linked[start:end] = near @ n
-        return pa.table({"first_id": ids, "linked": linked})
+        return pa.table({"row": ids, "linked": linked})
 
     group = ["component", "low", "high"]
-    counted = by_group(rows, group, count, f"first_id {kind}, linked long")
-    return counted.groupBy("first_id").agg(F.sum("linked").alias("linked"))
+    counted = by_group(rows, group, count, "row long, linked long")
+    return counted.groupBy("row").agg(F.sum("linked").alias("linked"))
