@@ -1,4 +1,4 @@
-"""Chunked window operators against plain Python on generated event times."""
+"""Window operators over parts of keys against plain Python on generated event times."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import random
 
-from tidemark.operators.windows import count_in_lookback, interval_pairs, running_count, sessionize
+from tidemark.operators.windows import count_in_lookback, even_parts, interval_pairs, previous_and_first, running_count, sessionize
 from tidemark.sources.topics import LOG_SCHEMA
 from tidemark.streaming.windows import late_events, watermarked_event_counts
 
@@ -38,17 +38,17 @@ def _sessions(rows, gap=dt.timedelta(minutes=30)):
     return sorted((s[0][1], s[0][2], s[-1][2] + gap, len(s), len({e[3] for e in s if e[3]})) for s in out)
 
 
-def test_sessions_across_chunks(spark):
+def test_sessions_across_parts(spark):
     rows = _events(3)
     df = spark.createDataFrame(rows, "id long, user_id string, t timestamp, q string")
-    got = sorted(tuple(r) for r in sessionize(df, "user_id", "t", 1800, "q", chunk_seconds=3600).collect())
+    got = sorted(tuple(r) for r in sessionize(df, "user_id", "t", 1800, "q", parts=9).collect())
     assert got == _sessions(rows)
 
 
 def test_running_and_lookback_counts(spark):
     rows = _events(5)
     df = spark.createDataFrame(rows, "id long, user_id string, t timestamp, q string")
-    r = running_count(df, ["user_id"], "t", "id", out="run", chunk_seconds=3600)
+    r = running_count(df, ["user_id"], "t", "id", out="run", parts=9)
     r = count_in_lookback(r, ["user_id"], "t", 3600, out="hour")
     got = {x["id"]: (x["run"], x["hour"]) for x in r.collect()}
     for i, u, t, _ in rows:
@@ -58,6 +58,21 @@ def test_running_and_lookback_counts(spark):
         assert got[i] == (run, hour)
 
 
+def test_previous_and_first_rows(spark):
+    rows = _events(6)
+    df = spark.createDataFrame(rows, "id long, user_id string, t timestamp, q string")
+    for x in previous_and_first(df, ["user_id"], "t", "id", ["id"], parts=9).collect():
+        mine = [e[0] for e in rows if e[1] == x["user_id"]]
+        at = mine.index(x["id"])
+        assert x["prev_id"] == (mine[at - 1] if at else None) and x["first_id"] == mine[0]
+
+
+def test_a_user_with_half_of_all_rows_is_split_evenly(spark):
+    df = spark.range(40_000).selectExpr("id", "IF(id % 2 = 0, 0, id % 500) AS user_id", "timestamp_seconds(1772400000) AS t")
+    sizes = sorted(r["count"] for r in even_parts(df, ["user_id", "t", "id"], 20).groupBy("_c").count().collect())
+    assert len(sizes) >= 19 and sizes[-1] <= 2 * sizes[len(sizes) // 2]
+
+
 def test_interval_pairs_match_all_pairs(spark):
     rows = _events(7, 120)
     left = spark.createDataFrame([(i, u, t) for i, u, t, _ in rows if i % 3 == 0], "lid long, lu string, lt timestamp")

@@ -2,10 +2,10 @@
 
 ``Window.partitionBy(user)`` sends every event of a user to one task; when
 one user holds a large share of all events that task holds it all. These
-operators cut each key's time line into chunks and partition by
-``(key, chunk)``. What a row needs from earlier chunks (counts, the last
-row, the group's first row) comes from a small per-(key, chunk) summary whose
-window spans one row per chunk.
+operators sort all rows into parts of about equal size, so that the number of
+rows and not the calendar decides where a key is cut, and work on ``(key, part)``.
+What a row needs from earlier parts (counts, the last row, the group's first
+row) comes from a small summary with one row for each key and part.
 """
 
 from __future__ import annotations
@@ -21,17 +21,28 @@ def time_chunk(t: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(t) / F.lit(seconds * 1_000_000)).cast("long")
 
 
+def even_parts(df: DataFrame, order: Sequence[str], parts: int | None = None) -> DataFrame:
+    """Sort ``df`` into parts of about equal size; ``_at`` is a row's place in the order and ``_c`` its part.
+
+    The ranges are drawn from a sample, so the result is written once for all its readers to agree.
+    """
+    ranged = df.repartitionByRange(parts, *order) if parts else df.repartitionByRange(*order)
+    return (ranged.sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+            .withColumn("_c", F.shiftright("_at", 33)).checkpoint())
+
+
 def running_count(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: str,
-                  out: str = "running", chunk_seconds: int = 86_400) -> DataFrame:
-    """Number of the key's rows up to and including each row, by (time, tiebreak)."""
-    c = df.withColumn("_c", time_chunk(F.col(time_col), chunk_seconds))
-    per_chunk = c.groupBy(*keys, "_c").agg(F.count(F.lit(1)).alias("_n"))
-    w_prev = Window.partitionBy(*keys).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_chunk.withColumn("_before", F.coalesce(F.sum("_n").over(w_prev), F.lit(0))).drop("_n")
-    w_in = Window.partitionBy(*keys, "_c").orderBy(time_col, tiebreak)
-    within = c.withColumn("_rn", F.row_number().over(w_in))
-    j = within.join(before, [*keys, "_c"], "left") if keys else within.join(before, ["_c"], "left")
-    return j.withColumn(out, (F.col("_before") + F.col("_rn")).cast("long")).drop("_c", "_rn", "_before")
+                  out: str = "running", parts: int | None = None) -> DataFrame:
+    """Number of the key's rows up to and including each row, by (time, tiebreak).
+
+    A row's place less that of its key's first row in the part, plus the key's rows in earlier parts.
+    """
+    c = even_parts(df, [*keys, time_col, tiebreak], parts)
+    per_part = c.groupBy(*keys, "_c").agg(F.count("*").alias("_n"), F.min("_at").alias("_start"))
+    earlier = Window.partitionBy(*keys).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_part.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    return (c.join(before, [*keys, "_c"])
+            .withColumn(out, F.col("_before") + F.col("_at") - F.col("_start") + 1).select(*df.columns, out))
 
 
 def count_in_lookback(df: DataFrame, keys: Sequence[str], time_col: str, lookback_seconds: int,
@@ -55,22 +66,22 @@ def count_in_lookback(df: DataFrame, keys: Sequence[str], time_col: str, lookbac
 
 
 def previous_and_first(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: str,
-                       carry: Sequence[str], chunk_seconds: int = 86_400) -> DataFrame:
+                       carry: Sequence[str], parts: int | None = None) -> DataFrame:
     """For each row, the previous row's ``carry`` columns and time, and the group's first row.
 
     Adds ``prev_<c>`` for each carried column, ``prev_time`` and ``first_<c>``.
     """
-    c = df.withColumn("_c", time_chunk(F.col(time_col), chunk_seconds))
+    c = even_parts(df, [*keys, time_col, tiebreak], parts)
     row = F.struct(F.col(time_col).alias("t"), F.col(tiebreak).alias("k"), *[F.col(x) for x in carry])
-    per_chunk = c.groupBy(*keys, "_c").agg(F.max(row).alias("_last"), F.min(row).alias("_first"))
+    per_part = c.groupBy(*keys, "_c").agg(F.max(row).alias("_last"), F.min(row).alias("_first"))
     wk = Window.partitionBy(*keys).orderBy("_c")
-    summary = per_chunk.select(
-        *keys, "_c", F.lag("_last").over(wk).alias("_prev_chunk_last"),
+    summary = per_part.select(
+        *keys, "_c", F.lag("_last").over(wk).alias("_prev_part_last"),
         F.first("_first").over(wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_g_first"))
     w_in = Window.partitionBy(*keys, "_c").orderBy(time_col, tiebreak)
     within = c.withColumn("_lag", F.lag(row).over(w_in))
     j = within.join(summary, [*keys, "_c"], "left")
-    prev = F.coalesce(F.col("_lag"), F.col("_prev_chunk_last"))
+    prev = F.coalesce(F.col("_lag"), F.col("_prev_part_last"))
     return (j.withColumn("_prev", prev)
             .select(*df.columns,
                     *[F.col("_prev")[x].alias(f"prev_{x}") for x in carry],
@@ -102,39 +113,39 @@ def interval_pairs(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str,
 
 
 def sessionize(df: DataFrame, key: str, time_col: str, gap_seconds: int, count_distinct: str,
-               chunk_seconds: int = 86_400) -> DataFrame:
+               parts: int | None = None) -> DataFrame:
     """Sessions per key: rows whose next row comes less than ``gap`` later.
 
     Output per session: ``key``, ``session_start`` (first time),
     ``session_end`` (last time + gap), ``events`` and ``distinct`` (distinct
     non-NULL values of ``count_distinct``).
 
-    Sessions are first built inside (key, chunk). Only the first and last
-    session of a chunk can continue into a neighbouring chunk, so the merge
-    across chunks looks at two rows per chunk; a key with a large share of
+    Sessions are first built inside (key, part). Only the first and last
+    session of a part can continue into a neighbouring part, so the merge
+    across parts looks at two rows per part; a key with a large share of
     all rows is never gathered into one task.
     """
     gap_us = gap_seconds * 1_000_000
-    c = (df.select(F.col(key).alias("_k"), F.col(time_col).alias("_t"), F.col(count_distinct).alias("_v"))
-         .withColumn("_us", F.unix_micros("_t")).withColumn("_c", time_chunk(F.col("_t"), chunk_seconds)))
+    c = even_parts(df.select(F.col(key).alias("_k"), F.unix_micros(time_col).alias("_us"), F.col(count_distinct).alias("_v")),
+                   ["_k", "_us", "_v"], parts)
     w = Window.partitionBy("_k", "_c").orderBy("_us")
     local = (c.withColumn("_new", F.coalesce((F.col("_us") - F.lag("_us").over(w)) >= gap_us, F.lit(True)))
              .withColumn("_ls", F.sum(F.col("_new").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    parts = local.groupBy("_k", "_c", "_ls").agg(
+    pieces = local.groupBy("_k", "_c", "_ls").agg(
         F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.count(F.lit(1)).alias("_n"),
         F.collect_set("_v").alias("_vals"))
-    # Merge across chunks: only a chunk's first and last local session can join a neighbour.
+    # Merge across parts: only a part's first and last local session can join a neighbour.
     edge = Window.partitionBy("_k", "_c")
-    parts = (parts.withColumn("_maxls", F.max("_ls").over(edge))
-             .withColumn("_edge", (F.col("_ls") == 1) | (F.col("_ls") == F.col("_maxls"))))
-    edges = parts.filter("_edge").select("_k", "_c", "_ls", "_first", "_last")
+    pieces = (pieces.withColumn("_maxls", F.max("_ls").over(edge))
+              .withColumn("_edge", (F.col("_ls") == 1) | (F.col("_ls") == F.col("_maxls"))))
+    edges = pieces.filter("_edge").select("_k", "_c", "_ls", "_first", "_last")
     we = Window.partitionBy("_k").orderBy("_first", "_c", "_ls")
     chained = (edges.withColumn("_start_new", F.coalesce(
                    (F.col("_first") - F.lag("_last").over(we)) >= gap_us, F.lit(True)))
                .withColumn("_g", F.sum(F.col("_start_new").cast("long")).over(
                    we.rowsBetween(Window.unboundedPreceding, 0)))
                .select("_k", "_c", "_ls", F.concat(F.lit("g"), F.col("_g").cast("string")).alias("_sid")))
-    labelled = (parts.join(chained, ["_k", "_c", "_ls"], "left")
+    labelled = (pieces.join(chained, ["_k", "_c", "_ls"], "left")
                 .withColumn("_sid", F.coalesce("_sid", F.concat_ws(
                     ":", F.lit("l"), F.col("_c").cast("string"), F.col("_ls").cast("string")))))
     out = labelled.groupBy("_k", "_sid").agg(

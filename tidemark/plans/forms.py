@@ -148,7 +148,7 @@ FROM w GROUP BY 1, 2, 3"""
 def user_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each user's sessions: events separated by at least 30 minutes of inactivity.
 
-    Sessions are built per (user, day) and stitched across day boundaries
+    Sessions are built in parts of equal size and stitched across their edges
     (see :func:`tidemark.operators.windows.sessionize`), so a very active
     user is spread over many tasks.
     """
