@@ -9,6 +9,7 @@ and returns the resulting table read back with Spark.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.publish import publish
 from tidemark.sinks.writes import clone_schema_table, insert_select, write_by_position
 from tidemark.sources.tables import table_path
+from tidemark.sources.topics import stream_log
 from tidemark.streaming.cdc_job import (EnrichmentJob, answer_detail_as_logged_job, answer_detail_job,
                                         string_schema)
 from tidemark.streaming.landing import FormEventLanding
@@ -321,3 +323,41 @@ MAPPED_ANSWER_DETAIL_SQL = ANSWER_DETAIL_SQL
 INSERTED_ANSWER_DETAIL_SQL = ANSWER_DETAIL_SQL
 MAINTAINED_SELECT_SQL = with_views(ANSWER_VIEWS, QUESTION_VIEWS) + """
 SELECT a.id, a.user_id, a.type, q.title FROM current_answers a LEFT JOIN current_questions q ON a.question_id = q.id"""
+
+
+# -- the table's state at several cuts of the log ------------------------------------------
+
+WEEKLY_CUTS = ("2026-03-08 00:00:00", "2026-03-15 00:00:00", "2026-03-22 00:00:00", "2026-03-29 00:00:00")
+
+
+def answer_detail_at_cuts(spark: SparkSession, table_dir: str, cuts: Sequence[str] = WEEKLY_CUTS) -> DataFrame:
+    """The answer_detail table after each of several batches, cut at log times (UTC text, ascending).
+
+    The log is streamed once; each part of it is applied to the table that the
+    part before left, and the whole table is written out under the batch's number.
+    """
+    states = new_run_dir(spark, "answer-states")
+    job = _job(spark, table_dir, "answer_detail_at_cuts")
+    number = F.lit(len(cuts) + 1)
+    for i, cut in reversed(list(enumerate(cuts, 1))):
+        number = F.when(F.col("log_time") <= F.to_timestamp(F.lit(cut)), i).otherwise(number)
+
+    def apply_parts(log: DataFrame, _: int) -> None:
+        for i in range(1, len(cuts) + 2):
+            job.process_batch(log.filter(number == i), i)
+            job.table.read().write.mode("overwrite").parquet(f"{states}/batch={i}")
+
+    job.create_table()
+    # Without a limit on files, the stream delivers the whole log at once.
+    (stream_log(spark, job.log_path).writeStream.foreachBatch(apply_parts).option("checkpointLocation", job.checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    return (spark.read.schema(T.StructType([*job.table.schema.fields, T.StructField("batch", T.IntegerType())])).parquet(states)
+            .select("batch", *ENRICHED_COLUMNS))
+
+
+ANSWER_DETAIL_AT_CUTS_SQL = with_views(decoded_cte("answer", "answer_log", ANSWER_FIELDS)) + f"""
+, cuts AS (SELECT unnest(range(1, {len(WEEKLY_CUTS) + 2})) AS batch, unnest([{", ".join(f"TIMESTAMP '{c}'" for c in WEEKLY_CUTS)}, NULL]) AS t),
+last AS (
+  SELECT c.batch, e.* FROM cuts c JOIN answer_events e ON c.t IS NULL OR e._log_time <= c.t
+  QUALIFY row_number() OVER (PARTITION BY c.batch, e.id ORDER BY _partition DESC, _offset DESC, _sub DESC) = 1)
+SELECT CAST(l.batch AS INTEGER) AS batch, l.id, l.user_id, l.type, q.title FROM last l LEFT JOIN questions q ON q.id = l.question_id WHERE _add"""

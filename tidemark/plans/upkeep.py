@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.functions.envelope import ANSWER_FIELDS, envelope_schema, with_object
+from tidemark.functions.envelope import ANSWER_FIELDS, QUESTION_FIELDS, envelope_schema, with_object
 from tidemark.operators.changelog import POSITION, changelog
 from tidemark.operators.maintain import last_change
 from tidemark.plans.common import answer_log, current_answers, form_event_log, question_log, questions
@@ -66,6 +67,58 @@ found AS (
 SELECT _partition AS partition, _offset AS "offset", id, _log_time AS log_time, problem FROM found WHERE problem IS NOT NULL"""
 
 
+# -- drift of the declared fields -------------------------------------------------------
+
+def field_drift(log: DataFrame, declared: Sequence[str]) -> DataFrame:
+    """Image fields that ``declared`` lacks, that an image lacks, or that hold neither text nor null.
+
+    One row per topic, field and problem, with the number of messages and their
+    first and last log time. Only messages with a finding are shuffled.
+    """
+    images = T.StructType([T.StructField("before", T.VariantType()), T.StructField("after", T.VariantType())])
+    names = F.array(*map(F.lit, declared))
+
+    def problems(found: Column, problem: str) -> Column:
+        return F.transform(found, lambda f: F.struct(f.alias("field"), F.lit(problem).alias("problem")))
+
+    side = F.explode(F.array("_msg.before", "_msg.after"))
+    read = (with_object(log, images, "_msg").select("topic", "partition", "offset", "log_time", side.alias("image"))
+            .filter(F.schema_of_variant("image").startswith("OBJECT"))
+            .withColumn("image", F.try_variant_get("image", "$", "map<string,variant>")))
+    fields = F.map_keys("image")
+    not_text = F.map_keys(F.map_filter("image", lambda _, v: ~F.coalesce(F.schema_of_variant(v), F.lit("VOID")).isin("STRING", "VOID")))
+    found = F.concat(problems(F.array_except(fields, names), "unknown_field"), problems(F.array_except(names, fields), "missing_field"),
+                     problems(F.array_intersect(not_text, names), "not_text"))
+    return (read.select("topic", "partition", "offset", "log_time", F.inline(found))
+            .dropDuplicates(["topic", "partition", "offset", "field", "problem"])
+            .groupBy("topic", "field", "problem")
+            .agg(F.count("*").alias("messages"), F.min("log_time").alias("first_seen"), F.max("log_time").alias("last_seen")))
+
+
+def changed_fields(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fields of the answer and question change logs that don't fit the declared tables."""
+    return (field_drift(answer_log(spark, table_dir), ANSWER_FIELDS)
+            .unionAll(field_drift(question_log(spark, table_dir), QUESTION_FIELDS)))
+
+
+def _drift_sql(table: str, declared: Sequence[str]) -> str:
+    names = "[" + ", ".join(f"'{f}'" for f in declared) + "]"
+    return f"""
+SELECT topic, field, problem, count(DISTINCT (partition, "offset")) AS messages, min(log_time) AS first_seen, max(log_time) AS last_seen
+FROM (
+  SELECT *, CASE WHEN NOT list_contains({names}, field) THEN 'unknown_field' WHEN NOT list_contains(json_keys(image), field) THEN 'missing_field'
+      WHEN json_type(image, '$."' || field || '"') NOT IN ('VARCHAR', 'NULL') THEN 'not_text' END AS problem
+  FROM (
+    SELECT *, unnest(list_distinct(list_concat({names}, json_keys(image)))) AS field FROM (
+      SELECT topic, partition, "offset", log_time, unnest([json_extract(value, '$.before'), json_extract(value, '$.after')]) AS image
+      FROM {table} WHERE json_valid(value) AND json_type(value) = 'OBJECT')
+    WHERE json_type(image) = 'OBJECT'))
+WHERE problem IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+CHANGED_FIELDS_SQL = _drift_sql("answer_log", ANSWER_FIELDS) + "\nUNION ALL" + _drift_sql("question_log", QUESTION_FIELDS)
+
+
 # -- compaction --------------------------------------------------------------------------
 
 def compacted(log: DataFrame) -> DataFrame:
