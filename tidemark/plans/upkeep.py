@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.envelope import ANSWER_FIELDS, QUESTION_FIELDS, envelope_schema, with_object
+from tidemark.functions.envelope import ANSWER_FIELDS, QUESTION_FIELDS, envelope_schema, with_object, with_parsed
 from tidemark.operators.changelog import POSITION, changelog
 from tidemark.operators.maintain import last_change
 from tidemark.plans.common import answer_log, current_answers, form_event_log, question_log, questions
@@ -197,6 +198,60 @@ SELECT topic, partition, "offset", log_time, key, value FROM f
 WHERE (value IS NULL OR j IS NOT NULL) AND key IS DISTINCT FROM '1000' AND (j->>'$.user_id') IS DISTINCT FROM '1000'"""
 
 
+# -- pseudonyms --------------------------------------------------------------------------
+
+def pseudonym(user: Column, secret: str) -> Column:
+    """A text for each user id that only who knows ``secret`` can work out; NULL stays NULL."""
+    inner = F.sha2(F.concat(F.lit(f"{secret}\0"), user), 256)
+    return F.sha2(F.concat(F.lit(f"{secret}\0"), inner), 256)
+
+
+def _renamed(fields: Column, secret: str) -> Column:
+    """A map of JSON fields with the pseudonym as its ``user_id``, which may be a text, a number or null."""
+    def named(name: Column, v: Column) -> Column:
+        user = F.coalesce(F.try_variant_get(v, "$", "string"), F.to_json(v))
+        return F.when((name == "user_id") & (F.schema_of_variant(v) != "VOID"),
+                      F.try_parse_json(F.concat(F.lit('"'), pseudonym(user, secret), F.lit('"')))).otherwise(v)
+    return F.transform_values(fields, named)
+
+
+def with_pseudonyms(log: DataFrame, secret: str, images: bool) -> DataFrame:
+    """The distinct messages of ``log`` with each user's pseudonym in place of the id.
+
+    With ``images``, ids stand in the before and after images, otherwise in the
+    key and at the top of the value. All other fields stay, unknown ones too.
+    A value that is not one JSON object might hold an id anywhere, so its message is left out.
+    """
+    def fields(v: Column) -> Column:
+        return F.try_variant_get(v, "$", "map<string,variant>")
+
+    # The text is read as the first element of a list, so that anything behind the object shows.
+    d = with_parsed(log, F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(",0]"))), "_list")
+    first = F.try_variant_get("_list", "$[0]", "variant")
+    whole = (F.schema_of_variant(first).startswith("OBJECT") & (F.try_variant_get("_list", "$[1]", "int") == 0)
+             & F.try_variant_get("_list", "$[2]", "variant").isNull())
+    d = d.filter(F.col("value").isNull() | whole).withColumn("_fields", fields(first))
+    if images:
+        new = F.transform_values("_fields", lambda name, v: F.when(
+            name.isin("before", "after") & F.schema_of_variant(v).startswith("OBJECT"), F.to_variant_object(_renamed(fields(v), secret))).otherwise(v))
+    else:
+        new = _renamed(F.col("_fields"), secret)
+        d = d.withColumn("key", pseudonym(F.col("key"), secret))
+    value = F.when(F.col("value").isNotNull(), F.to_json(F.to_variant_object(new)))
+    return d.withColumn("value", value).select(*log.columns).dropDuplicates(["topic", "partition", "offset"])
+
+
+def pseudonymous_logs(spark: SparkSession, table_dir: str, secret: str | None = None) -> DataFrame:
+    """Write the answer log and the form event log anew, with a pseudonym for every user, the same in both.
+
+    Without a ``secret`` each run draws its own, so that nobody can link two runs.
+    """
+    secret, path = secret or secrets.token_hex(32), new_run_dir(spark, "pseudonymous-logs")
+    with_pseudonyms(answer_log(spark, table_dir), secret, images=True).write.parquet(table_path(path, "answer_log"))
+    with_pseudonyms(form_event_log(spark, table_dir), secret, images=False).write.parquet(table_path(path, "form_events"))
+    return answer_log(spark, path).unionByName(form_event_log(spark, path))
+
+
 # -- stale lookups -----------------------------------------------------------------------
 
 def latest_titles(spark: SparkSession, table_dir: str) -> DataFrame:
