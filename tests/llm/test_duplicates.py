@@ -80,7 +80,8 @@ def test_near_duplicate_texts(spark):
     assert simhash.near_duplicates(documents(spark, []), "doc_id", "text").count() == 0
 
 
-def test_vector_links_equal_brute_force(spark):
+@pytest.mark.parametrize("recall", [0.995, 1])
+def test_vector_links_equal_brute_force(spark, recall):
     r = np.random.default_rng(2)
     centres = r.standard_normal((40, 16))
     rows = [c + 0.12 * k * r.standard_normal(16) for c in centres for k in range(4)]
@@ -95,7 +96,7 @@ def test_vector_links_equal_brute_force(spark):
         a, b = np.array(a), np.array(b)
         return bool(a @ b >= 0.9 * np.linalg.norm(a) * np.linalg.norm(b)) and a.any() and b.any()
 
-    got = sorted(vectors.near_duplicates(table, "vec_id", "embedding", window=24).collect())
+    got = sorted(vectors.near_duplicates(table, "vec_id", "embedding", window=24, recall=recall).collect())
     near = np.array([[linked(i, j) for j in range(len(values))] for i in range(len(values))])
     root = smallest_reachable(len(values), lambda i, j: near[i, j])
     assert [tuple(r) for r in got] == [(i, int(near[i].sum()), c, i == c) for i, c in enumerate(root)]

@@ -48,7 +48,8 @@ def near_duplicates(vectors: DataFrame, vec_id: str, embedding: str, cosine: flo
     smallest id reachable and ``kept`` marks the row that bears it. Equal
     vectors are compared once. Each pass compares a vector with the next ``window``
     in order; there are enough passes to find a link with probability ``recall``
-    (below 1) also where vectors lie dense. Within each component found, every
+    also where vectors lie dense. With a ``recall`` of 1 every two vectors are
+    compared instead, which takes work that grows with the square of the rows. Within each component found, every
     link is then counted exactly, in blocks. Vectors that are null, empty,
     zero or hold null or non-finite numbers link with nothing, nor do vectors of
     different length. Rows repeated under one id link like any others.
@@ -60,12 +61,8 @@ def near_duplicates(vectors: DataFrame, vec_id: str, embedding: str, cosine: flo
                 .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
                 .filter(F.col("first_id").isNotNull())
                 .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    count = distinct.count()
-    drawn = distinct.filter(F.pmod(F.xxhash64("row"), F.lit(max(count, 1))) < 1000).select("vector").toArrow()["vector"]
-    size = pc.list_value_length(drawn)
-    sample = [directions(drawn.filter(pc.equal(size, n))) for n in size.unique()]
-    planes, passes = plan_passes(sample, count, window, cosine, recall)
-    parts = connected(neighbour_links(distinct, count, planes, passes, window, cosine), "a", "b").withColumnRenamed("node", "row")
+    links = every_link(distinct, cosine) if recall >= 1 else neighbour_links(distinct, window, cosine, recall)
+    parts = connected(links, "a", "b").withColumnRenamed("node", "row")
     # The first member bears a component's name but hangs on nothing itself.
     parts = parts.unionAll(parts.select(F.col("component").alias("row"), "component").distinct())
     smallest = parts.join(distinct.select("row", "first_id"), "row").groupBy("component").agg(F.min("first_id").alias("smallest"))
@@ -88,12 +85,35 @@ def directions(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def neighbour_links(distinct: DataFrame, count: int, planes: int, passes: int, window: int, cosine: float) -> DataFrame:
+def every_link(distinct: DataFrame, cosine: float, most: int = 2048) -> DataFrame:
+    """Links ``(a, b)`` between rows that connect all vectors within ``cosine``, by comparing every two in blocks."""
+    def compare(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        ids, label = table["row"].to_numpy(), np.arange(len(table))
+        for start, end in zip(starts, np.r_[starts[1:], len(table)]):
+            x, own = directions(table["vector"].slice(start, end - start)), np.arange(end - start)
+            for i in range(0, len(x), 256):
+                a, b = np.nonzero(x[i:i + 256] @ x[i:].T >= cosine)
+                own = merge_labels(own, i + a, i + b)
+            label[start:end] = start + own
+        hung = np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": ids[hung], "b": ids[label[hung]]})
+
+    rows = split_large(distinct.select("row", "vector", F.size("vector").alias("size")), ["size"], "row", most)
+    return by_group(rows, ["size", "low", "high"], compare, "a long, b long")
+
+
+def neighbour_links(distinct: DataFrame, window: int, cosine: float, recall: float) -> DataFrame:
     """Links ``(a, b)`` between rows that connect all vectors within ``cosine`` and ``window`` places in some pass.
 
     Vectors travel rounded to a byte a component. Pairs that the rounding leaves
     in doubt, and that no sure links connect nearby, are compared in full.
     """
+    count = distinct.count()
+    drawn = distinct.filter(F.pmod(F.xxhash64("row"), F.lit(max(count, 1))) < 1000).select("vector").toArrow()["vector"]
+    lengths = pc.list_value_length(drawn)
+    sample = [directions(drawn.filter(pc.equal(lengths, n))) for n in lengths.unique()]
+    planes, passes = plan_passes(sample, count, window, cosine, recall)
+
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each row's rounded vector and, for each pass, its sides of the planes as one number."""
         normals: dict[int, np.ndarray] = {}
