@@ -15,7 +15,7 @@ from tests.test_changelog_units import _questions, _write_batch
 from tidemark.plans.results import answer_detail_changes
 from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.publish import publish
-from tidemark.streaming.cdc_job import answer_detail_job, string_schema
+from tidemark.streaming.cdc_job import EnrichmentJob, answer_detail_job, string_schema
 from tidemark.streaming.select_job import FollowedTable, SelectJob, SelectToKeyedTable
 from tests.conftest import data_dir
 
@@ -41,6 +41,25 @@ def test_job_quarantines_and_rebuild_drops_stale_rows(spark, scratch):
     assert [tuple(r) for r in job.table.read().collect()] == [("1", "u", "t", "Pace")]
 
 
+def test_job_keeps_no_decoded_messages(spark, scratch):
+    """A batch's whole messages are not held in memory or on disk while their changes are applied."""
+    def held():
+        return {i.id() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo() if i.memSize() + i.diskSize() > 0}
+
+    class Watch:
+        def apply(self, spark, facts):
+            seen.append(held() - before)
+            return facts
+
+    logdir, seen = f"{scratch}/log", []
+    os.makedirs(logdir)
+    _write_batch(spark, logdir, "b0", [(0, n, json.dumps({"op": "c", "after": {"id": str(n)}})) for n in range(50)])
+    before = held()
+    job = EnrichmentJob(spark, logdir, f"{scratch}/job", [Watch()], ["id"])
+    assert job.run().read().count() == 50
+    assert seen == [set()] and held() <= before
+
+
 def test_bucket_is_stable_and_in_range(spark, scratch):
     t = KeyedTable(spark, f"{scratch}/t", string_schema(["id", "v"]), buckets=16).create()
     rows = spark.range(200).select(F.col("id").cast("string").alias("id"), F.lit("a").alias("v"))
