@@ -97,3 +97,10 @@ def test_approx_daily_users_within_error(spark):
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert abs(got[k] - n) <= (2 if n < 40 else math.ceil(0.05 * n))
+
+
+def test_approx_daily_users_holds_one_sketch_at_a_time(spark):
+    plan = forms.approx_daily_reach(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line and "Aggregate(" in line]
+    assert sketches and all("SortAggregate(" in line for line in sketches)
+    assert not any("Exchange" in line for line in plan[plan.index(sketches[0]):plan.index(sketches[-1])].splitlines())
