@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import pathlib
 
 import pytest
 
@@ -44,6 +45,38 @@ def test_select_follows_two_logs_however_they_are_cut(spark, scratch):
         assert target.read().collect() == []
 
 
+def test_select_feed_compares_days_anew_with_null_keys(spark, scratch):
+    """A late question gives days already in the feed other rows; a title may be NULL, and so may a question's id."""
+    day = [dt.datetime(2026, 3, d, 12) for d in range(1, 5)]
+    answers = [(1, day[0], msg("c", after={"id": "1", "question": None})), (2, day[1], msg("c", after={"id": "2", "question": "q"})),
+               (3, day[2], msg("c", after={"id": "3", "question": "q"})), (4, day[3], msg("d", before={"id": "1", "question": None}))]
+    questions = [(1, day[1], msg("c", after={"id": "q", "title": "new"}))]
+    sql = "SELECT q.title, string(count(*)) FROM answers a LEFT JOIN questions q ON a.question = q.id GROUP BY q.title"
+    target = KeyedTable(spark, f"{scratch}/t", string_schema(["title", "n"]), key=("title",)).create()
+    for a, q in ((answers, []), ([], questions)):
+        deliver(spark, f"{scratch}/answers", a)
+        deliver(spark, f"{scratch}/questions", q)
+        job = SelectJob(spark, f"{scratch}/job", SelectToKeyedTable(spark, sql, target, "title,n"), {
+            "answers": FollowedTable(f"{scratch}/answers", ["id", "question"]),
+            "questions": FollowedTable(f"{scratch}/questions", ["id", "title"])}, feed=True)
+        job.run()
+    assert sorted((r["day"].day, r["title"] or "", r["n"], r["added"]) for r in job.feed.read().collect()) == [
+        (1, "", "1", True), (2, "new", "1", True), (3, "new", "1", False), (3, "new", "2", True), (4, "", "1", False)]
+    assert {tuple(r) for r in target.read().collect()} == {("new", "2")}
+
+
+def test_select_feed_keeps_rows_in_order_of_their_days(spark, scratch):
+    """Parquet skips pages by their least and greatest day, which needs rows sorted by day and not by id."""
+    rows = [(i, dt.datetime(2026, 3, 1 + i * 7 % 5, 12), msg("c", after={"id": f"{i:02}"})) for i in range(40)]
+    deliver(spark, f"{scratch}/answers", rows)
+    target = KeyedTable(spark, f"{scratch}/t", string_schema(["n"]), key=("n",)).create()
+    SelectJob(spark, f"{scratch}/job", SelectToKeyedTable(spark, "SELECT string(count(*)) FROM answers", target, "n"),
+              {"answers": FollowedTable(f"{scratch}/answers", ["id"])}, feed=True).run()
+    files = list(pathlib.Path(f"{scratch}/job/states/answers/0").glob("*.parquet"))
+    kept = [[r["day"] for r in spark.read.parquet(str(f)).coalesce(1).collect()] for f in files]
+    assert sum(map(len, kept)) == 40 and all(days == sorted(days) for days in kept)
+
+
 def test_a_select_needs_its_table(spark, scratch):
     with pytest.raises(LookupError):
         SelectToKeyedTable(spark, "SELECT 1", KeyedTable(spark, f"{scratch}/none", string_schema(["id"])), "id")

@@ -120,8 +120,10 @@ class SelectJob:
         states = {name: self._states(name, table, batch_id) for name, table in self.tables.items()}
         if self.feed and not self.feed.holds(batch_id):
             earlier = [d for d in seen if d < min(brought)]
-            self._compare_days(states, [max(earlier, default=None), *sorted(seen - set(earlier))], batch_id)
-        self.select.apply(self.select.result(as_of(states, max(seen))), batch_id)
+            now = self._compare_days(states, [max(earlier, default=None), *sorted(seen - set(earlier))], batch_id)
+        else:
+            now = self.select.result(as_of(states, max(seen)))
+        self.select.apply(now, batch_id)
 
     def _last_per_day(self, events: DataFrame, fields: Sequence[str]) -> DataFrame:
         """A row's event of greatest position among those of a day."""
@@ -130,7 +132,10 @@ class SelectJob:
         return events.groupBy("id", F.to_date("_log_time").alias("day")).agg(last).select("id", "day", "e.*")
 
     def _states(self, name: str, table: FollowedTable, batch_id: int) -> DataFrame:
-        """The table's rows by the days between which they stood, written once for all days' queries."""
+        """The table's rows by the days between which they stood, written once for all days' queries.
+
+        They are sorted by their first day, so that a day's query skips the parts of a file that came later.
+        """
         events = self.spark.read.parquet(f"{self.root}/events/{name}").drop("batch", "day")
         if table.base is not None:
             before = table.base.select(*table.fields).withColumns({
@@ -138,16 +143,22 @@ class SelectJob:
                 "_log_time": F.to_timestamp(F.lit("0001-01-02"))})
             events = events.unionByName(before)
         path = f"{self.root}/states/{name}/{batch_id}"
-        daily_states(events, table.fields).write.mode("overwrite").parquet(path)
+        daily_states(events, table.fields).sortWithinPartitions("day").write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def _compare_days(self, states: dict[str, DataFrame], days: list[dt.date | None], batch_id: int) -> None:
-        """Put what changed in the query's result from each day to the next into the feed.
+    def _compare_days(self, states: dict[str, DataFrame], days: list[dt.date | None], batch_id: int) -> DataFrame:
+        """Put what changed in the query's result from each day to the next into the feed; returns the last day's result.
 
         The first of ``days`` was compared before; it is None if there was none, and no result then.
         """
-        results = [self.select.result(as_of(states, d)).withColumn("_on", F.lit(i)) for i, d in enumerate(days) if d]
-        rows = reduce(DataFrame.unionByName, results).groupBy(*self.select.columns).agg(F.collect_set("_on").alias("on"))
+        # Each day's query is planned and run by itself: Spark would plan a union of all anew after each of its many stages.
+        path, types = f"{self.root}/results/{batch_id}", {f.name: f.dataType for f in self.feed.schema.fields}
+        for i, day in enumerate(days):
+            if day:
+                result = self.select.result(as_of(states, day))
+                typed = [F.col(f.name).cast(types[f.name]) if isinstance(f.dataType, T.NullType) else f.name for f in result.schema.fields]
+                result.select(*typed).write.mode("overwrite").parquet(f"{path}/_on={i}")
+        rows = self.spark.read.parquet(path).groupBy(*self.select.columns).agg(F.collect_set("_on").alias("on"))
         after = F.transform("on", lambda i: i + 1)
 
         def moved(on: Column, added: bool) -> Column:
@@ -156,10 +167,11 @@ class SelectJob:
         moves = F.concat(moved(F.array_except("on", after), True), moved(F.array_except(after, "on"), False))
         fresh = (rows.withColumn("m", F.explode(moves)).filter(F.col("m.i").between(1, len(days) - 1))
                  .select(F.array(*map(F.lit, days))[F.col("m.i")].alias("day"), *self.select.columns, "m.added"))
+        # All that these days held is withdrawn; of equal keys, the fresh row's add wins.
         stored = self.feed.read().filter(F.col("day") >= days[1])
-        gone = stored.join(fresh, [stored[k].eqNullSafe(fresh[k]) for k in self.feed.key], "left_anti")
-        changes = fresh.withColumn("_add", F.lit(True)).unionByName(gone.withColumn("_add", F.lit(False)))
-        self.feed.commit(batch_changes(changes, batch_id), batch_id, force=True)
+        changes = fresh.withColumn("_add", F.lit(True)).unionByName(stored.withColumn("_add", F.lit(False)))
+        self.feed.commit(batch_changes(changes, batch_id).withColumn("_sub", F.col("_add").cast("int")), batch_id, force=True)
+        return self.spark.read.parquet(f"{path}/_on={len(days) - 1}")
 
 
 def as_of(states: dict[str, DataFrame], day: dt.date) -> dict[str, DataFrame]:
