@@ -60,6 +60,28 @@ def test_stops_before_reading_every_vector():
     assert 0 < sum(read) < 1500
 
 
+@pytest.mark.parametrize("query", [[300, 10, 0, -5], [0, 0, 0, 0]])
+def test_does_not_read_the_lists_to_their_ends_for_what_is_left(query):
+    r = np.random.default_rng(5)
+    x, read = (r.standard_normal((4000, 4)) * 100).astype(np.int64), []
+    lists = negatives.SortedLists(np.arange(4000), np.zeros(4000, dtype=int), x)
+
+    class Counted(np.ndarray):
+        def __getitem__(self, at):
+            found = super().__getitem__(at)
+            read.append(found.size)
+            return found
+
+    lists.lists = lists.lists.view(Counted)
+    # More vectors are wanted than there are, so that no threshold ends the search.
+    anchors = negatives.Anchors(np.array([0]), np.array([-1]), np.array([0]), np.array([query]), np.array([[[negatives.NO_SCORE + 1, 2 ** 62]]]), True)
+    scores, ids = anchors.none_found(4001)
+    lists.search(anchors, scores, ids)
+    score = x @ query
+    assert ids[0, 0].tolist() == [*sorted(range(4000), key=lambda i: (-score[i], i)), negatives.NO_ID]
+    assert sum(read) < 4000
+
+
 def test_without_anchors_there_are_no_negatives(spark):
     vectors = spark.createDataFrame([(1, 0, [1.0]), (2, 1, [1.0])], "vec_id long, label int, embedding array<float>")
     for some in (vectors, vectors.limit(0)):

op13_negatives: stop sorting out what is left by reading every list to its end

Symptom: The search for hard negatives took 386 Python CPU seconds per GB of input.
Evidence: With 64 dimensions the threshold seldom ends the search early, so most time went into marking vectors through the long tails of all sorted lists and copying their rows one by one.
Fix: The last step takes the vectors not yet seen without going through the lists, and a step that scores most vectors multiplies them where they lie.
Effect: at 0.6 GB of input CPU 237 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 9131 -> 5191 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 390 -> 230 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 203 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -65,10 +65,14 @@ class SortedLists:
                 needed = np.maximum(scores[a, :, -1], least).min()
                 if threshold[a, i] < needed:
                     break
-                up = seen.copy()
-                up[self.lists[lists, start:end]] = True
+                if end < len(own):
+                    up = seen.copy()
+                    up[self.lists[lists, start:end]] = True
+                else:  # every list ends with the last of all vectors
+                    up = np.ones_like(seen)
                 new = np.flatnonzero(up ^ seen)
-                seen, score = up, own[new] @ x
+                # Picking out most of the rows takes longer than multiplying all where they lie.
+                seen, score = up, (own @ x)[new] if 2 * len(new) > len(own) else own[new] @ x
                 fits = (score >= needed) & (score <= most.max()) & (self.ids[new] != anchors.ids[a]) \
                     & ((self.labels[new] == anchors.labels[a]) == anchors.same_label)
                 if fits.any():
