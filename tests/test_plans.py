@@ -8,6 +8,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tidemark.plans import answers, dimensions, forms, logs
+from tidemark.plans.common import current_answers
 
 
 def _plan(df) -> str:
@@ -35,3 +36,10 @@ def test_log_scan_is_pruned_and_parsed_once(spark):
 def test_as_of_filter_reaches_the_scan(spark):
     p = _plan(logs.answers_as_of(spark, data_dir("sf0.001")))
     assert re.search(r"PushedFilters: \[[^\]]*log_time", p)
+
+
+def test_some_fields_of_current_answers_are_shuffled_alone(spark):
+    some = current_answers(spark, data_dir("sf0.001"), fields=("id", "question_id"))
+    assert "schedule_id" not in _plan(some)
+    assert sorted(map(str, some.collect())) == sorted(
+        map(str, current_answers(spark, data_dir("sf0.001")).select("id", "question_id").collect()))

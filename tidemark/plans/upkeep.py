@@ -265,7 +265,7 @@ def latest_titles(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def stale_titles(spark: SparkSession, table: KeyedTable, table_dir: str) -> DataFrame:
     """Rows of an enriched answer table whose question has another title now."""
-    asked = current_answers(spark, table_dir).select("id", "question_id")
+    asked = current_answers(spark, table_dir, fields=("id", "question_id"))
     now = latest_titles(spark, table_dir).select(F.col("id").alias("question_id"), F.col("title").alias("new_title"))
     stored = table.read_stored().filter("_live").select("id", "user_id", "type", F.col("title").alias("old_title"), "_pos")
     return (stored.join(asked, "id").join(now, "question_id", "left")
